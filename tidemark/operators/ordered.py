@@ -1,14 +1,16 @@
 """Order-dependent operators within a key: neighbours, running maxima and numbering.
 
-These are the building blocks for gap, restart, lateness and sequence jobs.
-Each works on any DataFrame and keeps the input columns.
-
-A key's rows must be seen in order, so the plain form partitions by the key
-and one task scans each key. A key that holds a large share of the rows would
-then become one long task; ``split_keys=True`` avoids that by range-partitioning
-on (key, order) so a hot key is cut into contiguous slices across tasks, solving
-each slice locally and repairing the first row of each slice from a small
-summary of the slices before it (one row per slice and key).
+These are the building blocks for gap, restart, session, lateness and sequence
+jobs. Each works on any DataFrame and keeps the input columns.
+
+A key's rows must be seen in order. Partitioning by the key alone would send a
+key that holds a large share of all rows to one task. Instead, rows are
+range-partitioned on (key, order): a hot key is cut into contiguous *slices*
+that land in different tasks, each slice is solved locally with a window over
+(slice, key), and the first row of each slice is repaired from a small summary
+with one row per (slice, key): the slice's last row, its row count and its
+running maximum. The summary has at most (slices + keys) rows, and is joined
+back on (slice, key), which adaptive execution broadcasts when it is small.
 """
 
 from __future__ import annotations
@@ -21,68 +23,81 @@ def _cols(xs):
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
-def previous_values(df: DataFrame, keys: list[str], order: list[str], carry: list[str], prefix: str = "prev_",
-                    split_keys: bool = False, slices: int | None = None) -> DataFrame:
-    """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of the same key in ``order``."""
-    if not split_keys:
-        w = Window.partitionBy(*keys).orderBy(*_cols(order))
-        out = df
-        for c in carry:
-            out = out.withColumn(prefix + c, F.lag(c).over(w))
-        return out
-    return _split_previous(df, keys, order, carry, prefix, slices)
+def _slice_count(df: DataFrame, slices: int | None) -> int:
+    return slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _slice_frame(df: DataFrame, keys: list[str], order: list[str], slices: int | None) -> DataFrame:
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order)
-    return ranged.withColumn("_slice", F.spark_partition_id())
+def ordered_scan(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column | str],
+    carry: list[str] = (),
+    seq: str | None = None,
+    max_before: tuple[str, str] | None = None,
+    prefix: str = "prev_",
+    slices: int | None = None,
+) -> DataFrame:
+    """One pass over each key's rows in ``order``.
 
-
-def _split_previous(df, keys, order, carry, prefix, slices):
-    sliced = _slice_frame(df, keys, order, slices)
-    w_local = Window.partitionBy("_slice", *keys).orderBy(*_cols(order))
+    Adds ``prev_<c>`` for each ``carry`` column (its value on the previous row of
+    the key, null on the first), ``seq`` (0, 1, 2, ... per key) when named, and
+    for ``max_before = (col, out)`` the greatest ``col`` over earlier rows.
+    Rows whose whole sort key ties are ordered arbitrarily among themselves.
+    """
+    n = _slice_count(df, slices)
+    sliced = df.repartitionByRange(n, *_cols(keys), *_cols(order)).withColumn("_slice", F.spark_partition_id())
+    w = Window.partitionBy("_slice", *keys).orderBy(*_cols(order))
     local = sliced
     for c in carry:
-        local = local.withColumn(prefix + c, F.lag(c).over(w_local))
-    local = local.withColumn("_first", F.row_number().over(w_local) == 1)
-    # Last row of each (slice, key), then the previous slice's last row per key.
-    last_struct = F.max(F.struct(*_cols(order), *[F.col(c).alias("_v_" + c) for c in carry]))
-    tails = sliced.groupBy("_slice", *keys).agg(last_struct.alias("_tail"))
-    w_tail = Window.partitionBy(*keys).orderBy("_slice")
-    tails = tails.withColumn("_before", F.lag("_tail").over(w_tail)).drop("_tail")
-    joined = local.join(tails, ["_slice", *keys], "left")
+        local = local.withColumn(prefix + c, F.lag(c).over(w))
+    local = local.withColumn("_rn", F.row_number().over(w) - 1)
+    if max_before:
+        col, out = max_before
+        local = local.withColumn(out, F.max(col).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if carry:
+        # the slice's last row: the greatest (order, carry) struct
+        tail = F.max(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(_cols(order))], *[F.col(c).alias("_v_" + c) for c in carry]))
+        aggs.append(tail.alias("_tail"))
+    if max_before:
+        aggs.append(F.max(max_before[0]).alias("_mx"))
+    summary = sliced.groupBy("_slice", *keys).agg(*aggs)
+    ws = Window.partitionBy(*keys).orderBy("_slice")
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if carry:
+        summary = summary.withColumn("_before", F.lag("_tail").over(ws)).drop("_tail")
+    if max_before:
+        summary = summary.withColumn("_mx_before", F.max("_mx").over(before)).drop("_mx")
+    summary = summary.drop("_n")
+
+    out_df = local.join(summary, ["_slice", *keys], "left")
+    first = F.col("_rn") == 0
     for c in carry:
-        joined = joined.withColumn(
-            prefix + c,
-            F.when(F.col("_first"), F.col("_before")["_v_" + c]).otherwise(F.col(prefix + c)),
-        )
-    return joined.drop("_slice", "_first", "_before")
+        out_df = out_df.withColumn(prefix + c, F.when(first, F.col("_before")["_v_" + c]).otherwise(F.col(prefix + c)))
+    if max_before:
+        col, out = max_before
+        out_df = out_df.withColumn(out, F.greatest(F.col(out), F.col("_mx_before")))
+    if seq:
+        out_df = out_df.withColumn(seq, (F.col("_base") + F.col("_rn")).cast("bigint"))
+    drop = ["_slice", "_rn", "_base"] + (["_before"] if carry else []) + (["_mx_before"] if max_before else [])
+    return out_df.drop(*drop)
 
 
-def running_max_before(df: DataFrame, keys: list[str], order: list[str], col: str, out: str) -> DataFrame:
-    """Add ``out``: the greatest ``col`` over earlier rows of the same key in ``order`` (null on the first row)."""
-    w = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn(out, F.max(col).over(w))
+def previous_values(df: DataFrame, keys: list[str], order: list[Column | str], carry: list[str], prefix: str = "prev_",
+                    slices: int | None = None) -> DataFrame:
+    """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of the same key."""
+    return ordered_scan(df, keys, order, carry=carry, prefix=prefix, slices=slices)
 
 
-def sequence_numbers(df: DataFrame, keys: list[str], order: list[Column | str], out: str = "seq",
-                     split_keys: bool = True, slices: int | None = None) -> DataFrame:
-    """Add ``out``: 0, 1, 2, ... per key in ``order``.
+def running_max_before(df: DataFrame, keys: list[str], order: list[Column | str], col: str, out: str,
+                       slices: int | None = None) -> DataFrame:
+    """Add ``out``: the greatest ``col`` over earlier rows of the same key (null on the first row)."""
+    return ordered_scan(df, keys, order, max_before=(col, out), slices=slices)
 
-    With ``split_keys`` the rows are range-partitioned on (key, order): each
-    slice numbers its rows locally and adds the row count of the same key in
-    earlier slices, taken from a one-row-per-(slice, key) summary.
-    """
-    if not split_keys:
-        w = Window.partitionBy(*keys).orderBy(*_cols(order))
-        return df.withColumn(out, F.row_number().over(w) - 1)
-    sliced = _slice_frame(df, keys, order, slices)
-    w_local = Window.partitionBy("_slice", *keys).orderBy(*_cols(order))
-    local = sliced.withColumn("_local", F.row_number().over(w_local) - 1)
-    counts = sliced.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    w_prior = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_base", F.coalesce(F.sum("_n").over(w_prior), F.lit(0))).drop("_n")
-    return local.join(counts, ["_slice", *keys], "left").withColumn(out, (F.col("_base") + F.col("_local")).cast("bigint")).drop(
-        "_slice", "_local", "_base"
-    )
+
+def sequence_numbers(df: DataFrame, keys: list[str], order: list[Column | str], out: str = "seq",
+                     slices: int | None = None) -> DataFrame:
+    """Add ``out``: 0, 1, 2, ... per key in ``order``, with no gaps."""
+    return ordered_scan(df, keys, order, seq=out, slices=slices)

@@ -271,7 +271,7 @@ FROM p GROUP BY topic
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Offset ranges missing between the first and last record of each topic partition."""
     offs = topic_records(spark, folder).select("topic", "partition", "offset").distinct()
-    nb = ordered.previous_values(offs, ["topic", "partition"], ["offset"], ["offset"], split_keys=True)
+    nb = ordered.previous_values(offs, ["topic", "partition"], ["offset"], ["offset"])
     gaps = nb.where(F.col("offset") > F.col("prev_offset") + 1)
     return gaps.select("topic", "partition", (F.col("prev_offset") + 1).alias("gap_start"), (F.col("offset") - 1).alias("gap_end"))
 
