@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.ordered import sequence_numbers
 from tidemark.sources.tables import RECORD_SCHEMA
 
 
@@ -35,15 +36,21 @@ def _to_binary(df: DataFrame, name: str) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic; ``options`` are passed to the Kafka source and sink (``kafka.bootstrap.servers`` etc.)."""
 
-    name: str
+    name: str | None
     options: dict[str, str] = field(default_factory=dict)
     acks: str = "1"
+    # the producer acknowledgement level is a per-write option of the Kafka sink
+    honours_acks = True
 
     def reader_options(self, starting: str = "earliest") -> dict[str, str]:
         return {**self.options, "subscribe": self.name, "startingOffsets": starting}
 
     def writer_options(self) -> dict[str, str]:
-        return {**self.options, "topic": self.name, "kafka.acks": self.acks}
+        """Sink options; without a name each row's ``topic`` column picks its topic."""
+        opts = {**self.options, "kafka.acks": self.acks}
+        if self.name:
+            opts["topic"] = self.name
+        return opts
 
     def replay(self, spark: SparkSession) -> DataFrame:
         return spark.read.format("kafka").options(**self.reader_options()).load()
@@ -55,8 +62,15 @@ class KafkaTopic:
         return spark.readStream.format("kafka").options(**opts).load()
 
     def publish(self, df: DataFrame) -> None:
-        out = _to_binary(_to_binary(df, "value"), "key").select("key", "value")
-        out.write.format("kafka").options(**self.writer_options()).save()
+        out = _to_binary(_to_binary(df, "value"), "key")
+        cols = ["key", "value"] + (["topic"] if not self.name and "topic" in out.columns else [])
+        out.select(*cols).write.format("kafka").options(**self.writer_options()).save()
+
+    def publish_stream(self, df: DataFrame, checkpoint: str):
+        """Start a streaming append of ``key, value`` rows to the topic."""
+        out = _to_binary(_to_binary(df, "value"), "key")
+        cols = ["key", "value"] + (["topic"] if not self.name and "topic" in out.columns else [])
+        return out.select(*cols).writeStream.format("kafka").options(**self.writer_options()).option("checkpointLocation", checkpoint).start()
 
 
 @dataclass(frozen=True)
@@ -71,6 +85,8 @@ class ParquetTopic:
     path: str
     name: str | None = None
     glob: str | None = None
+    # file appends are committed atomically per job; there is no broker acknowledgement
+    honours_acks = False
 
     def replay(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(RECORD_SCHEMA)
@@ -110,10 +126,7 @@ class ParquetTopic:
         msgs = msgs.withColumn("timestamp", ts.cast("timestamp")).withColumn("timestampType", F.lit(1 if timestamp_col is None else 0))
         start = self._next_offsets(spark)
         order = [c for c in ("run_id", "n", "row_id") if c in msgs.columns] or ["value"]
-        from pyspark.sql import Window
-
-        w = Window.partitionBy("topic", "partition").orderBy(*order)
-        numbered = msgs.withColumn("_i", F.row_number().over(w) - 1)
+        numbered = sequence_numbers(msgs, ["topic", "partition"], order, out="_i")
         if start is not None:
             numbered = numbered.join(start, ["topic", "partition"], "left").withColumn(
                 "offset", F.coalesce(F.col("_next"), F.lit(0)) + F.col("_i")
