@@ -157,8 +157,7 @@ def rotated_event_files(spark: SparkSession, folder: str, out: str | None = None
         rows, f"{base}/files", "writer", "ts", "row_id", "period_ms", sep="delimiter", quarantine=f"{base}/quarantine",
         folder_by=["sink"],
     )
-    back = spark.read.schema("value STRING, sink STRING, writer STRING, segment BIGINT").text(f"{base}/files")
-    return back.select("writer", "segment", "value")
+    return sinks.read_rotated(spark, f"{base}/files", ["writer"])
 
 
 ROTATED_EVENT_FILES_SQL = _rotation_cte(

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import codec as C
 from tidemark.operators.rotation import rotation_segments
 
 
@@ -65,5 +64,13 @@ def rotated_file_sink(
     text.write.mode(mode).partitionBy(*folder_by, key, "segment").text(out)
 
 
-def rendered_line(event: str = "legitimate_event", ident: str = "legitimate_event_id", sep: str = ","):
-    return C.pair_text(event, ident, sep)
+def read_rotated(spark, path: str, folders: list[str]) -> DataFrame:
+    """Read rotated text back as ``*folders, segment, value``; folder values are taken as text, never guessed."""
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        back = spark.read.text(path)
+    finally:
+        spark.conf.set(key, before)
+    return back.select(*folders, F.col("segment").cast("bigint").alias("segment"), "value")

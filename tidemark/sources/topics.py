@@ -136,6 +136,45 @@ class ParquetTopic:
         extra = [c for c in numbered.columns if c not in RECORD_SCHEMA.fieldNames() and c not in ("_i", "_next")]
         numbered.select(*RECORD_SCHEMA.fieldNames(), *extra).write.mode("append").parquet(self.path)
 
+    def publish_batch(self, df: DataFrame, batch_id: int, partitions: int = 1, order: list[str] | None = None,
+                      timestamp_col: str | None = None) -> None:
+        """Append one micro-batch idempotently: a replayed batch rewrites the same files and offsets.
+
+        Next offsets per (topic, partition) are kept in a tiny side table, one
+        version per batch under ``_offsets`` (hidden from readers), so a batch
+        never rescans the log to continue numbering.
+        """
+        spark = df.sparkSession
+        topic = self.name or "topic"
+        msgs = _to_binary(_to_binary(df, "value"), "key")
+        if "topic" not in msgs.columns:
+            msgs = msgs.withColumn("topic", F.lit(topic))
+        if "partition" not in msgs.columns:
+            msgs = msgs.withColumn("partition", F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int"))
+        ts = F.col(timestamp_col) if timestamp_col else F.current_timestamp()
+        msgs = msgs.withColumn("timestamp", ts.cast("timestamp")).withColumn("timestampType", F.lit(0 if timestamp_col else 1))
+        numbered = sequence_numbers(msgs, ["topic", "partition"], order or ["timestamp", "value"], out="_i")
+        offsets_root = f"{self.path.rstrip('/')}/_offsets"
+        prev = None
+        if batch_id > 0:
+            try:
+                prev = spark.read.parquet(f"{offsets_root}/batch={batch_id - 1:012d}")
+            except Exception:
+                prev = None
+        if prev is not None:
+            numbered = numbered.join(prev, ["topic", "partition"], "left")
+        else:
+            numbered = numbered.withColumn("_next", F.lit(None).cast("bigint"))
+        numbered = numbered.withColumn("offset", F.coalesce(F.col("_next"), F.lit(0)) + F.col("_i"))
+        extra = [c for c in numbered.columns if c not in RECORD_SCHEMA.fieldNames() and c not in ("_i", "_next")]
+        data = numbered.select(*RECORD_SCHEMA.fieldNames(), *extra).persist()
+        data.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch={batch_id:012d}")
+        ends = data.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+        if prev is not None:
+            ends = ends.unionByName(prev).groupBy("topic", "partition").agg(F.max("_next").alias("_next"))
+        ends.write.mode("overwrite").parquet(f"{offsets_root}/batch={batch_id:012d}")
+        data.unpersist()
+
     def _next_offsets(self, spark: SparkSession) -> DataFrame | None:
         import os
 
