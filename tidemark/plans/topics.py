@@ -374,3 +374,41 @@ def heavy_hitter_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Producer keys carrying at least 1% of all records, with counts off by at most 0.5% of all records."""
     recs = topic_records(spark, folder).select("key")
     return heavy_hitters(recs, "key", share=0.01, error=0.005).select("key", F.col("approx_n").alias("approx_rows"))
+
+
+# ---------------------------------------------------------------- traffic anomalies
+
+ANOMALY_SCORE = 4.0
+
+
+def throughput_anomaly_detection(spark: SparkSession, folder: str, threshold: float = ANOMALY_SCORE) -> DataFrame:
+    """Minutes whose record count departs from the topic's normal per-minute rate.
+
+    Each topic's minutes from its first to its last record form a grid, so
+    silent minutes count as zero traffic. The baseline is the topic's median
+    per-minute count and the spread its median absolute deviation (scaled to
+    match a standard deviation under normal noise), both robust to the very
+    bursts being looked for. A minute is flagged when its robust score
+    ``(n - median) / (1.4826 * MAD)`` exceeds ``threshold`` in either
+    direction: ``spike`` above, ``drop`` below. The grid has one row per topic
+    and minute, so it grows with the time span, not with the records.
+    """
+    minute = TU.truncate_us("timestamp", TU.MICROS_PER_MINUTE)
+    per_minute = distinct_records(spark, folder, ["timestamp"]).groupBy("topic", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("n_records")
+    )
+    span = per_minute.groupBy("topic").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
+    grid = span.select("topic", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
+    filled = grid.join(per_minute, ["topic", "minute"], "left").fillna(0, ["n_records"])
+    median = filled.groupBy("topic").agg(F.percentile_approx("n_records", 0.5, 10000).alias("baseline"))
+    dev = filled.join(median, "topic").withColumn("_dev", F.abs(F.col("n_records") - F.col("baseline")))
+    mad = dev.groupBy("topic").agg(F.percentile_approx("_dev", 0.5, 10000).alias("_mad"), F.avg("_dev").alias("_mean_dev"))
+    scored = dev.join(mad, "topic").withColumn(
+        "spread", F.greatest(F.lit(1.4826) * F.col("_mad"), F.lit(1.2533) * F.col("_mean_dev"), F.lit(1.0))
+    )
+    scored = scored.withColumn("score", (F.col("n_records") - F.col("baseline")) / F.col("spread"))
+    flagged = scored.where(F.abs("score") > threshold)
+    return flagged.select(
+        "topic", "minute", "n_records", F.col("baseline").cast("double").alias("baseline"), "spread", "score",
+        F.when(F.col("score") > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("kind"),
+    )
