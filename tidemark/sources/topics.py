@@ -191,3 +191,18 @@ class ParquetTopic:
 def records_topic(folder: str) -> ParquetTopic:
     """The record log kept as ``topic_records.parquet`` in a table folder."""
     return ParquetTopic(path=folder.rstrip("/"), glob="topic_records.parquet")
+
+
+def topic_stream(spark: SparkSession, topic: KafkaTopic | ParquetTopic) -> DataFrame:
+    """Subscribe to ``topic`` as an unbounded stream of byte messages with the record schema."""
+    return topic.stream(spark)
+
+
+def topic_replay(spark: SparkSession, topic: KafkaTopic | ParquetTopic) -> DataFrame:
+    """Read ``topic`` from its first message, as a table."""
+    return topic.replay(spark)
+
+
+def topic_publish(df: DataFrame, topic: KafkaTopic | ParquetTopic) -> None:
+    """Append ``value`` (and optional ``key``) rows to ``topic`` as messages."""
+    topic.publish(df)

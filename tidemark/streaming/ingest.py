@@ -66,3 +66,15 @@ def dedup_stream(records: DataFrame, keys: list[str]) -> DataFrame:
     delivery may carry a create time hours late and must not be lost.
     """
     return records.dropDuplicates(keys)
+
+
+def resume_ingest(records: DataFrame, out: str, root: str, consumer: str, **kwargs):
+    """Continue the named consumer from its stored position: the checkpoint lives at ``root/consumer``."""
+    return ingest_stream(records, out, f"{out.rstrip('/')}_quarantine", f"{root.rstrip('/')}/{consumer}", **kwargs)
+
+
+def ingest_pipeline(spark, topic, out: str, consumer: str = "ingest"):
+    """Topic → decode → trace → audit log, as one checkpointed streaming run under ``out``."""
+    return ingest_stream(
+        topic.stream(spark), f"{out}/audit", f"{out}/quarantine", f"{out}/_checkpoints/{consumer}", stage="ingest", mode="audit"
+    )
