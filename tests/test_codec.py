@@ -121,3 +121,24 @@ def test_decoding_undoes_encoding(spark, ids):
             assert (r["legitimate_event"], r["legitimate_event_id"]) == ("stream event illegitimate ", str(n))
         else:
             assert (r["legitimate_event"], r["legitimate_event_id"]) == ("stream event legitimate ", " " + str(n))
+
+
+def _reference(raw):
+    """Plain-Python statement of the rule: repair, then split at tabs."""
+    if raw is None:
+        return (False, None, None)
+    text = raw.decode("utf-8", "replace")
+    ok = any(text[i] == "\t" and i + 1 < len(text) and text[i + 1] != "\t" for i in range(len(text)))
+    if not ok:
+        return (False, None, None)
+    parts = text.split("\t")
+    return (True, parts[0], parts[1])
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.binary(max_size=8).map(lambda b: bytes(x if x % 3 else 9 for x in b))), min_size=1, max_size=60))
+def test_decode_matches_plain_rule_on_random_bytes(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, value binary")
+    got = {r["i"]: (r["ok"], r["legitimate_event"], r["legitimate_event_id"]) for r in codec.decode_events(df, keep_bad=True).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == _reference(v), v

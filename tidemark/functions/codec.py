@@ -53,32 +53,55 @@ def utf8_text(value: Column | str) -> Column:
     return F.make_valid_utf8(_c(value).cast("string"))
 
 
+def raw_text(value: Column | str) -> Column:
+    """Bytes viewed as a string without checking them; only byte-level functions should touch it.
+
+    A tab byte is never part of an invalid UTF-8 sequence, so splitting the raw
+    bytes at tabs and repairing each part equals repairing first and splitting
+    after, while only the short parts are ever repaired.
+    """
+    return _c(value).cast("string")
+
+
 def is_valid_utf8(value: Column | str) -> Column:
     """True when the bytes are well-formed UTF-8 (overlong forms and encoded surrogates are not)."""
     return F.is_valid_utf8(_c(value).cast("string"))
 
 
 def line_ok(text: Column | str) -> Column:
-    """True exactly when some tab is followed by a non-tab character; false for null."""
-    return F.coalesce(_c(text).rlike("\t[^\t]"), F.lit(False))
+    """True exactly when some tab is followed by a non-tab character; false for null.
+
+    Byte-level and cheap in the usual case: a non-empty remainder after the
+    last tab settles it. Only a line ending in a tab counts its tabs, which
+    are then all trailing exactly when they fill everything after the first.
+    """
+    s = _c(text)
+    after_last = F.substring_index(s, TAB, -1)
+    before_first = F.substring_index(s, TAB, 1)
+    tabs = F.octet_length(s) - F.octet_length(F.replace(s, F.lit(TAB), F.lit("")))
+    trailing_only = tabs == F.octet_length(s) - F.octet_length(before_first)
+    ok = F.when(~s.contains(TAB), F.lit(False)).when(after_last != "", F.lit(True)).otherwise(~trailing_only)
+    return F.coalesce(ok, F.lit(False))
 
 
-def event_label(text: Column | str) -> Column:
-    """Text before the first tab (the whole text when it has none)."""
-    return F.split_part(_c(text), F.lit(TAB), F.lit(1))
+def event_label(text: Column | str, repair: bool = False) -> Column:
+    """Text before the first tab (the whole text when it has none); ``repair`` fixes invalid UTF-8 in it."""
+    part = F.substring_index(_c(text), TAB, 1)
+    return F.make_valid_utf8(part) if repair else part
 
 
-def event_id_text(text: Column | str) -> Column:
-    """Text after the first tab up to the next tab or the end."""
-    return F.split_part(_c(text), F.lit(TAB), F.lit(2))
+def event_id_text(text: Column | str, repair: bool = False) -> Column:
+    """Text after the first tab up to the next tab or the end; ``repair`` fixes invalid UTF-8 in it."""
+    part = F.substring_index(F.substring_index(_c(text), TAB, 2), TAB, -1)
+    return F.make_valid_utf8(part) if repair else part
 
 
-def parsed_fields(text: Column | str) -> tuple[Column, Column]:
+def parsed_fields(text: Column | str, repair: bool = False) -> tuple[Column, Column]:
     """(legitimate_event, legitimate_event_id) of an ok line, both null when the line is not ok."""
     ok = line_ok(text)
     return (
-        F.when(ok, event_label(text)),
-        F.when(ok, event_id_text(text)),
+        F.when(ok, event_label(text, repair)),
+        F.when(ok, event_id_text(text, repair)),
     )
 
 

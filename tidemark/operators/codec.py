@@ -32,30 +32,32 @@ def generate_events(spark: SparkSession, n: int = 5000, every: int = C.DEFAULT_E
     return encode_events(spark.range(n), "id", every)
 
 
-def _ok_and_fields(text: Column) -> tuple[Column, Column, Column]:
-    return C.line_ok(text), C.event_label(text), C.event_id_text(text)
-
-
 def decode_events(df: DataFrame, col: str = "value", keep_bad: bool = False) -> DataFrame:
     """Decode UTF-8 bytes in ``col`` into ``legitimate_event`` and ``legitimate_event_id``.
 
     Invalid bytes become U+FFFD. Rows that are not ok (null, no tab followed by a
     non-tab character) are dropped, unless ``keep_bad`` is set, in which case they
-    stay with ``ok`` false and null fields.
+    stay with ``ok`` false and null fields. Only the two short fields are
+    repaired, never the whole message.
     """
-    return parse_lines(df.withColumn("_text", C.utf8_text(col)), "_text", keep_bad=keep_bad).drop("_text")
+    return _parse(df, C.raw_text(col), keep_bad, repair=True)
 
 
 def parse_lines(df: DataFrame, col: str = "value", keep_bad: bool = False) -> DataFrame:
     """Split a text column at tabs into ``legitimate_event`` (before the first tab) and
     ``legitimate_event_id`` (up to the next tab); later parts are ignored, nothing is trimmed."""
-    ok, label, ident = _ok_and_fields(F.col(col))
-    out = df.withColumn("ok", ok)
+    return _parse(df, F.col(col), keep_bad, repair=False)
+
+
+def _parse(df: DataFrame, text: Column, keep_bad: bool, repair: bool) -> DataFrame:
+    ok = C.line_ok(text)
+    label, ident = C.event_label(text, repair), C.event_id_text(text, repair)
     if keep_bad:
+        out = df.withColumn("ok", ok)
         return out.withColumn("legitimate_event", F.when(F.col("ok"), label)).withColumn(
             "legitimate_event_id", F.when(F.col("ok"), ident)
         )
-    return out.where(F.col("ok")).withColumn("legitimate_event", label).withColumn("legitimate_event_id", ident).drop("ok")
+    return df.where(ok).withColumn("legitimate_event", label).withColumn("legitimate_event_id", ident)
 
 
 def flag_malformed(df: DataFrame, col: str = "value", out: str = "ok") -> DataFrame:

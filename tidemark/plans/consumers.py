@@ -111,7 +111,7 @@ FROM n WHERE committed_offset < prev
 """
 
 
-def _pending(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
+def _pending(spark: SparkSession, folder: str, cols: list) -> DataFrame:
     pos = latest_positions(_commits(spark, folder)).select(*PARTITION_KEY, F.col("committed_offset").alias("_from"))
     recs = distinct_records(spark, folder, cols)
     return recs.join(pos, ["topic", "partition"]).where(F.col("offset") >= F.col("_from"))
@@ -120,8 +120,8 @@ def _pending(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
 def backlog_after_commit(spark: SparkSession, folder: str) -> DataFrame:
     """Records and bytes each group still has to read in each partition after its position."""
     pos = latest_positions(_commits(spark, folder)).select(*PARTITION_KEY)
-    pending = _pending(spark, folder, ["value"]).groupBy(*PARTITION_KEY).agg(
-        F.count(F.lit(1)).alias("n_pending"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("pending_bytes")
+    pending = _pending(spark, folder, [F.octet_length("value").alias("len")]).groupBy(*PARTITION_KEY).agg(
+        F.count(F.lit(1)).alias("n_pending"), F.coalesce(F.sum("len"), F.lit(0)).cast("bigint").alias("pending_bytes")
     )
     out = pos.join(pending, PARTITION_KEY, "left")
     return out.select(*PARTITION_KEY, F.coalesce("n_pending", F.lit(0)).alias("n_pending"), F.coalesce("pending_bytes", F.lit(0)).alias("pending_bytes"))

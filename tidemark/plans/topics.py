@@ -22,17 +22,6 @@ from tidemark.sources.tables import POSITION, distinct_records, topic_records
 from tidemark.sources.topics import records_topic
 
 
-def _decoded(df: DataFrame) -> DataFrame:
-    """Add ``text``, ``ok``, ``label`` and ``id_text`` from the binary ``value``."""
-    text = C.utf8_text("value")
-    return (
-        df.withColumn("text", text)
-        .withColumn("ok", C.line_ok("text"))
-        .withColumn("label", C.event_label("text"))
-        .withColumn("id_text", C.event_id_text("text"))
-    )
-
-
 # ---------------------------------------------------------------- decoding
 
 
@@ -86,8 +75,9 @@ WHERE value IS NOT NULL AND try(decode(value)) IS NULL
 
 def label_counts_per_topic(spark: SparkSession, folder: str) -> DataFrame:
     """How many records of each label arrived on each topic (distinct records, ok values only)."""
-    recs = _decoded(distinct_records(spark, folder, ["value"]))
-    return recs.where("ok").groupBy("topic", "label").agg(F.count(F.lit(1)).alias("n"))
+    text = C.raw_text("value")
+    recs = distinct_records(spark, folder, [C.event_label(text, True).alias("label")], where=C.line_ok(text))
+    return recs.groupBy("topic", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
 LABEL_COUNTS_PER_TOPIC_SQL = f"""
@@ -100,13 +90,21 @@ GROUP BY topic, label
 
 def producer_key_label_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per producer key: standard legitimate, standard illegitimate, other-labelled and undecodable records."""
-    recs = _decoded(distinct_records(spark, folder, ["key", "value"]))
-    ok = F.col("ok")
+    text = C.raw_text("value")
+    label = C.event_label(text, True)
+    kind = (
+        F.when(~C.line_ok(text), F.lit(3))
+        .when(label == C.LEGITIMATE, F.lit(0))
+        .when(label == C.ILLEGITIMATE, F.lit(1))
+        .otherwise(F.lit(2))
+    )
+    recs = distinct_records(spark, folder, ["key", kind.alias("kind")])
+    k = F.col("kind")
     return recs.groupBy("key").agg(
-        F.count(F.when(ok & (F.col("label") == C.LEGITIMATE), 1)).alias("n_legit"),
-        F.count(F.when(ok & (F.col("label") == C.ILLEGITIMATE), 1)).alias("n_illegit"),
-        F.count(F.when(ok & ~F.col("label").isin(C.LEGITIMATE, C.ILLEGITIMATE), 1)).alias("n_other"),
-        F.count(F.when(~ok, 1)).alias("n_bad"),
+        F.count(F.when(k == 0, 1)).alias("n_legit"),
+        F.count(F.when(k == 1, 1)).alias("n_illegit"),
+        F.count(F.when(k == 2, 1)).alias("n_other"),
+        F.count(F.when(k == 3, 1)).alias("n_bad"),
     )
 
 
@@ -122,12 +120,27 @@ GROUP BY key
 
 
 def label_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Standard-labelled records that break the every-hundredth rule ("label") or its spacing ("format")."""
-    recs = _decoded(distinct_records(spark, folder, ["value"]))
-    std = recs.where(F.col("ok") & F.col("label").isin(C.LEGITIMATE, C.ILLEGITIMATE))
-    stripped = F.regexp_replace("id_text", "^ +", "")
-    n = F.when(stripped.rlike(r"^[+-]?[0-9]+$"), stripped.try_cast("bigint"))
-    std = std.withColumn("n", n)
+    """Standard-labelled records that break the every-hundredth rule ("label") or its spacing ("format").
+
+    Copies are merged by a hash aggregate on (position, label, id text); the
+    checks run after it, once per record. The final filter also reads the
+    aggregate's copy count, which keeps the optimizer from pushing it (and a
+    re-evaluation of the decode per reference) back into the scan.
+    """
+    text = C.raw_text("value")
+    standard = C.line_ok(text) & C.event_label(text, True).isin(C.LEGITIMATE, C.ILLEGITIMATE)
+    std = (
+        topic_records(spark, folder)
+        .where(standard)
+        .groupBy(*POSITION, C.event_label(text, True).alias("label"), C.event_id_text(text, True).alias("id_text"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    # leading ASCII spaces off, then a base-10 integer: sign or digit first, digit
+    # last, and a cast that accepts nothing else in between
+    stripped = F.ltrim("id_text")
+    first, last = F.substring(stripped, 1, 1), F.substring(stripped, -1, 1)
+    numeric = (first.between("0", "9") | first.isin("+", "-")) & last.between("0", "9")
+    std = std.withColumn("n", F.when(numeric, stripped.try_cast("bigint")))
     illegit = F.col("label") == C.ILLEGITIMATE
     mult = F.pmod(F.col("n"), F.lit(100)) == 0
     expected = F.when(illegit, F.col("n").cast("string")).otherwise(F.concat(F.lit(" "), F.col("n").cast("string")))
@@ -135,10 +148,9 @@ def label_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("n").isNotNull() & ((illegit & ~mult) | (~illegit & mult)), F.lit("label"))
         .when(F.col("n").isNull() | (F.col("id_text") != expected), F.lit("format"))
     )
-    return (
-        std.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("topic", "partition", "offset", F.col("label").alias("event"), "id_text", "reason")
+    checked = std.withColumn("reason", F.when(F.col("_copies") > 0, reason))
+    return checked.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", F.col("label").alias("event"), "id_text", "reason"
     )
 
 
@@ -167,7 +179,7 @@ SELECT topic, partition, "offset", label AS event, id_text, reason FROM r WHERE
 def malformed_rate_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: rows, null values, undecodable values and their share (copies counted)."""
     recs = topic_records(spark, folder).select("topic", "partition", "value")
-    ok = C.line_ok(C.utf8_text("value"))
+    ok = C.line_ok(C.raw_text("value"))
     out = recs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("n_null"),
@@ -188,12 +200,15 @@ GROUP BY topic, partition
 
 def null_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: distinct records, keyless ones, tombstones (null value) and empty values."""
-    recs = distinct_records(spark, folder, ["key", "value"])
+    recs = distinct_records(
+        spark, folder,
+        [F.col("key").isNull().alias("no_key"), F.col("value").isNull().alias("no_value"), (F.octet_length("value") == 0).alias("empty")],
+    )
     return recs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.count(F.when(F.col("key").isNull(), 1)).alias("n_null_key"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null_value"),
-        F.count(F.when(F.octet_length("value") == 0, 1)).alias("n_empty_value"),
+        F.count(F.when(F.col("no_key"), 1)).alias("n_null_key"),
+        F.count(F.when(F.col("no_value"), 1)).alias("n_null_value"),
+        F.count(F.when(F.col("empty"), 1)).alias("n_empty_value"),
     )
 
 
@@ -209,7 +224,7 @@ GROUP BY topic
 
 def message_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: count, min, max and mean of value sizes in bytes, and how many exceed 1 KiB."""
-    recs = distinct_records(spark, folder, ["value"]).select("topic", F.octet_length("value").alias("len"))
+    recs = distinct_records(spark, folder, [F.octet_length("value").alias("len")])
     return recs.groupBy("topic").agg(
         F.count("len").alias("n_values"),
         F.min("len").cast("bigint").alias("min_bytes"),
@@ -229,11 +244,11 @@ GROUP BY topic
 
 def topic_throughput_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Records and value bytes per topic per minute of record time (UTC)."""
-    recs = distinct_records(spark, folder, ["timestamp", "value"])
-    return (
-        recs.withColumn("minute", TU.truncate_us("timestamp", TU.MICROS_PER_MINUTE))
-        .groupBy("topic", "minute")
-        .agg(F.count(F.lit(1)).alias("n_records"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("n_bytes"))
+    recs = distinct_records(
+        spark, folder, [TU.truncate_us("timestamp", TU.MICROS_PER_MINUTE).alias("minute"), F.octet_length("value").alias("len")]
+    )
+    return recs.groupBy("topic", "minute").agg(
+        F.count(F.lit(1)).alias("n_records"), F.coalesce(F.sum("len"), F.lit(0)).cast("bigint").alias("n_bytes")
     )
 
 
@@ -358,14 +373,15 @@ SELECT DISTINCT topic, partition, "offset", timestamp, timestampType, key, value
 
 def approx_distinct_event_ids_per_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct id texts per topic (HyperLogLog++, about 1% standard error)."""
-    recs = _decoded(distinct_records(spark, folder, ["value"])).where("ok")
+    text = C.raw_text("value")
+    recs = distinct_records(spark, folder, [C.event_id_text(text, True).alias("id_text")], where=C.line_ok(text))
     return recs.groupBy("topic").agg(F.approx_count_distinct("id_text", 0.01).alias("approx_ids"))
 
 
 def approx_message_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 90th and 99th percentile of value size per topic from a mergeable quantile sketch."""
-    recs = distinct_records(spark, folder, ["value"]).where(F.col("value").isNotNull())
-    q = F.percentile_approx(F.octet_length("value"), [0.5, 0.9, 0.99], 10000)
+    recs = distinct_records(spark, folder, [F.octet_length("value").alias("len")], where=F.col("value").isNotNull())
+    q = F.percentile_approx("len", [0.5, 0.9, 0.99], 10000)
     out = recs.groupBy("topic").agg(q.alias("q"))
     return out.select("topic", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 

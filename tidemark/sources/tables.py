@@ -65,14 +65,23 @@ def topic_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "topic_records")
 
 
-def distinct_records(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+def distinct_records(spark: SparkSession, folder: str, columns: list | None = None, where=None) -> DataFrame:
     """The log with redelivered copies removed: one row per (topic, partition, offset).
 
-    Rows that share a position are identical copies, so a distinct over the
-    position plus the wanted columns equals a distinct over the position alone.
-    It runs as one hash aggregate whose map-side step merges copies before the
-    shuffle; only the wanted columns are read from the file.
+    ``columns`` are column names or expressions computed per record (say a
+    label or a byte length). Rows that share a position are identical copies,
+    so anything computed from a row is identical across its copies, and a
+    distinct over the position plus the computed columns equals a distinct
+    over the position alone. Computing first keeps large message bodies out
+    of the shuffle: the hash aggregate moves only the position and the small
+    results, merging copies map-side. ``where`` filters rows before the
+    distinct for the same reason.
     """
+    from pyspark.sql import functions as F
+
     df = topic_records(spark, folder)
-    extra = [c for c in (columns or df.columns) if c not in POSITION]
-    return df.select(*POSITION, *extra).distinct()
+    if where is not None:
+        df = df.where(where)
+    wanted = columns if columns is not None else df.columns
+    keep = [F.col(c) if isinstance(c, str) else c for c in wanted if not (isinstance(c, str) and c in POSITION)]
+    return df.select(*POSITION, *keep).distinct()

@@ -22,8 +22,8 @@ from tidemark.streaming.ingest import dedup_stream
 
 
 def _decoded(records: DataFrame) -> DataFrame:
-    text = C.utf8_text("value")
-    return records.withColumn("_text", text).withColumn("ok", C.line_ok("_text")).withColumn("label", C.event_label("_text"))
+    text = C.raw_text("value")
+    return records.withColumn("ok", C.line_ok(text)).withColumn("label", C.event_label(text, True))
 
 
 def hourly_label_counts(records: DataFrame) -> DataFrame:
