@@ -34,14 +34,16 @@ def ordered_scan(
     carry: list[str] = (),
     seq: str | None = None,
     max_before: tuple[str, str] | None = None,
+    running_sum: tuple[str, str] | None = None,
     prefix: str = "prev_",
     slices: int | None = None,
 ) -> DataFrame:
     """One pass over each key's rows in ``order``.
 
     Adds ``prev_<c>`` for each ``carry`` column (its value on the previous row of
-    the key, null on the first), ``seq`` (0, 1, 2, ... per key) when named, and
-    for ``max_before = (col, out)`` the greatest ``col`` over earlier rows.
+    the key, null on the first), ``seq`` (0, 1, 2, ... per key) when named, for
+    ``max_before = (col, out)`` the greatest ``col`` over earlier rows, and for
+    ``running_sum = (col, out)`` the sum of ``col`` over this and earlier rows.
     Rows whose whole sort key ties are ordered arbitrarily among themselves.
     """
     n = _slice_count(df, slices)
@@ -54,6 +56,9 @@ def ordered_scan(
     if max_before:
         col, out = max_before
         local = local.withColumn(out, F.max(col).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    if running_sum:
+        col, out = running_sum
+        local = local.withColumn(out, F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     if carry:
@@ -62,6 +67,8 @@ def ordered_scan(
         aggs.append(tail.alias("_tail"))
     if max_before:
         aggs.append(F.max(max_before[0]).alias("_mx"))
+    if running_sum:
+        aggs.append(F.sum(running_sum[0]).alias("_sm"))
     summary = sliced.groupBy("_slice", *keys).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy("_slice")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -70,6 +77,8 @@ def ordered_scan(
         summary = summary.withColumn("_before", F.lag("_tail").over(ws)).drop("_tail")
     if max_before:
         summary = summary.withColumn("_mx_before", F.max("_mx").over(before)).drop("_mx")
+    if running_sum:
+        summary = summary.withColumn("_sm_before", F.coalesce(F.sum("_sm").over(before), F.lit(0))).drop("_sm")
     summary = summary.drop("_n")
 
     out_df = local.join(summary, ["_slice", *keys], "left")
@@ -79,9 +88,13 @@ def ordered_scan(
     if max_before:
         col, out = max_before
         out_df = out_df.withColumn(out, F.greatest(F.col(out), F.col("_mx_before")))
+    if running_sum:
+        col, out = running_sum
+        out_df = out_df.withColumn(out, F.col(out) + F.col("_sm_before"))
     if seq:
         out_df = out_df.withColumn(seq, (F.col("_base") + F.col("_rn")).cast("bigint"))
     drop = ["_slice", "_rn", "_base"] + (["_before"] if carry else []) + (["_mx_before"] if max_before else [])
+    drop += ["_sm_before"] if running_sum else []
     return out_df.drop(*drop)
 
 
