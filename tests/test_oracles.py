@@ -42,3 +42,20 @@ def test_matches_reference_sf001(spark, sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", [p for p in PAIRS if p.id not in SLOW])
 def test_matches_reference_odd(spark, odd, fn, sql):
     assert_same(fn(spark, odd), sql, odd)
+
+
+ORDERED = {
+    "offset_gaps", "late_records_per_partition", "feed_sequence_gaps", "counter_restarts", "sequence_per_source",
+    "feed_source_sessions", "writer_idle_gaps", "commit_regressions", "publish_producer_runs",
+    "rotation_segments", "rotation_segment_summary", "rotation_by_sink_policy",
+}
+
+
+@pytest.mark.parametrize("fn,sql", [p for p in PAIRS if p.id in ORDERED])
+def test_sliced_scans_match_reference(spark, odd, fn, sql, monkeypatch):
+    from tidemark.operators import ordered, rotation
+
+    # cut every key of more than 40 rows into slices, rotate writers of more than 100 rows in pieces
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 40)
+    monkeypatch.setattr(rotation, "SPLIT_ROWS", 100)
+    assert_same(fn(spark, odd), sql, odd)

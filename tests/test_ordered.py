@@ -1,8 +1,10 @@
-"""Ordered scans split a hot key across tasks and must equal a plain per-key walk."""
+"""Ordered scans cut large keys into slices and must equal a plain per-key walk."""
 
 import random
 
-from tidemark.operators.ordered import ordered_scan, sequence_numbers
+import pytest
+
+from tidemark.operators.ordered import _slices, ordered_scan, sequence_numbers
 
 
 def _skewed(n=3000, seed=11):
@@ -14,40 +16,53 @@ def _skewed(n=3000, seed=11):
     return rows
 
 
-def test_previous_values_and_sequence_match_brute_force(spark):
+@pytest.mark.parametrize("slice_rows", [None, 100])
+def test_scan_matches_brute_force(spark, slice_rows):
     rows = _skewed()
     df = spark.createDataFrame(rows, "k long, t long, v long").repartition(7)
-    out = ordered_scan(df, ["k"], ["t", "v"], carry=["v"], seq="seq", max_before=("v", "mx"), slices=16).collect()
+    out = ordered_scan(
+        df, ["k"], ["t", "v"], carry=["v"], seq="seq", max_before=("v", "mx"), running_sum=("v", "sm"), slice_rows=slice_rows
+    ).collect()
     by_key = {}
     for k, t, v in rows:
         by_key.setdefault(k, []).append((t, v))
     got = {}
     for r in out:
-        got.setdefault(r["k"], []).append((r["t"], r["v"], r["prev_v"], r["seq"], r["mx"]))
+        got.setdefault(r["k"], []).append((r["t"], r["v"], r["prev_v"], r["seq"], r["mx"], r["sm"]))
+    assert len(out) == len(rows)
     for k, items in by_key.items():
         items.sort()
         g = sorted(got[k], key=lambda x: x[3])
         assert [x[3] for x in g] == list(range(len(items)))
         assert [(x[0], x[1]) for x in g] == items
-        prev, hi = None, None
+        prev, hi, total = None, None, 0
         for (t, v), row in zip(items, g):
-            assert row[2] == prev
-            assert row[4] == hi
+            total += v
+            assert row[2] == prev and row[4] == hi and row[5] == total
             prev = v
             hi = v if hi is None else max(hi, v)
 
 
-def test_hot_key_spans_several_slices(spark):
+def test_large_key_gets_cut_points(spark):
     rows = [(0, i, i) for i in range(2000)] + [(1, i, i) for i in range(10)]
     df = spark.createDataFrame(rows, "k long, t long, v long")
-    sliced = df.repartitionByRange(8, "k", "t")
-    assert sliced.where("k = 0").rdd.mapPartitions(lambda it: [sum(1 for _ in it)]).filter(lambda n: n > 0).count() > 1
-    seq = sequence_numbers(df, ["k"], ["t"], slices=8).where("k = 0").orderBy("t").collect()
+    cuts = {r["k"]: r["_cuts"] for r in _slices(df, ["k"], ["t"], 100).collect()}
+    assert set(cuts) == {0} and len(set(cuts[0])) > 10
+    seq = sequence_numbers(df, ["k"], ["t"], slice_rows=100).where("k = 0").orderBy("t").collect()
     assert [r["seq"] for r in seq] == list(range(2000))
 
 
+def test_repeated_evaluation_is_stable(spark):
+    rows = _skewed(seed=5)
+    df = spark.createDataFrame(rows, "k long, t long, v long").repartition(5)
+    scanned = ordered_scan(df, ["k"], ["t", "v"], carry=["v"], seq="seq", slice_rows=50)
+    first = sorted(map(tuple, scanned.collect()))
+    assert sorted(map(tuple, scanned.collect())) == first
+    assert scanned.count() == len(rows)
+
+
 def test_ties_and_empty(spark):
     df = spark.createDataFrame([(1, 5), (1, 5), (1, 5)], "k long, t long")
-    assert sorted(r["seq"] for r in sequence_numbers(df, ["k"], ["t"]).collect()) == [0, 1, 2]
+    assert sorted(r["seq"] for r in sequence_numbers(df, ["k"], ["t"], slice_rows=1).collect()) == [0, 1, 2]
     empty = spark.createDataFrame([], "k long, t long")
     assert sequence_numbers(empty, ["k"], ["t"]).count() == 0

@@ -1,30 +1,70 @@
-"""Order-dependent operators within a key: neighbours, running maxima and numbering.
+"""Order-dependent operators within a key: neighbours, running maxima, running sums and numbering.
 
 These are the building blocks for gap, restart, session, lateness and sequence
 jobs. Each works on any DataFrame and keeps the input columns.
 
-A key's rows must be seen in order. Partitioning by the key alone would send a
-key that holds a large share of all rows to one task. Instead, rows are
-range-partitioned on (key, order): a hot key is cut into contiguous *slices*
-that land in different tasks, each slice is solved locally with a window over
-(slice, key), and the first row of each slice is repaired from a small summary
-with one row per (slice, key): the slice's last row, its row count and its
-running maximum. The summary has at most (slices + keys) rows, and is joined
-back on (slice, key), which adaptive execution broadcasts when it is small.
+A key's rows must be seen in order, so the plain plan is a window partitioned
+by the key: one shuffle, one task per key. A key holding a large share of all
+rows would make that one long task, so keys with more than ``slice_rows``
+rows are first cut into *slices* by the first order column:
+
+1. one cheap aggregate counts rows per key;
+2. for the large keys only, approximate quantiles of the first order column
+   give cut points; they are collected once (at most rows / slice_rows keys,
+   each with a fixed number of cut points) and broadcast as constants, so
+   every later use of the slices sees the same cut;
+3. a row's slice is the number of cut points below its first order value
+   (equal values share a slice), the window runs per (key, slice), and the
+   first row of each slice is repaired from a small summary with one row per
+   (key, slice): its last row, row count, maximum and sum.
+
+The slice of a row is a pure function of the row and the constants, so the
+result does not depend on partitioning, task retries or how often Spark
+evaluates a branch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Keys with more rows than this are cut into slices.
+SLICE_ROWS = 1_000_000
+# Cut points per large key (its slices number at most one more).
+CUTS = 63
 
 
 def _cols(xs):
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
-def _slice_count(df: DataFrame, slices: int | None) -> int:
-    return slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _order_column(order: list[Column | str]) -> Column | None:
+    first = order[0]
+    return F.col(first) if isinstance(first, str) else None
+
+
+def _slices(df: DataFrame, keys: list[str], order: list[Column | str], slice_rows: int) -> DataFrame | None:
+    """Cut points for keys larger than ``slice_rows``, as a small DataFrame (None when no key is that large)."""
+    first = _order_column(order)
+    if first is None or not slice_rows:
+        return None
+    name = order[0]
+    if not isinstance(df.schema[name].dataType, (T.NumericType, T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return None
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    large = counts.where(F.col("_n") > slice_rows).select(*keys)
+    if large.limit(1).count() == 0:
+        return None
+    fractions = [(i + 1) / (CUTS + 1) for i in range(CUTS)]
+    cuts = (
+        df.join(F.broadcast(large), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(name, fractions, 10_000).alias("_cuts"))
+        .collect()
+    )
+    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField("_cuts", T.ArrayType(df.schema[name].dataType))])
+    return df.sparkSession.createDataFrame([tuple(r) for r in cuts], schema)
 
 
 def ordered_scan(
@@ -36,7 +76,7 @@ def ordered_scan(
     max_before: tuple[str, str] | None = None,
     running_sum: tuple[str, str] | None = None,
     prefix: str = "prev_",
-    slices: int | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """One pass over each key's rows in ``order``.
 
@@ -45,20 +85,37 @@ def ordered_scan(
     ``max_before = (col, out)`` the greatest ``col`` over earlier rows, and for
     ``running_sum = (col, out)`` the sum of ``col`` over this and earlier rows.
     Rows whose whole sort key ties are ordered arbitrarily among themselves.
+    ``slice_rows`` defaults to ``SLICE_ROWS``; 0 turns slicing off.
     """
-    n = _slice_count(df, slices)
-    sliced = df.repartitionByRange(n, *_cols(keys), *_cols(order)).withColumn("_slice", F.spark_partition_id())
-    w = Window.partitionBy("_slice", *keys).orderBy(*_cols(order))
-    local = sliced
+    limit = SLICE_ROWS if slice_rows is None else slice_rows
+    cuts = _slices(df, keys, order, limit) if limit else None
+    if cuts is None:
+        return _scan(df, keys, order, carry, seq, max_before, running_sum, prefix, sliced=False)
+    first = order[0]
+    staged = df.join(F.broadcast(cuts), keys, "left").withColumn(
+        "_slice", F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(first))), F.lit(0))
+    ).drop("_cuts")
+    return _scan(staged, keys, order, carry, seq, max_before, running_sum, prefix, sliced=True)
+
+
+def _scan(df, keys, order, carry, seq, max_before, running_sum, prefix, sliced: bool) -> DataFrame:
+    part = ["_slice", *keys] if sliced else list(keys)
+    w = Window.partitionBy(*part).orderBy(*_cols(order))
+    local = df
     for c in carry:
         local = local.withColumn(prefix + c, F.lag(c).over(w))
-    local = local.withColumn("_rn", F.row_number().over(w) - 1)
+    if seq or sliced:
+        local = local.withColumn("_rn", F.row_number().over(w) - 1)
     if max_before:
         col, out = max_before
         local = local.withColumn(out, F.max(col).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     if running_sum:
         col, out = running_sum
         local = local.withColumn(out, F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if not sliced:
+        if seq:
+            local = local.withColumn(seq, F.col("_rn").cast("bigint")).drop("_rn")
+        return local
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     if carry:
@@ -69,7 +126,7 @@ def ordered_scan(
         aggs.append(F.max(max_before[0]).alias("_mx"))
     if running_sum:
         aggs.append(F.sum(running_sum[0]).alias("_sm"))
-    summary = sliced.groupBy("_slice", *keys).agg(*aggs)
+    summary = df.groupBy("_slice", *keys).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy("_slice")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -99,18 +156,18 @@ def ordered_scan(
 
 
 def previous_values(df: DataFrame, keys: list[str], order: list[Column | str], carry: list[str], prefix: str = "prev_",
-                    slices: int | None = None) -> DataFrame:
+                    slice_rows: int | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of the same key."""
-    return ordered_scan(df, keys, order, carry=carry, prefix=prefix, slices=slices)
+    return ordered_scan(df, keys, order, carry=carry, prefix=prefix, slice_rows=slice_rows)
 
 
 def running_max_before(df: DataFrame, keys: list[str], order: list[Column | str], col: str, out: str,
-                       slices: int | None = None) -> DataFrame:
+                       slice_rows: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``col`` over earlier rows of the same key (null on the first row)."""
-    return ordered_scan(df, keys, order, max_before=(col, out), slices=slices)
+    return ordered_scan(df, keys, order, max_before=(col, out), slice_rows=slice_rows)
 
 
 def sequence_numbers(df: DataFrame, keys: list[str], order: list[Column | str], out: str = "seq",
-                     slices: int | None = None) -> DataFrame:
+                     slice_rows: int | None = None) -> DataFrame:
     """Add ``out``: 0, 1, 2, ... per key in ``order``, with no gaps."""
-    return ordered_scan(df, keys, order, seq=out, slices=slices)
+    return ordered_scan(df, keys, order, seq=out, slice_rows=slice_rows)
