@@ -10,17 +10,17 @@ rows are first cut into *slices* by the first order column:
 
 1. one cheap aggregate counts rows per key;
 2. for the large keys only, approximate quantiles of the first order column
-   give cut points; they are collected once (at most rows / slice_rows keys,
-   each with a fixed number of cut points) and broadcast as constants, so
-   every later use of the slices sees the same cut;
+   give cut points, one row per large key with a fixed number of points; the
+   table is checkpointed, so every later use sees the same cut, and broadcast
+   when it has few keys;
 3. a row's slice is the number of cut points below its first order value
    (equal values share a slice), the window runs per (key, slice), and the
    first row of each slice is repaired from a small summary with one row per
    (key, slice): its last row, row count, maximum and sum.
 
-The slice of a row is a pure function of the row and the constants, so the
-result does not depend on partitioning, task retries or how often Spark
-evaluates a branch.
+The slice of a row is a pure function of the row and the checkpointed cut
+points, so the result does not depend on partitioning, task retries or how
+often Spark evaluates a branch.
 """
 
 from __future__ import annotations
@@ -45,7 +45,11 @@ def _order_column(order: list[Column | str]) -> Column | None:
 
 
 def _slices(df: DataFrame, keys: list[str], order: list[Column | str], slice_rows: int) -> DataFrame | None:
-    """Cut points for keys larger than ``slice_rows``, as a small DataFrame (None when no key is that large)."""
+    """Cut points for keys larger than ``slice_rows`` (None when no key is that large).
+
+    The table has one row per large key and is checkpointed, so it is computed
+    once and every use of it sees the same cut points.
+    """
     first = _order_column(order)
     if first is None or not slice_rows:
         return None
@@ -56,15 +60,17 @@ def _slices(df: DataFrame, keys: list[str], order: list[Column | str], slice_row
     large = counts.where(F.col("_n") > slice_rows).select(*keys)
     if large.limit(1).count() == 0:
         return None
+    from tidemark.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     fractions = [(i + 1) / (CUTS + 1) for i in range(CUTS)]
-    cuts = (
-        df.join(F.broadcast(large), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx(name, fractions, 10_000).alias("_cuts"))
-        .collect()
-    )
-    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField("_cuts", T.ArrayType(df.schema[name].dataType))])
-    return df.sparkSession.createDataFrame([tuple(r) for r in cuts], schema)
+    cuts = df.join(large, keys, "left_semi").groupBy(*keys).agg(F.percentile_approx(name, fractions, 10_000).alias("_cuts"))
+    return cuts.checkpoint(eager=True)
+
+
+# Cut-point tables up to this many keys are broadcast; larger ones are joined
+# with a shuffle, where adaptive execution splits the large keys' partitions.
+BROADCAST_CUT_KEYS = 20_000
 
 
 def ordered_scan(
@@ -92,7 +98,8 @@ def ordered_scan(
     if cuts is None:
         return _scan(df, keys, order, carry, seq, max_before, running_sum, prefix, sliced=False)
     first = order[0]
-    staged = df.join(F.broadcast(cuts), keys, "left").withColumn(
+    side = F.broadcast(cuts) if cuts.count() <= BROADCAST_CUT_KEYS else cuts
+    staged = df.join(side, keys, "left").withColumn(
         "_slice", F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(first))), F.lit(0))
     ).drop("_cuts")
     return _scan(staged, keys, order, carry, seq, max_before, running_sum, prefix, sliced=True)
