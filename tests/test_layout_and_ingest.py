@@ -80,3 +80,22 @@ def test_reconciliation_counts_add_up(spark, sf001):
     for r in out:
         assert r["n_expected"] == r["n_found"] + r["n_missing"]
         assert 0 <= r["n_found"] <= r["n_expected"]
+
+
+def test_parquet_topic_offsets_continue_and_replays_are_idempotent(spark, scratch):
+    from tidemark.sources.topics import ParquetTopic
+
+    topic = ParquetTopic(path=f"{scratch}/topic", name="t")
+    msgs = spark.createDataFrame([(i, f"stream event legitimate \t {i}") for i in range(50)], "row_id long, value string")
+    topic.publish(msgs, partitions=3)
+    topic.publish(msgs, partitions=3)
+    back = spark.read.parquet(topic.path)
+    assert back.count() == 100
+    per = back.groupBy("partition").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("offset").alias("d"), F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    for r in per.collect():
+        assert r["n"] == r["d"] and r["lo"] == 0 and r["hi"] == r["n"] - 1
+    # replaying the second batch rewrites it unchanged
+    before = sorted(map(tuple, back.select("partition", "offset", "value").collect()))
+    topic.publish_batch(msgs, 1, partitions=3, order=["row_id"])
+    after = sorted(map(tuple, spark.read.parquet(topic.path).select("partition", "offset", "value").collect()))
+    assert after == before

@@ -105,44 +105,24 @@ class ParquetTopic:
         return df.where(F.col("topic") == self.name) if self.name else df
 
     def publish(self, df: DataFrame, partitions: int = 1, timestamp_col: str | None = None) -> None:
-        """Append messages; ``partition`` is taken from the input when present, else a key hash.
+        """Append messages as the next batch of the topic.
 
-        Offsets are numbered per (topic, partition) after the largest offset
-        already present, ordered by ``order`` columns of the input when they
-        exist (``run_id``, ``n``), so a republish of the same batch gets new
-        offsets, as a real log would.
+        ``partition`` is taken from the input when present, else a hash of the
+        key (of the value for keyless messages). Offsets continue per (topic,
+        partition) after the largest one present, numbered in the order of
+        ``run_id``, ``n`` or ``row_id`` when the input has them.
         """
-        spark = df.sparkSession
-        topic = self.name or "topic"
-        msgs = _to_binary(_to_binary(df, "value"), "key")
-        if "topic" not in msgs.columns:
-            msgs = msgs.withColumn("topic", F.lit(topic))
-        if "partition" not in msgs.columns:
-            msgs = msgs.withColumn(
-                "partition",
-                F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int"),
-            )
-        ts = F.col(timestamp_col) if timestamp_col else F.current_timestamp()
-        msgs = msgs.withColumn("timestamp", ts.cast("timestamp")).withColumn("timestampType", F.lit(1 if timestamp_col is None else 0))
-        start = self._next_offsets(spark)
-        order = [c for c in ("run_id", "n", "row_id") if c in msgs.columns] or ["value"]
-        numbered = sequence_numbers(msgs, ["topic", "partition"], order, out="_i")
-        if start is not None:
-            numbered = numbered.join(start, ["topic", "partition"], "left").withColumn(
-                "offset", F.coalesce(F.col("_next"), F.lit(0)) + F.col("_i")
-            )
-        else:
-            numbered = numbered.withColumn("offset", F.col("_i"))
-        extra = [c for c in numbered.columns if c not in RECORD_SCHEMA.fieldNames() and c not in ("_i", "_next")]
-        numbered.select(*RECORD_SCHEMA.fieldNames(), *extra).write.mode("append").parquet(self.path)
+        order = [c for c in ("run_id", "n", "row_id") if c in df.columns] or ["value"]
+        latest = self._latest_batch(df.sparkSession)
+        self.publish_batch(df, 0 if latest is None else latest + 1, partitions, order, timestamp_col)
 
     def publish_batch(self, df: DataFrame, batch_id: int, partitions: int = 1, order: list[str] | None = None,
                       timestamp_col: str | None = None) -> None:
-        """Append one micro-batch idempotently: a replayed batch rewrites the same files and offsets.
+        """Append one batch idempotently: a replayed batch rewrites the same files and offsets.
 
-        Next offsets per (topic, partition) are kept in a tiny side table, one
+        Next offsets per (topic, partition) are kept in a small side table, one
         version per batch under ``_offsets`` (hidden from readers), so a batch
-        never rescans the log to continue numbering.
+        never rescans the log to continue numbering. One writer per topic.
         """
         spark = df.sparkSession
         topic = self.name or "topic"
@@ -155,12 +135,8 @@ class ParquetTopic:
         msgs = msgs.withColumn("timestamp", ts.cast("timestamp")).withColumn("timestampType", F.lit(0 if timestamp_col else 1))
         numbered = sequence_numbers(msgs, ["topic", "partition"], order or ["timestamp", "value"], out="_i")
         offsets_root = f"{self.path.rstrip('/')}/_offsets"
-        prev = None
-        if batch_id > 0:
-            try:
-                prev = spark.read.parquet(f"{offsets_root}/batch={batch_id - 1:012d}")
-            except Exception:
-                prev = None
+        before = self._latest_batch(spark, below=batch_id)
+        prev = spark.read.parquet(f"{offsets_root}/batch={before:012d}") if before is not None else None
         if prev is not None:
             numbered = numbered.join(prev, ["topic", "partition"], "left")
         else:
@@ -175,17 +151,20 @@ class ParquetTopic:
         ends.write.mode("overwrite").parquet(f"{offsets_root}/batch={batch_id:012d}")
         data.unpersist()
 
-    def _next_offsets(self, spark: SparkSession) -> DataFrame | None:
-        import os
-
-        local = self.path.replace("file:", "")
-        if not os.path.exists(local) and "://" not in self.path:
-            return None
-        try:
-            existing = spark.read.parquet(self.path)
-        except Exception:
+    def _latest_batch(self, spark: SparkSession, below: int | None = None) -> int | None:
+        """The largest batch number with stored offsets (below ``below`` when given), from a folder listing."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/_offsets")
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
             return None
-        return existing.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("batch="):
+                ids.append(int(name.split("=", 1)[1]))
+        ids = [i for i in ids if below is None or i < below]
+        return max(ids) if ids else None
 
 
 def records_topic(folder: str) -> ParquetTopic:
