@@ -74,3 +74,18 @@ def test_position_merge_is_order_free_and_idempotent(spark, sf001):
     other = merge_positions(merge_positions(merge_positions(merge_positions(None, c), a), b), b)
     assert sorted(one.collect()) == whole
     assert sorted(other.collect()) == whole
+
+
+def test_bitmap_dedup_across_restarts(spark, sf001, scratch):
+    from tidemark.streaming.ingest import dedup_positions
+
+    records = read_table(spark, sf001, "topic_records").select(*RECORD_SCHEMA.fieldNames())
+    # deliver every record twice: once in the first half, again (with the rest) in the second
+    parts = [records.where(F.col("offset") % 3 == 0), records]
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{scratch}/in/p={i}")
+        stream = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+        run_until_caught_up(dedup_positions(stream).writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck")
+    out = spark.read.parquet(f"{scratch}/out")
+    assert out.count() == records.select("topic", "partition", "offset").distinct().count()
+    assert out.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0

@@ -78,3 +78,48 @@ def ingest_pipeline(spark, topic, out: str, consumer: str = "ingest"):
     return ingest_stream(
         topic.stream(spark), f"{out}/audit", f"{out}/quarantine", f"{out}/_checkpoints/{consumer}", stage="ingest", mode="audit"
     )
+
+
+OFFSET_BLOCK = 1 << 16
+
+
+def dedup_positions(records: DataFrame) -> DataFrame:
+    """Drop redelivered copies on a stream, remembering seen offsets as bitmaps.
+
+    State is one bitmap of ``OFFSET_BLOCK`` bits per (topic, partition, block
+    of offsets), so a seen position costs one bit instead of one state-store
+    entry; the state is checkpointed like any other. Within a micro-batch the
+    first copy of a position passes; later copies, and copies arriving in any
+    later micro-batch or after a restart, are dropped. Records without an
+    offset cannot be placed and pass unchanged.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    fields = list(records.schema.fields)
+    keyed = records.withColumn("_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).cast("long"))
+    state_schema = T.StructType([T.StructField("bits", T.BinaryType())])
+    out_schema = T.StructType(fields)
+
+    def step(key, chunks, state):
+        pdf = pd.concat(list(chunks), ignore_index=True)
+        if len(pdf) == 0:
+            return
+        block = key[2]
+        if block is None or pd.isna(block):
+            yield pdf.drop(columns=["_block"])
+            return
+        bits = np.unpackbits(np.frombuffer(state.get[0], dtype=np.uint8)) if state.exists else np.zeros(OFFSET_BLOCK, dtype=np.uint8)
+        bits = bits.copy()
+        pos = (pdf["offset"].to_numpy(dtype=np.int64) - int(block) * OFFSET_BLOCK).astype(np.int64)
+        first = ~pd.Series(pos).duplicated().to_numpy()
+        keep = first & (bits[pos] == 0)
+        bits[pos[keep]] = 1
+        state.update((np.packbits(bits).tobytes(),))
+        yield pdf.loc[keep].drop(columns=["_block"])
+
+    return keyed.groupBy("topic", "partition", "_block").applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
