@@ -3,8 +3,9 @@
 - ``hourly_label_counts`` / ``hourly_malformed_counts``: per-topic hourly
   counts kept in checkpointed state with no lateness cut-off: a late record
   updates its (old) hour. Redelivered copies are dropped first, on the log
-  position. The full result is rewritten to the output table after each
-  micro-batch (complete mode), which is idempotent on replay.
+  position, with offset bitmaps in state (``dedup_positions``). The full
+  result is rewritten to the output table after each micro-batch (complete
+  mode), which is idempotent on replay.
 - ``late_drop_window_counts``: ten-minute label counts with a one-hour
   watermark; records more than an hour behind the latest time seen are
   dropped and a window is emitted once the watermark passes its end.
@@ -17,8 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import codec as C
 from tidemark.functions.timeutil import MICROS_PER_HOUR, truncate_us
-from tidemark.sources.tables import POSITION
-from tidemark.streaming.ingest import dedup_stream
+from tidemark.streaming.ingest import dedup_positions
 
 
 def _decoded(records: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def _decoded(records: DataFrame) -> DataFrame:
 
 def hourly_label_counts(records: DataFrame) -> DataFrame:
     """``topic, window_start, label, n`` over distinct ok records, updated as records arrive."""
-    dec = _decoded(dedup_stream(records, POSITION)).where("ok")
+    dec = _decoded(dedup_positions(records)).where("ok")
     return dec.groupBy("topic", truncate_us("timestamp", MICROS_PER_HOUR).alias("window_start"), "label").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -36,7 +36,7 @@ def hourly_label_counts(records: DataFrame) -> DataFrame:
 
 def hourly_malformed_counts(records: DataFrame) -> DataFrame:
     """``topic, window_start, n_records, n_bad`` over distinct records."""
-    dec = _decoded(dedup_stream(records, POSITION))
+    dec = _decoded(dedup_positions(records))
     return dec.groupBy("topic", truncate_us("timestamp", MICROS_PER_HOUR).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_records"), F.count(F.when(~F.col("ok"), 1)).alias("n_bad")
     )
