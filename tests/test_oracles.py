@@ -47,7 +47,7 @@ def test_matches_reference_odd(spark, odd, fn, sql):
 ORDERED = {
     "offset_gaps", "late_records_per_partition", "feed_sequence_gaps", "counter_restarts", "sequence_per_source",
     "feed_source_sessions", "writer_idle_gaps", "commit_regressions", "publish_producer_runs",
-    "rotation_segments", "rotation_segment_summary", "rotation_by_sink_policy",
+    "rotation_segments", "rotation_segment_summary", "rotation_by_sink_policy", "backlog_after_commit",
 }
 
 

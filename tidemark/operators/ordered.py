@@ -80,7 +80,7 @@ def ordered_scan(
     carry: list[str] = (),
     seq: str | None = None,
     max_before: tuple[str, str] | None = None,
-    running_sum: tuple[str, str] | None = None,
+    running_sum: tuple[str, str] | list[tuple[str, str]] | None = None,
     prefix: str = "prev_",
     slice_rows: int | None = None,
 ) -> DataFrame:
@@ -89,10 +89,13 @@ def ordered_scan(
     Adds ``prev_<c>`` for each ``carry`` column (its value on the previous row of
     the key, null on the first), ``seq`` (0, 1, 2, ... per key) when named, for
     ``max_before = (col, out)`` the greatest ``col`` over earlier rows, and for
-    ``running_sum = (col, out)`` the sum of ``col`` over this and earlier rows.
+    ``running_sum = (col, out)`` (or a list of such pairs) the sum of ``col``
+    over this and earlier rows.
     Rows whose whole sort key ties are ordered arbitrarily among themselves.
     ``slice_rows`` defaults to ``SLICE_ROWS``; 0 turns slicing off.
     """
+    if running_sum and isinstance(running_sum[0], str):
+        running_sum = [running_sum]
     limit = SLICE_ROWS if slice_rows is None else slice_rows
     cuts = _slices(df, keys, order, limit) if limit else None
     if cuts is None:
@@ -116,8 +119,7 @@ def _scan(df, keys, order, carry, seq, max_before, running_sum, prefix, sliced:
     if max_before:
         col, out = max_before
         local = local.withColumn(out, F.max(col).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    if running_sum:
-        col, out = running_sum
+    for col, out in running_sum or []:
         local = local.withColumn(out, F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     if not sliced:
         if seq:
@@ -131,8 +133,8 @@ def _scan(df, keys, order, carry, seq, max_before, running_sum, prefix, sliced:
         aggs.append(tail.alias("_tail"))
     if max_before:
         aggs.append(F.max(max_before[0]).alias("_mx"))
-    if running_sum:
-        aggs.append(F.sum(running_sum[0]).alias("_sm"))
+    for i, (col, _) in enumerate(running_sum or []):
+        aggs.append(F.sum(col).alias(f"_sm{i}"))
     summary = df.groupBy("_slice", *keys).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy("_slice")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -141,8 +143,8 @@ def _scan(df, keys, order, carry, seq, max_before, running_sum, prefix, sliced:
         summary = summary.withColumn("_before", F.lag("_tail").over(ws)).drop("_tail")
     if max_before:
         summary = summary.withColumn("_mx_before", F.max("_mx").over(before)).drop("_mx")
-    if running_sum:
-        summary = summary.withColumn("_sm_before", F.coalesce(F.sum("_sm").over(before), F.lit(0))).drop("_sm")
+    for i, _ in enumerate(running_sum or []):
+        summary = summary.withColumn(f"_sm_before{i}", F.coalesce(F.sum(f"_sm{i}").over(before), F.lit(0))).drop(f"_sm{i}")
     summary = summary.drop("_n")
 
     out_df = local.join(summary, ["_slice", *keys], "left")
@@ -152,13 +154,12 @@ def _scan(df, keys, order, carry, seq, max_before, running_sum, prefix, sliced:
     if max_before:
         col, out = max_before
         out_df = out_df.withColumn(out, F.greatest(F.col(out), F.col("_mx_before")))
-    if running_sum:
-        col, out = running_sum
-        out_df = out_df.withColumn(out, F.col(out) + F.col("_sm_before"))
+    for i, (_, out) in enumerate(running_sum or []):
+        out_df = out_df.withColumn(out, F.col(out) + F.col(f"_sm_before{i}"))
     if seq:
         out_df = out_df.withColumn(seq, (F.col("_base") + F.col("_rn")).cast("bigint"))
     drop = ["_slice", "_rn", "_base"] + (["_before"] if carry else []) + (["_mx_before"] if max_before else [])
-    drop += ["_sm_before"] if running_sum else []
+    drop += [f"_sm_before{i}" for i, _ in enumerate(running_sum or [])]
     return out_df.drop(*drop)
 
 
