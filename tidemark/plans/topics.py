@@ -319,28 +319,37 @@ FROM h WHERE epoch_us(high) - epoch_us(timestamp) > 300000000
 def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Records a producer sent again: same key and value bytes at a later offset within one second.
 
-    A band join on (topic, partition, key and value hashes, second of time):
-    each earlier record is offered to its own second and the two neighbours,
-    so candidate pairs are only records with equal bytes at most one second
-    apart; the equality of the bytes is checked exactly on each pair.
+    Two steps keep message bodies out of the band join. First, candidate
+    pairs come from small columns only: a band join on (topic, partition,
+    64-bit hash of key and value, second of time), with each earlier record
+    offered to its own second and the two neighbours, so candidates are
+    records with equal hashes at most one second apart. Second, each
+    candidate pair is checked byte for byte against the log (the candidate
+    list is small and adaptive execution broadcasts it), so a hash collision
+    never produces a row.
     """
-    recs = distinct_records(spark, folder, ["timestamp", "key", "value"]).where(F.col("value").isNotNull())
-    recs = recs.withColumn("_h", F.xxhash64(F.coalesce(F.col("key"), F.lit(b"")), F.col("key").isNull(), "value")).withColumn(
+    present = F.col("value").isNotNull()
+    digest = F.xxhash64(F.coalesce(F.col("key"), F.lit(b"")), F.col("key").isNull(), F.col("value"))
+    recs = distinct_records(spark, folder, ["timestamp", digest.alias("_h")], where=present).withColumn(
         "_sec", TU.floor_div(F.unix_micros("timestamp"), 1_000_000)
     )
-    later = recs.select("topic", "partition", "offset", "timestamp", "key", "value", "_h", "_sec")
+    later = recs.select("topic", "partition", "offset", "timestamp", "_h", "_sec")
     earlier = recs.select(
         "topic", "partition", "_h",
         F.explode(F.array(F.col("_sec") - 1, F.col("_sec"), F.col("_sec") + 1)).alias("_sec"),
-        F.col("offset").alias("e_offset"), F.col("timestamp").alias("e_ts"), F.col("key").alias("e_key"), F.col("value").alias("e_value"),
+        F.col("offset").alias("e_offset"), F.col("timestamp").alias("e_ts"),
     )
-    pairs = later.join(earlier, ["topic", "partition", "_h", "_sec"]).where(
-        (F.col("e_offset") < F.col("offset"))
-        & F.col("key").eqNullSafe(F.col("e_key"))
-        & (F.col("value") == F.col("e_value"))
-        & (F.abs(TU.diff_us("timestamp", "e_ts")) <= 1_000_000)
+    candidates = later.join(earlier, ["topic", "partition", "_h", "_sec"]).where(
+        (F.col("e_offset") < F.col("offset")) & (F.abs(TU.diff_us("timestamp", "e_ts")) <= 1_000_000)
+    ).select("topic", "partition", "offset", "e_offset")
+    log = topic_records(spark, folder).where(present).select("topic", "partition", "offset", "key", "value")
+    log_e = log.select("topic", "partition", F.col("offset").alias("e_offset"), F.col("key").alias("e_key"), F.col("value").alias("e_value"))
+    checked = (
+        candidates.join(log, ["topic", "partition", "offset"])
+        .join(log_e, ["topic", "partition", "e_offset"])
+        .where(F.col("key").eqNullSafe(F.col("e_key")) & (F.col("value") == F.col("e_value")))
     )
-    return pairs.groupBy("topic", "partition", "offset").agg(F.min("e_offset").alias("original_offset"))
+    return checked.groupBy("topic", "partition", "offset").agg(F.min("e_offset").alias("original_offset"))
 
 
 PRODUCER_RETRY_DUPLICATES_SQL = f"""
