@@ -46,8 +46,8 @@ def test_scan_matches_brute_force(spark, slice_rows):
 def test_large_key_gets_cut_points(spark):
     rows = [(0, i, i) for i in range(2000)] + [(1, i, i) for i in range(10)]
     df = spark.createDataFrame(rows, "k long, t long, v long")
-    cuts = {r["k"]: r["_cuts"] for r in _slices(df, ["k"], ["t"], 100).collect()}
-    assert set(cuts) == {0} and len(set(cuts[0])) > 10
+    params = {r["k"]: r for r in _slices(df, ["k"], ["t"], 100).collect()}
+    assert set(params) == {0} and params[0]["_n"] == 2000 and len(set(params[0]["_cuts"])) > 10
     seq = sequence_numbers(df, ["k"], ["t"], slice_rows=100).where("k = 0").orderBy("t").collect()
     assert [r["seq"] for r in seq] == list(range(2000))
 
@@ -66,3 +66,16 @@ def test_ties_and_empty(spark):
     assert sorted(r["seq"] for r in sequence_numbers(df, ["k"], ["t"], slice_rows=1).collect()) == [0, 1, 2]
     empty = spark.createDataFrame([], "k long, t long")
     assert sequence_numbers(empty, ["k"], ["t"]).count() == 0
+
+
+def test_slices_grow_with_key_size(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.ordered import _slice_of
+
+    rows = [(0, i, i) for i in range(20_000)] + [(1, i, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    params = _slices(df, ["k"], ["t"], 100)
+    sliced = df.join(params, ["k"], "left").withColumn("_slice", _slice_of("t", df.schema["t"].dataType, 100))
+    sizes = [r["c"] for r in sliced.where("k = 0").groupBy("_slice").agg(F.count(F.lit(1)).alias("c")).collect()]
+    assert len(sizes) >= 150 and max(sizes) <= 300

@@ -9,18 +9,21 @@ rows would make that one long task, so keys with more than ``slice_rows``
 rows are first cut into *slices* by the first order column:
 
 1. one cheap aggregate counts rows per key;
-2. for the large keys only, approximate quantiles of the first order column
-   give cut points, one row per large key with a fixed number of points; the
-   table is checkpointed, so every later use sees the same cut, and broadcast
-   when it has few keys;
-3. a row's slice is the number of cut points below its first order value
-   (equal values share a slice), the window runs per (key, slice), and the
-   first row of each slice is repaired from a small summary with one row per
-   (key, slice): its last row, row count, maximum and sum.
-
-The slice of a row is a pure function of the row and the checkpointed cut
-points, so the result does not depend on partitioning, task retries or how
-often Spark evaluates a branch.
+2. for the large keys only, one more aggregate takes the range and
+   approximate quantiles of the first order column (one row per large key);
+   the table is checkpointed, so every later use sees the same parameters,
+   and broadcast when it has few keys;
+3. a row's slice follows from its first order value: the quantiles cut the
+   key into ranges of about equal row counts and each range is split into
+   equal-width steps of about ``slice_rows`` rows, so a key gets about
+   count / slice_rows slices and equal values share a slice;
+4. the window runs per (key, slice), and the first row of each slice is
+   repaired from a small summary with one row per (key, slice): its last
+   row, row count, maximum and sum.
+
+The slice of a row is a pure function of the row and the checkpointed
+parameters, so the result does not depend on partitioning, task retries or
+how often Spark evaluates a branch.
 """
 
 from __future__ import annotations
@@ -31,7 +34,8 @@ from pyspark.sql import types as T
 
 # Keys with more rows than this are cut into slices.
 SLICE_ROWS = 1_000_000
-# Cut points per large key (its slices number at most one more).
+# Quantile cut points per large key; each of the ranges between them is split
+# further into steps of about SLICE_ROWS rows.
 CUTS = 63
 
 
@@ -44,17 +48,28 @@ def _order_column(order: list[Column | str]) -> Column | None:
     return F.col(first) if isinstance(first, str) else None
 
 
+def _as_number(col: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(col).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(col).cast("double")
+    return col.cast("double")
+
+
 def _slices(df: DataFrame, keys: list[str], order: list[Column | str], slice_rows: int) -> DataFrame | None:
-    """Cut points for keys larger than ``slice_rows`` (None when no key is that large).
+    """Slicing parameters for keys larger than ``slice_rows`` (None when no key is that large).
 
-    The table has one row per large key and is checkpointed, so it is computed
-    once and every use of it sees the same cut points.
+    Per large key: its row count, the smallest and greatest first order value,
+    and ``CUTS`` approximate quantiles of it. The table has one row per large
+    key and is checkpointed, so it is computed once and every use of it sees
+    the same parameters.
     """
     first = _order_column(order)
     if first is None or not slice_rows:
         return None
     name = order[0]
-    if not isinstance(df.schema[name].dataType, (T.NumericType, T.TimestampType, T.TimestampNTZType, T.DateType)):
+    dtype = df.schema[name].dataType
+    if not isinstance(dtype, (T.NumericType, T.TimestampType, T.TimestampNTZType, T.DateType)):
         return None
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     large = counts.where(F.col("_n") > slice_rows).select(*keys)
@@ -64,10 +79,41 @@ def _slices(df: DataFrame, keys: list[str], order: list[Column | str], slice_row
 
     checkpoint_root(df.sparkSession)
     fractions = [(i + 1) / (CUTS + 1) for i in range(CUTS)]
-    cuts = df.join(large, keys, "left_semi").groupBy(*keys).agg(F.percentile_approx(name, fractions, 10_000).alias("_cuts"))
+    v = _as_number(F.col(name), dtype)
+    cuts = (
+        df.join(large, keys, "left_semi")
+        .withColumn("_v", v)
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("_v").alias("_lo"),
+            F.max("_v").alias("_hi"),
+            F.percentile_approx("_v", fractions, 10_000).alias("_cuts"),
+        )
+    )
     return cuts.checkpoint(eager=True)
 
 
+def _slice_of(first: str, dtype: T.DataType, slice_rows: int) -> Column:
+    """Slice number of a row from its first order value and its key's slicing parameters.
+
+    The quantile cuts give ``CUTS + 1`` ranges of about equal row counts; each
+    range is split further into equal-width steps sized for about
+    ``slice_rows`` rows, so a key gets about count / slice_rows slices. The
+    number only grows with the value, and equal values share it.
+    """
+    v = _as_number(F.col(first), dtype)
+    j = F.size(F.filter("_cuts", lambda c: c < v))
+    lo = F.when(j == 0, F.col("_lo")).otherwise(F.element_at("_cuts", j))
+    hi = F.when(j == CUTS, F.col("_hi")).otherwise(F.element_at("_cuts", j + 1))
+    per_range = F.col("_n") / F.lit(CUTS + 1)
+    steps = F.greatest(F.lit(1.0), F.ceil(per_range / F.lit(slice_rows)))
+    width = (hi - lo) / steps
+    sub = F.when(width > 0, F.least(F.floor((v - lo) / width), steps - 1)).otherwise(F.lit(0))
+    inside = F.coalesce(sub.cast("long"), F.lit(0))
+    return F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(j.cast("long") * F.lit(1 << 32) + inside)
+
+
 # Cut-point tables up to this many keys are broadcast; larger ones are joined
 # with a shuffle, where adaptive execution splits the large keys' partitions.
 BROADCAST_CUT_KEYS = 20_000
@@ -102,9 +148,8 @@ def ordered_scan(
         return _scan(df, keys, order, carry, seq, max_before, running_sum, prefix, sliced=False)
     first = order[0]
     side = F.broadcast(cuts) if cuts.count() <= BROADCAST_CUT_KEYS else cuts
-    staged = df.join(side, keys, "left").withColumn(
-        "_slice", F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(first))), F.lit(0))
-    ).drop("_cuts")
+    staged = df.join(side, keys, "left").withColumn("_slice", _slice_of(first, df.schema[first].dataType, limit))
+    staged = staged.drop("_cuts", "_n", "_lo", "_hi")
     return _scan(staged, keys, order, carry, seq, max_before, running_sum, prefix, sliced=True)
 
 
