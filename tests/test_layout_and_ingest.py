@@ -17,8 +17,9 @@ def _files(path, pattern="*.parquet"):
 
 def test_rebalance_files_are_even(spark, sf001, scratch):
     recs = read_table(spark, sf001, "topic_records")
-    layout.write_rebalanced(recs, scratch, n=8)
-    counts = [pq.ParquetFile(f).metadata.num_rows for f in _files(scratch)]
+    out = f"{scratch}/out"
+    layout.write_rebalanced(recs, out, n=8)
+    counts = [pq.ParquetFile(f).metadata.num_rows for f in _files(out)]
     assert len(counts) == 8
     mean = sum(counts) / 8
     assert max(counts) <= 1.1 * mean
@@ -27,8 +28,9 @@ def test_rebalance_files_are_even(spark, sf001, scratch):
 
 def test_consolidated_files_are_ordered(spark, sf001, scratch):
     recs = read_table(spark, sf001, "topic_records")
-    layout.write_consolidated(recs, scratch, ["topic"], ["partition", "offset"])
-    folders = glob.glob(os.path.join(scratch, "topic=*"))
+    out = f"{scratch}/out"
+    layout.write_consolidated(recs, out, ["topic"], ["partition", "offset"])
+    folders = glob.glob(os.path.join(out, "topic=*"))
     assert len(folders) == 10
     for folder in folders:
         files = _files(folder)
@@ -40,8 +42,8 @@ def test_consolidated_files_are_ordered(spark, sf001, scratch):
 
 def test_sharding_keeps_keys_together(spark, odd, scratch):
     lines = read_table(spark, odd, "feed_lines")
-    layout.write_sharded(lines, scratch, ["source_id"], n=16)
-    back = spark.read.parquet(scratch)
+    layout.write_sharded(lines, f"{scratch}/out", ["source_id"], n=16)
+    back = spark.read.parquet(f"{scratch}/out")
     assert back.count() == lines.count()
     assert back.groupBy("source_id").agg(F.countDistinct("shard").alias("s")).where("s > 1").count() == 0
 

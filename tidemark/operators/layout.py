@@ -31,7 +31,7 @@ def shard_by_key(df: DataFrame, keys: list[str], n: int = 8) -> DataFrame:
     return df.withColumn("shard", shard_column(keys, n))
 
 
-def write_sharded(df: DataFrame, out: str, keys: list[str], n: int = 8, files_per_shard: int | None = None, mode: str = "overwrite") -> None:
+def write_sharded(df: DataFrame, out: str, keys: list[str], n: int = 8, files_per_shard: int | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by ``shard`` folders, each shard written by ``files_per_shard`` tasks."""
     spark = df.sparkSession
     per = files_per_shard or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n)
@@ -46,7 +46,7 @@ def rebalance(df: DataFrame, n: int = 8) -> DataFrame:
     return df.repartition(n)
 
 
-def write_rebalanced(df: DataFrame, out: str, n: int = 8, mode: str = "overwrite") -> None:
+def write_rebalanced(df: DataFrame, out: str, n: int = 8, mode: str = "errorifexists") -> None:
     rebalance(df, n).write.mode(mode).parquet(out)
 
 
@@ -57,7 +57,7 @@ def consolidate(df: DataFrame, per: list[str], order_by: list[str]) -> DataFrame
     return df.repartition(*per).sortWithinPartitions(*per, *order_by)
 
 
-def write_consolidated(df: DataFrame, out: str, per: list[str], order_by: list[str], mode: str = "overwrite") -> None:
+def write_consolidated(df: DataFrame, out: str, per: list[str], order_by: list[str], mode: str = "errorifexists") -> None:
     """One folder per group holding one file, rows in ``order_by`` order inside it."""
     laid = consolidate(df, per, order_by)
     writer = laid.write.mode(mode)

@@ -70,7 +70,7 @@ def commit_positions_upsert(spark: SparkSession, folder: str, out: str | None =
     current = None
     for version, batch in enumerate(batches):
         path = f"{base}/v{version:05d}"
-        merge_positions(current, batch).write.mode("overwrite").parquet(path)
+        merge_positions(current, batch).write.mode("errorifexists").parquet(path)
         current = spark.read.parquet(path)
     return current
 

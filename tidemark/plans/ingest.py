@@ -91,8 +91,8 @@ def quarantine_ingest(spark: SparkSession, folder: str, out: str | None = None)
     base = out or work_area(spark, "quarantine_ingest")
     recs = topic_records(spark, folder).select("topic", "partition", "offset", "value")
     good, bad = quarantine_split(recs)
-    good.write.mode("overwrite").parquet(f"{base}/events")
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+    good.write.mode("errorifexists").parquet(f"{base}/events")
+    bad.write.mode("errorifexists").parquet(f"{base}/quarantine")
     g = spark.read.parquet(f"{base}/events").select(
         "topic", "partition", "offset", "ok", "legitimate_event", "legitimate_event_id", F.lit(None).cast("binary").alias("raw")
     )

@@ -368,7 +368,7 @@ def dedup_redelivered_records(spark: SparkSession, folder: str, out: str | None
 
     target = out or work_area(spark, "dedup_redelivered_records")
     cols = ["topic", "partition", "offset", "timestamp", "timestampType", "key", "value"]
-    distinct_records(spark, folder, cols).select(*cols).write.mode("overwrite").parquet(target)
+    distinct_records(spark, folder, cols).select(*cols).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select(*cols)
 
 

@@ -118,12 +118,16 @@ class ParquetTopic:
 
     def publish_batch(self, df: DataFrame, batch_id: int, partitions: int = 1, order: list[str] | None = None,
                       timestamp_col: str | None = None) -> None:
+        from tidemark.streaming.runner import write_batch_once
+
         """Append one batch idempotently: a replayed batch rewrites the same files and offsets.
 
         Next offsets per (topic, partition) are kept in a small side table, one
         version per batch under ``_offsets`` (hidden from readers), so a batch
         never rescans the log to continue numbering. One writer per topic.
         """
+        from tidemark.streaming.runner import write_batch_once
+
         spark = df.sparkSession
         topic = self.name or "topic"
         msgs = _to_binary(_to_binary(df, "value"), "key")
@@ -144,11 +148,11 @@ class ParquetTopic:
         numbered = numbered.withColumn("offset", F.coalesce(F.col("_next"), F.lit(0)) + F.col("_i"))
         extra = [c for c in numbered.columns if c not in RECORD_SCHEMA.fieldNames() and c not in ("_i", "_next")]
         data = numbered.select(*RECORD_SCHEMA.fieldNames(), *extra).persist()
-        data.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch={batch_id:012d}")
+        write_batch_once(data, f"{self.path.rstrip('/')}/batch={batch_id:012d}")
         ends = data.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
         if prev is not None:
             ends = ends.unionByName(prev).groupBy("topic", "partition").agg(F.max("_next").alias("_next"))
-        ends.write.mode("overwrite").parquet(f"{offsets_root}/batch={batch_id:012d}")
+        write_batch_once(ends, f"{offsets_root}/batch={batch_id:012d}")
         data.unpersist()
 
     def _latest_batch(self, spark: SparkSession, below: int | None = None) -> int | None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import codec as ops
-from tidemark.streaming.runner import batch_folder, run_until_caught_up
+from tidemark.streaming.runner import batch_folder, run_until_caught_up, write_batch_once
 
 TRACE = "trace: "
 
@@ -47,12 +47,12 @@ def ingest_stream(
         good = batch.where("ok")
         if mode == "audit":
             good = ops.trace_lines(good, stage, TRACE).select("line")
-            good.write.mode("overwrite").parquet(batch_folder(out, batch_id, {"stage": stage}))
+            write_batch_once(good, batch_folder(out, batch_id, {"stage": stage}))
         else:
             good = good.select("topic", "partition", "offset", "legitimate_event", "legitimate_event_id")
-            good.write.mode("overwrite").parquet(batch_folder(out, batch_id))
+            write_batch_once(good, batch_folder(out, batch_id))
         bad = batch.where(~F.col("ok")).select("topic", "partition", "offset", "timestamp", F.col("_raw").alias("raw"))
-        bad.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
+        write_batch_once(bad, batch_folder(quarantine, batch_id))
         batch.unpersist()
 
     return run_until_caught_up(decoded.writeStream.foreachBatch(write), checkpoint, timeout_s)

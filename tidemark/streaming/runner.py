@@ -6,10 +6,12 @@ source's rate limits allow, records progress in the checkpoint, and stops.
 Rerunning it on the same checkpoint resumes from the stored position, which
 is how a scheduled job consumes a topic incrementally.
 
-``batch_folder`` gives each micro-batch its own output folder. A micro-batch
-that is replayed after a failure (same batch id, same input offsets) rewrites
-the same folder with the same rows, so ``foreachBatch`` writes stay
-exactly-once even with several outputs per batch.
+``batch_folder`` gives each micro-batch its own output folder and
+``write_batch_once`` fills it once: a folder whose write completed (it holds
+``_SUCCESS``) is left alone when the batch is replayed after a failure, and
+only an unfinished attempt of that same batch is replaced. A replayed batch
+has the same input offsets and so the same rows, which keeps ``foreachBatch``
+writes exactly-once even with several outputs per batch.
 """
 
 from __future__ import annotations
@@ -34,6 +36,33 @@ def batch_folder(root: str, batch_id: int, partitions: dict[str, str] | None = N
     return f"{root.rstrip('/')}/{parts}batch={batch_id:012d}"
 
 
+def completed(spark, path: str) -> bool:
+    """True when a write to ``path`` finished (Spark's committer left ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
+def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write one micro-batch's output folder, unless an earlier attempt of the batch completed it."""
+    if completed(df.sparkSession, path):
+        return
+    # whatever is there is this batch's own unfinished attempt
+    df.write.mode("overwrite").format(fmt).save(path)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partitions: dict[str, str] | None = None, fmt: str = "parquet") -> None:
-    """Overwrite this micro-batch's folder under ``root`` (idempotent on replay)."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id, partitions))
+    """Write this micro-batch's folder under ``root`` once (idempotent on replay)."""
+    write_batch_once(df, batch_folder(root, batch_id, partitions), fmt)
+
+
+def latest_batch_folder(spark, root: str) -> str | None:
+    """The ``batch=<id>`` folder under ``root`` with the greatest completed id."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.getPath().getName().startswith("batch="))
+    done = [n for n in names if completed(spark, f"{root.rstrip('/')}/{n}")]
+    return f"{root.rstrip('/')}/{done[-1]}" if done else None
