@@ -1,7 +1,5 @@
 """Topic descriptors and the checkpointed ingest entry points."""
 
-from pyspark.sql import functions as F
-
 from tidemark.operators import codec
 from tidemark.sources.sinks import audit_log, rotated_file_sink, read_rotated
 from tidemark.sources.tables import RECORD_SCHEMA

@@ -46,8 +46,7 @@ def _summaries(k: int, value_type: T.DataType):
             present = col[col.notna()]
             if len(present) == 0:
                 continue
-            keyed = present.map(lambda b: bytes(b) if isinstance(b, (bytes, bytearray, memoryview)) else b)
-            batch = keyed.value_counts()
+            batch = present.value_counts()
             summary = _fold(summary.add(batch, fill_value=0).astype("int64"), k)
         rows = [(v, int(n), False) for v, n in summary.items()]
         rows.append((None, int(total), True))
