@@ -24,6 +24,12 @@ from tidemark.operators.ordered import sequence_numbers
 from tidemark.sources.tables import RECORD_SCHEMA
 
 
+# Rate limits per micro-batch, so that even a first run over a long log is cut
+# into micro-batches of bounded size (an available-now trigger honours them).
+MAX_OFFSETS_PER_TRIGGER = 10_000_000
+MAX_FILES_PER_TRIGGER = 256
+
+
 def _to_binary(df: DataFrame, name: str) -> DataFrame:
     if name not in df.columns:
         return df.withColumn(name, F.lit(None).cast("binary"))
@@ -55,7 +61,8 @@ class KafkaTopic:
     def replay(self, spark: SparkSession) -> DataFrame:
         return spark.read.format("kafka").options(**self.reader_options()).load()
 
-    def stream(self, spark: SparkSession, max_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, max_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
+        """The topic as a stream; each micro-batch takes at most ``max_per_trigger`` records."""
         opts = self.reader_options()
         if max_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
@@ -95,7 +102,8 @@ class ParquetTopic:
         df = reader.parquet(self.path)
         return df.where(F.col("topic") == self.name) if self.name else df
 
-    def stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+        """The log as a stream with the record schema; each micro-batch takes at most ``max_files_per_trigger`` files."""
         reader = spark.readStream.schema(RECORD_SCHEMA)
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
