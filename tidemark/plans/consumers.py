@@ -258,3 +258,37 @@ cov AS (
 SELECT group_id, topic, count(*) AS n_covered, avg(d) AS avg_delay_ms, max(d) AS max_delay_ms
 FROM cov GROUP BY group_id, topic
 """
+
+
+# ---------------------------------------------------------------- consumption rate
+
+
+def consumer_group_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each consumer group moves through each topic, per hour of commit time.
+
+    Per (group, topic, partition), distinct commits in (committed_at,
+    committed_offset) order; a commit advances the group by its offset minus
+    the previous commit's when that is positive, and is a reset when it is
+    negative. The first commit of a partition advances nothing. Per (group,
+    topic, UTC hour): commits made, records advanced, resets.
+    """
+    commits = _commits(spark, folder).select(*PARTITION_KEY, "committed_offset", "committed_at").distinct()
+    nb = ordered_scan(commits, PARTITION_KEY, ["committed_at", "committed_offset"], carry=["committed_offset"])
+    step = F.col("committed_offset") - F.col("prev_committed_offset")
+    hour = TU.truncate_us("committed_at", TU.MICROS_PER_HOUR)
+    return nb.groupBy("group_id", "topic", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_commits"),
+        F.coalesce(F.sum(F.when(step > 0, step)), F.lit(0)).cast("bigint").alias("records_advanced"),
+        F.count(F.when(step < 0, 1)).alias("n_resets"),
+    )
+
+
+CONSUMER_GROUP_THROUGHPUT_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, partition, committed_offset, committed_at FROM consumer_commits),
+n AS (SELECT *, committed_offset - lag(committed_offset) OVER (PARTITION BY group_id, topic, partition
+                                                               ORDER BY committed_at, committed_offset) AS step FROM c)
+SELECT group_id, topic, (date_trunc('hour', committed_at AT TIME ZONE 'UTC')) AT TIME ZONE 'UTC' AS hour,
+       count(*) AS n_commits, coalesce(sum(CASE WHEN step > 0 THEN step END), 0)::BIGINT AS records_advanced,
+       count(*) FILTER (WHERE step < 0) AS n_resets
+FROM n GROUP BY 1, 2, 3
+"""
