@@ -71,3 +71,20 @@ def test_rotated_file_sink_text_and_quarantine(spark, scratch):
     back = sorted(map(tuple, read_rotated(spark, f"{scratch}/files", ["writer"]).collect()))
     assert back == sorted([("w", 0, "stream event legitimate | 1"), ("w", 0, "stream event legitimate | 2"), ("w", 0, "stream event illegitimate |100")])
     assert spark.read.parquet(f"{scratch}/q").count() == 2
+
+
+def test_restart_on_published_events(spark, sf001, scratch):
+    from tidemark.sources.tables import read_table
+
+    events = read_table(spark, sf001, "events").select("event_id")
+    wire = codec.encode_events(events).withColumnRenamed("event_id", "n")
+    topic = ParquetTopic(path=f"{scratch}/topic", name="realtime-events")
+    counts = []
+    for step in [wire.where("n < 5000"), wire.where("n >= 5000"), None]:
+        if step is not None:
+            topic_publish(step, topic)
+        ingest_pipeline(spark, topic, f"{scratch}/run")
+        counts.append(spark.read.parquet(f"{scratch}/run/audit").count())
+    assert counts == [5000, 10000, 10000]
+    lines = {r["line"] for r in spark.read.parquet(f"{scratch}/run/audit").collect()}
+    assert "trace: [stream event illegitimate , 0]" in lines and "trace: [stream event legitimate ,  1]" in lines
