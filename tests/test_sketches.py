@@ -87,3 +87,14 @@ def test_message_size_quantile_ranks(spark, sf001):
             hi = sum(1 for s in sizes if s <= v)
             # some rank held by value v lies within 1% of n of q * n
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_key_cardinality_per_hour(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    sql = "SELECT topic, date_trunc('hour', timestamp AT TIME ZONE 'UTC'), count(DISTINCT key) FROM topic_records WHERE key IS NOT NULL GROUP BY 1, 2"
+    exact = {(t, h): c for t, h, c in _exact(sql, folder)}
+    got = {(r["topic"], r["hour"].replace(tzinfo=None)): r["approx_keys"] for r in topics.topic_key_cardinality_per_hour(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for k, c in exact.items():
+        assert abs(got[k] - c) <= 0.05 * c

@@ -437,3 +437,14 @@ def throughput_anomaly_detection(spark: SparkSession, folder: str, threshold: fl
         "topic", "minute", "n_records", F.col("baseline").cast("double").alias("baseline"), "spread", "score",
         F.when(F.col("score") > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("kind"),
     )
+
+
+def topic_key_cardinality_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct producer keys per topic and UTC hour of record time, to spot key explosions.
+
+    Distinct records with a key; HyperLogLog++ with about 1% standard error,
+    merged map-side, so a hot topic costs one sketch per task and hour.
+    """
+    hour = TU.truncate_us("timestamp", TU.MICROS_PER_HOUR)
+    recs = distinct_records(spark, folder, [hour.alias("hour"), "key"], where=F.col("key").isNotNull())
+    return recs.groupBy("topic", "hour").agg(F.approx_count_distinct("key", 0.01).alias("approx_keys"))
