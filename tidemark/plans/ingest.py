@@ -48,7 +48,7 @@ FROM feed_lines WHERE {D.ok_sql('line')}
 """
 
 
-def keyed_pipeline(feeds: list[DataFrame], out: str, quarantine: str, n: int = 8, stage: str = "keyed") -> None:
+def keyed_pipeline(feeds: list[DataFrame], out: str, quarantine: str | None = None, n: int = 8, stage: str = "keyed") -> None:
     """Merge line feeds, quarantine bad lines, parse, shard on both fields, trace and append to the audit log.
 
     Rows with an equal (legitimate_event, legitimate_event_id) pair land in the
@@ -58,7 +58,7 @@ def keyed_pipeline(feeds: list[DataFrame], out: str, quarantine: str, n: int = 8
     """
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
     good, bad = ops.split_malformed(merged, "line")
-    bad.write.mode("append").parquet(quarantine)
+    bad.write.mode("append").parquet(quarantine or f"{out.rstrip('/')}_quarantine")
     parsed = ops.parse_lines(good, "line")
     traced = ops.trace_lines(parsed, stage, TRACE).withColumn("shard", shard_column(["legitimate_event", "legitimate_event_id"], n))
     cols = ["shard", "stage", "line", "legitimate_event", "legitimate_event_id"]

@@ -40,8 +40,8 @@ def rotated_file_sink(
     key: str,
     time: str,
     tie: str,
-    period: int | str,
-    sep: str | DataFrame = ",",
+    period: int | str | tuple,
+    sep: str = ",",
     quarantine: str | None = None,
     event: str = "legitimate_event",
     ident: str = "legitimate_event_id",
