@@ -58,5 +58,6 @@ def test_sliced_scans_match_reference(spark, odd, fn, sql, monkeypatch):
 
     # cut every key of more than 40 rows into slices, rotate writers of more than 100 rows in pieces
     monkeypatch.setattr(ordered, "SLICE_ROWS", 40)
+    monkeypatch.setattr(ordered, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(rotation, "SPLIT_ROWS", 100)
     assert_same(fn(spark, odd), sql, odd)

@@ -7,6 +7,14 @@ import pytest
 from tidemark.operators.ordered import _slices, ordered_scan, sequence_numbers
 
 
+@pytest.fixture(autouse=True)
+def _always_check_key_sizes(monkeypatch):
+    from tidemark.operators import ordered
+
+    # the inputs here are tiny; let the large-key paths be chosen by row counts alone
+    monkeypatch.setattr(ordered, "SMALL_INPUT_BYTES", 0)
+
+
 def _skewed(n=3000, seed=11):
     rng = random.Random(seed)
     rows = []

@@ -43,6 +43,19 @@ def _cols(xs):
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
+# Inputs the optimizer estimates below this size fit one task whole, so no key
+# can need slicing and the per-key count is skipped.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate for ``df`` in bytes, or None when it gives none."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def _order_column(order: list[Column | str]) -> Column | None:
     first = order[0]
     return F.col(first) if isinstance(first, str) else None
@@ -71,6 +84,9 @@ def _slices(df: DataFrame, keys: list[str], order: list[Column | str], slice_row
     dtype = df.schema[name].dataType
     if not isinstance(dtype, (T.NumericType, T.TimestampType, T.TimestampNTZType, T.DateType)):
         return None
+    size = estimated_bytes(df)
+    if size is not None and size < SMALL_INPUT_BYTES:
+        return None
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     large = counts.where(F.col("_n") > slice_rows).select(*keys)
     if large.limit(1).count() == 0:
