@@ -61,3 +61,16 @@ def test_sliced_scans_match_reference(spark, odd, fn, sql, monkeypatch):
     monkeypatch.setattr(ordered, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(rotation, "SPLIT_ROWS", 100)
     assert_same(fn(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_processing_delay_small_chunks_match_reference(spark, data_root, scale, monkeypatch):
+    from tidemark.operators import ordered
+
+    # many 16-offset chunks, one-minute commit buckets and sliced staircase scans
+    monkeypatch.setattr(consumers, "OFFSET_CHUNK", 16)
+    monkeypatch.setattr(consumers, "COMMIT_BUCKET_US", 60_000_000)
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 40)
+    monkeypatch.setattr(ordered, "SMALL_INPUT_BYTES", 0)
+    folder = f"{data_root}/{scale}"
+    assert_same(consumers.consumer_processing_delay(spark, folder), consumers.CONSUMER_PROCESSING_DELAY_SQL, folder)

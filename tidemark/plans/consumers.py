@@ -173,7 +173,10 @@ FROM p JOIN r ON r.topic = p.topic AND r.partition = p.partition AND r."offset"
 
 # ---------------------------------------------------------------- processing delay
 
+# Records are matched to commits in chunks of this many offsets of a partition.
 OFFSET_CHUNK = 1 << 20
+# Commits reach the chunks through buckets of this much commit time (microseconds).
+COMMIT_BUCKET_US = TU.MICROS_PER_HOUR
 
 
 def _covering_delays(pdf_recs: pd.DataFrame, pdf_commits: pd.DataFrame) -> pd.DataFrame:
@@ -220,12 +223,75 @@ def _covering_delays(pdf_recs: pd.DataFrame, pdf_commits: pd.DataFrame) -> pd.Da
     return pd.DataFrame(out, columns=["group_id", "topic", "n", "s", "mx"])
 
 
+def _earliest_step_time(steps: DataFrame, marks: DataFrame, step_key: str, mark_key: str, inclusive: bool, out: str) -> DataFrame:
+    """Per mark: the commit time of the earliest step whose ``step_key`` reaches the mark's ``mark_key``.
+
+    Steps (a staircase, rising in both time and offset) and marks are scanned
+    in descending key order per (group, topic, partition); the running maximum
+    of minus the step time over the rows before a mark is minus the earliest
+    step at or above it (strictly above when not ``inclusive``).
+    """
+    step_rank, mark_rank = (0, 1) if inclusive else (1, 0)
+    rows = steps.select(
+        *PARTITION_KEY, F.lit(None).cast("bigint").alias("chunk"), (-F.col(step_key)).alias("_k"),
+        F.lit(step_rank).alias("_r"), (-F.col("ca_us")).alias("_neg_at"),
+    ).unionByName(marks.select(
+        *PARTITION_KEY, "chunk", (-F.col(mark_key)).alias("_k"), F.lit(mark_rank).alias("_r"),
+        F.lit(None).cast("bigint").alias("_neg_at"),
+    ))
+    scanned = ordered_scan(rows, PARTITION_KEY, ["_k", "_r"], max_before=("_neg_at", "_best"))
+    return scanned.where(F.col("chunk").isNotNull()).select(*PARTITION_KEY, "chunk", (-F.col("_best")).alias(out))
+
+
+def _commits_per_chunk(commits: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The commits of each group that can cover a record of an offset chunk, labelled with the chunk.
+
+    A chunk spans record times [t_lo, t_hi] and offsets [o_lo, o_hi]. Any
+    commit with committed_at >= t_hi and committed_offset > o_hi covers every
+    record of the chunk, so the covering commit of each record is no later
+    than the earliest such commit. The earliest commit passing both is found
+    on the staircase of the group's commits in partition order (the commits
+    that raise the running maximum offset): the staircase rises in time and
+    offset together, so the answer is the later of the first step at or
+    after t_hi and the first step above o_hi, two as-of lookups. A chunk
+    therefore meets only commits with committed_offset > o_lo and
+    committed_at between t_lo and that bound (or the group's last commit when
+    none passes), which keeps the match exact while each commit reaches only
+    the chunks whose records it can cover. The commit-time band is an equi
+    join on hour buckets plus a range filter.
+    """
+    steps = ordered_scan(commits, PARTITION_KEY, ["ca_us", "committed_offset"], max_before=("committed_offset", "_pm"))
+    steps = steps.where(F.col("_pm").isNull() | (F.col("committed_offset") > F.col("_pm"))).select(
+        *PARTITION_KEY, "ca_us", "committed_offset"
+    )
+    spans = commits.groupBy(*PARTITION_KEY).agg(F.min("ca_us").alias("_first"), F.max("ca_us").alias("_last"))
+    marks = chunks.join(spans, ["topic", "partition"])
+    by_time = _earliest_step_time(steps, marks, "ca_us", "t_hi", True, "_at_time")
+    by_offset = _earliest_step_time(steps, marks, "committed_offset", "o_hi", False, "_at_offset")
+    key = [*PARTITION_KEY, "chunk"]
+    bound = F.when(F.col("_at_time").isNotNull() & F.col("_at_offset").isNotNull(), F.greatest("_at_time", "_at_offset"))
+    windows = (
+        marks.join(by_time, key, "left").join(by_offset, key, "left")
+        .select(*key, "o_lo", F.greatest("t_lo", "_first").alias("_lo"), F.coalesce(bound, F.col("_last")).alias("_hi"))
+        .where(F.col("_lo") <= F.col("_hi"))
+        .withColumn("_b", F.explode(F.sequence(TU.floor_div(F.col("_lo"), COMMIT_BUCKET_US), TU.floor_div(F.col("_hi"), COMMIT_BUCKET_US))))
+    )
+    bucketed = commits.withColumn("_b", TU.floor_div(F.col("ca_us"), COMMIT_BUCKET_US))
+    return (
+        windows.join(bucketed, [*PARTITION_KEY, "_b"])
+        .where(F.col("ca_us").between(F.col("_lo"), F.col("_hi")) & (F.col("committed_offset") > F.col("o_lo")))
+        .select(*key, "committed_offset", "ca_us")
+    )
+
+
 def consumer_processing_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Per group and topic: how long records waited between their timestamp and the first commit covering them.
 
-    Records are cut into offset chunks of each partition; every chunk meets
-    the commits of its partition in one cogroup, so no task holds more than a
-    chunk of records, and only per-chunk partial sums are shuffled afterwards.
+    Records are cut into offset chunks of each partition; each chunk meets, in
+    one cogroup, only the commits that can cover one of its records (see
+    ``_commits_per_chunk``), so no task holds more than a chunk of records,
+    commits are not copied to every chunk of their partition, and only
+    per-chunk partial sums are shuffled afterwards.
     """
     recs = distinct_records(spark, folder, ["timestamp"]).select(
         "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), TU.floor_div(F.col("offset"), OFFSET_CHUNK).alias("chunk")
@@ -233,9 +299,14 @@ def consumer_processing_delay(spark: SparkSession, folder: str) -> DataFrame:
     commits = _commits(spark, folder).select(
         "group_id", "topic", "partition", "committed_offset", F.unix_micros("committed_at").alias("ca_us")
     ).distinct()
-    # fresh column identities, so the chunk list can meet the records again in the cogroup
-    chunks = recs.select(F.col("topic").alias("topic"), F.col("partition").alias("partition"), F.col("chunk").alias("chunk")).distinct()
-    per_chunk = commits.join(chunks, ["topic", "partition"])
+    # fresh column identities, so the chunk summary can meet the records again in the cogroup
+    chunks = recs.select(
+        F.col("topic").alias("topic"), F.col("partition").alias("partition"), F.col("chunk").alias("chunk"),
+        F.col("offset").alias("offset"), F.col("ts_us").alias("ts_us"),
+    ).groupBy("topic", "partition", "chunk").agg(
+        F.min("ts_us").alias("t_lo"), F.max("ts_us").alias("t_hi"), F.min("offset").alias("o_lo"), F.max("offset").alias("o_hi")
+    )
+    per_chunk = _commits_per_chunk(commits, chunks)
     schema = "group_id string, topic string, n long, s long, mx long"
     parts = (
         recs.groupBy("topic", "partition", "chunk")
