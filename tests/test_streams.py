@@ -89,3 +89,18 @@ def test_bitmap_dedup_across_restarts(spark, sf001, scratch):
     out = spark.read.parquet(f"{scratch}/out")
     assert out.count() == records.select("topic", "partition", "offset").distinct().count()
     assert out.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
+
+
+def test_hourly_counts_over_restarts_equal_batch(spark, sf001, scratch):
+    from tests.helpers import assert_same
+    from tidemark.plans.streams import LABEL_COUNTS_HOURLY_STREAM_SQL, updates_to_table
+    from tidemark.streaming.windows import hourly_label_counts
+
+    records = read_table(spark, sf001, "topic_records").select(*RECORD_SCHEMA.fieldNames())
+    # three restarts on one checkpoint: later offsets first, then earlier ones (late hours), then every record again
+    steps = [records.where(F.col("offset") % 3 == 2), records.where(F.col("offset") % 3 == 0), records]
+    for i, step in enumerate(steps):
+        step.write.parquet(f"{scratch}/hourly/in/p={i}")
+        stream = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/hourly/in")
+        table = updates_to_table(hourly_label_counts(stream), f"{scratch}/hourly", ["topic", "window_start", "label"])
+    assert_same(table.select("topic", "window_start", "label", "n"), LABEL_COUNTS_HOURLY_STREAM_SQL, sf001)

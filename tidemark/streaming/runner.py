@@ -17,6 +17,7 @@ writes exactly-once even with several outputs per batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -66,3 +67,24 @@ def latest_batch_folder(spark, root: str) -> str | None:
     names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.getPath().getName().startswith("batch="))
     done = [n for n in names if completed(spark, f"{root.rstrip('/')}/{n}")]
     return f"{root.rstrip('/')}/{done[-1]}" if done else None
+
+
+def latest_rows_per_key(spark, root: str, key: list[str], schema) -> DataFrame:
+    """The newest row of each ``key`` over the completed ``batch=<id>`` folders under ``root``.
+
+    Update-mode outputs write only the rows a micro-batch changed; the current
+    table is, per key, the row of the greatest batch id. The folders are
+    listed on the driver (one entry per micro-batch); the rows themselves are
+    reduced per key on the cluster.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(base)] if fs.exists(base) else []
+    paths = [f"{root.rstrip('/')}/{n}" for n in names if n.startswith("batch=") and completed(spark, f"{root.rstrip('/')}/{n}")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", root).parquet(*paths).withColumn("_batch", F.col("batch").cast("bigint"))
+    values = [c for c in schema.fieldNames() if c not in key]
+    newest = F.max_by(F.struct(*values), "_batch").alias("_v")
+    return rows.groupBy(*key).agg(newest).select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])

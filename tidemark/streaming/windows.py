@@ -3,9 +3,10 @@
 - ``hourly_label_counts`` / ``hourly_malformed_counts``: per-topic hourly
   counts kept in checkpointed state with no lateness cut-off: a late record
   updates its (old) hour. Redelivered copies are dropped first, on the log
-  position, with offset bitmaps in state (``dedup_positions``). The full
-  result is rewritten to the output table after each micro-batch (complete
-  mode), which is idempotent on replay.
+  position, with offset bitmaps in state (``dedup_positions``). Each
+  micro-batch writes only the windows it changed (update mode), once per
+  batch id, so a replay rewrites nothing; readers take the newest row per
+  window.
 - ``late_drop_window_counts``: ten-minute label counts with a one-hour
   watermark; records more than an hour behind the latest time seen are
   dropped and a window is emitted once the watermark passes its end.
