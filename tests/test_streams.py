@@ -104,3 +104,30 @@ def test_hourly_counts_over_restarts_equal_batch(spark, sf001, scratch):
         stream = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/hourly/in")
         table = updates_to_table(hourly_label_counts(stream), f"{scratch}/hourly", ["topic", "window_start", "label"])
     assert_same(table.select("topic", "window_start", "label", "n"), LABEL_COUNTS_HOURLY_STREAM_SQL, sf001)
+
+
+def test_watermark_drops_records_over_an_hour_late(spark, scratch):
+    from tidemark.streaming.windows import late_drop_window_counts
+
+    day = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
+
+    def rec(offset, hh, mm):
+        # made-up log records for this test
+        value = f"stream event legitimate \t {offset}".encode()
+        return (None, value, "t", 0, offset, day.replace(hour=hh, minute=mm), 0)
+
+    steps = [
+        [rec(0, 12, 1), rec(1, 12, 2), rec(2, 12, 15)],
+        [rec(3, 14, 0)],  # watermark moves to 13:00
+        [rec(4, 12, 5), rec(5, 13, 30)],  # 12:05 is more than an hour behind and dropped; 13:30 is kept
+        [rec(6, 16, 0)],  # watermark moves to 15:00 and closes the windows before it
+    ]
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{scratch}/late/in/p={i}")
+        stream = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/late/in")
+        counts = late_drop_window_counts(stream)
+        run_until_caught_up(counts.writeStream.outputMode("append").format("parquet").option("path", f"{scratch}/late/out"),
+                            f"{scratch}/late/ck")
+    got = sorted((r.window_start.astimezone(dt.timezone.utc).strftime("%H:%M"), r.n)
+                 for r in spark.read.parquet(f"{scratch}/late/out").collect())
+    assert got == [("12:00", 2), ("12:10", 1), ("13:30", 1), ("14:00", 1)]
