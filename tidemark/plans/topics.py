@@ -381,9 +381,14 @@ SELECT DISTINCT topic, partition, "offset", timestamp, timestampType, key, value
 
 
 def approx_distinct_event_ids_per_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct id texts per topic (HyperLogLog++, about 1% standard error)."""
+    """Estimated distinct id texts per topic (HyperLogLog++, about 1% standard error).
+
+    Redelivered copies carry the id text of their original, and a sketch of
+    distinct values ignores repeats, so no copy removal (and no shuffle of
+    the log) is needed: each task merges its rows into one sketch per topic.
+    """
     text = C.raw_text("value")
-    recs = distinct_records(spark, folder, [C.event_id_text(text, True).alias("id_text")], where=C.line_ok(text))
+    recs = topic_records(spark, folder).where(C.line_ok(text)).select("topic", C.event_id_text(text, True).alias("id_text"))
     return recs.groupBy("topic").agg(F.approx_count_distinct("id_text", 0.01).alias("approx_ids"))
 
 
@@ -442,9 +447,11 @@ def throughput_anomaly_detection(spark: SparkSession, folder: str, threshold: fl
 def topic_key_cardinality_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct producer keys per topic and UTC hour of record time, to spot key explosions.
 
-    Distinct records with a key; HyperLogLog++ with about 1% standard error,
-    merged map-side, so a hot topic costs one sketch per task and hour.
+    Records with a key; HyperLogLog++ with about 1% standard error, merged
+    map-side, so a hot topic costs one sketch per task and hour. Redelivered
+    copies repeat their original's key and hour, which a distinct-value
+    sketch ignores, so the log is not deduplicated (or shuffled) first.
     """
     hour = TU.truncate_us("timestamp", TU.MICROS_PER_HOUR)
-    recs = distinct_records(spark, folder, [hour.alias("hour"), "key"], where=F.col("key").isNotNull())
+    recs = topic_records(spark, folder).where(F.col("key").isNotNull()).select("topic", hour.alias("hour"), "key")
     return recs.groupBy("topic", "hour").agg(F.approx_count_distinct("key", 0.01).alias("approx_keys"))
