@@ -284,8 +284,13 @@ FROM p GROUP BY topic
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Offset ranges missing between the first and last record of each topic partition."""
-    offs = topic_records(spark, folder).select("topic", "partition", "offset").distinct()
+    """Offset ranges missing between the first and last record of each topic partition.
+
+    Copies are not removed first: a copy sits next to its original in offset
+    order, where the step is 0 and never a gap, so one ordered pass over the
+    raw log finds each gap once and saves a shuffle of every position.
+    """
+    offs = topic_records(spark, folder).select("topic", "partition", "offset")
     nb = ordered.previous_values(offs, ["topic", "partition"], ["offset"], ["offset"])
     gaps = nb.where(F.col("offset") > F.col("prev_offset") + 1)
     return gaps.select("topic", "partition", (F.col("prev_offset") + 1).alias("gap_start"), (F.col("offset") - 1).alias("gap_end"))
@@ -299,12 +304,19 @@ SELECT topic, partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end FROM n W
 
 
 def late_records_per_partition(spark: SparkSession, folder: str) -> DataFrame:
-    """Records whose timestamp lags the latest timestamp already seen in their partition by over five minutes."""
-    recs = distinct_records(spark, folder, ["timestamp"])
+    """Records whose timestamp lags the latest timestamp already seen in their partition by over five minutes.
+
+    The ordered pass runs over the raw log: a copy has its original's
+    timestamp, which can raise the running maximum only to that timestamp,
+    so both copies get the same lateness, and copies are removed among the
+    late rows only, not over the whole log.
+    """
+    recs = topic_records(spark, folder).select("topic", "partition", "offset", "timestamp")
     hi = ordered.running_max_before(recs, ["topic", "partition"], ["offset"], "timestamp", "high")
     lag_us = TU.diff_us("high", "timestamp")
     late = hi.where(lag_us > 300_000_000)
-    return late.select("topic", "partition", "offset", "timestamp", TU.diff_ms("high", "timestamp").alias("lateness_ms"))
+    out = late.select("topic", "partition", "offset", "timestamp", TU.diff_ms("high", "timestamp").alias("lateness_ms"))
+    return out.dropDuplicates(["topic", "partition", "offset"])
 
 
 LATE_RECORDS_PER_PARTITION_SQL = f"""
