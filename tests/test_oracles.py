@@ -48,7 +48,7 @@ ORDERED = {
     "offset_gaps", "late_records_per_partition", "feed_sequence_gaps", "counter_restarts", "sequence_per_source",
     "feed_source_sessions", "writer_idle_gaps", "commit_regressions", "publish_producer_runs",
     "rotation_segments", "rotation_segment_summary", "rotation_by_sink_policy", "backlog_after_commit",
-    "consumer_group_throughput",
+    "consumer_group_throughput", "producer_run_reconciliation",
 }
 
 
@@ -74,3 +74,29 @@ def test_processing_delay_small_chunks_match_reference(spark, data_root, scale,
     monkeypatch.setattr(ordered, "SMALL_INPUT_BYTES", 0)
     folder = f"{data_root}/{scale}"
     assert_same(consumers.consumer_processing_delay(spark, folder), consumers.CONSUMER_PROCESSING_DELAY_SQL, folder)
+
+
+def test_reconciliation_with_hot_texts_matches_reference(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    from tidemark.operators import ordered
+    from tidemark.plans import producers
+
+    # made-up runs and records: 120 runs of 6 messages on one topic, so each text is a key with 120 copies
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    runs = [(i, f"p-{i % 7}", "t", t0 + dt.timedelta(minutes=i % 50), 6, 3 if i % 2 else None, "1") for i in range(120)]
+    spark.createDataFrame(
+        runs, "run_id long, producer string, topic string, started_at timestamp, n_messages long, every int, acks string"
+    ).write.parquet(f"{scratch}/producer_runs.parquet")
+    texts = [f"stream event legitimate \t {n}" for n in (1, 2, 4, 5)] + [f"stream event illegitimate \t{n}" for n in (0, 3)]
+    recs = []
+    for i in range(900):
+        value = texts[(i * 7) % len(texts)].encode() if i % 11 else b"stream event other \t 9"
+        recs.append(("t", i % 3, i, t0, 0, None, value))
+    recs += recs[:40]  # redelivered copies
+    spark.createDataFrame(
+        recs, "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary"
+    ).write.parquet(f"{scratch}/topic_records.parquet")
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 40)
+    monkeypatch.setattr(ordered, "SMALL_INPUT_BYTES", 0)
+    assert_same(producers.producer_run_reconciliation(spark, scratch), producers.PRODUCER_RUN_RECONCILIATION_SQL, scratch)

@@ -10,10 +10,11 @@ is generated in parallel and no single row holds a huge array.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import codec as C
+from tidemark.operators.ordered import sequence_numbers
 from tidemark.session import work_area
 from tidemark.sources.tables import distinct_records, read_table
 from tidemark.sources.topics import ParquetTopic
@@ -86,23 +87,30 @@ def producer_run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
     Records carry no run id, so matching is by multiset per (topic, wire
     text): the k-th expected copy of a text (runs in start order) matches the
-    k-th keyless record carrying that text (in log order). A run's messages
-    that find no record are missing; records of the topic with a standard
-    label that match no run are extra.
+    k-th keyless record carrying that text. A run's messages that find no
+    record are missing; records of the topic with a standard label that match
+    no run are extra.
+
+    Which record matches which copy never changes a count, so the records
+    side is only counted per (topic, text), merged map-side: the k-th copy is
+    found when k is below that count, and a text has max(0, records - copies)
+    extras. Every run emits the same texts, so a text is a key with one copy
+    per run; copies are ranked with the sliced ordered scan, which splits
+    such keys instead of sorting each in one task.
     """
     runs = read_table(spark, folder, "producer_runs")
     expected = run_messages(runs).select("run_id", "topic", "started_at", "n", "value")
     got = distinct_records(spark, folder, ["key", "value"]).where(F.col("key").isNull() & F.col("value").isNotNull())
     got = got.where(F.col("value").cast("string").startswith("stream event "))
-    w_exp = Window.partitionBy("topic", "value").orderBy("started_at", "run_id", "n")
-    w_got = Window.partitionBy("topic", "value").orderBy("partition", "offset")
-    e = expected.withColumn("_k", F.row_number().over(w_exp))
-    g = got.select("topic", "value", "partition", "offset").withColumn("_k", F.row_number().over(w_got))
-    matched = e.join(g, ["topic", "value", "_k"], "full_outer")
-    per_run = matched.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_expected"), F.count("offset").alias("n_found")
+    n_got = got.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("_got"))
+    ranked = sequence_numbers(expected, ["topic", "value"], ["started_at", "run_id", "n"], out="_k")
+    found = ranked.join(n_got, ["topic", "value"], "left").withColumn("_found", F.col("_k") < F.coalesce("_got", F.lit(0)))
+    per_run = found.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_expected"), F.count(F.when(F.col("_found"), 1)).alias("n_found")
     )
-    extra = matched.where(F.col("run_id").isNull()).groupBy("topic").agg(F.count(F.lit(1)).alias("n_extra_in_topic"))
+    n_exp = expected.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("_exp"))
+    surplus = F.greatest(F.col("_got") - F.coalesce("_exp", F.lit(0)), F.lit(0))
+    extra = n_got.join(n_exp, ["topic", "value"], "left").groupBy("topic").agg(F.sum(surplus).alias("n_extra_in_topic"))
     base = valid_runs(runs).select("run_id", "producer", "topic", "started_at", "n_messages")
     out = base.join(per_run, "run_id", "left").join(extra, "topic", "left")
     return out.select(
@@ -112,3 +120,25 @@ def producer_run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         (F.coalesce("n_expected", F.lit(0)) - F.coalesce("n_found", F.lit(0))).alias("n_missing"),
         F.coalesce("n_extra_in_topic", F.lit(0)).alias("n_extra_in_topic"),
     )
+
+
+PRODUCER_RUN_RECONCILIATION_SQL = """
+WITH r AS (SELECT run_id, producer, topic, started_at, n_messages, coalesce(every, 100) AS every
+           FROM producer_runs WHERE coalesce(every, 100) >= 1),
+e AS (SELECT run_id, topic, started_at, n,
+             encode(CASE WHEN n % every = 0 THEN 'stream event illegitimate ' || chr(9) || n::VARCHAR
+                         ELSE 'stream event legitimate ' || chr(9) || ' ' || n::VARCHAR END) AS value
+      FROM (SELECT run_id, topic, started_at, every, unnest(range(n_messages)) AS n FROM r WHERE n_messages > 0)),
+ek AS (SELECT *, row_number() OVER (PARTITION BY topic, value ORDER BY started_at, run_id, n) AS k FROM e),
+g AS (SELECT DISTINCT topic, partition, "offset", value FROM topic_records
+      WHERE key IS NULL AND value IS NOT NULL AND starts_with(value::VARCHAR, 'stream event ')),
+gk AS (SELECT topic, value, row_number() OVER (PARTITION BY topic, value ORDER BY partition, "offset") AS k FROM g),
+m AS (SELECT ek.run_id, gk.topic AS gtopic, gk.k AS gk
+      FROM ek FULL OUTER JOIN gk ON ek.topic = gk.topic AND ek.value = gk.value AND ek.k = gk.k),
+pr AS (SELECT run_id, count(*) AS n_expected, count(gk) AS n_found FROM m WHERE run_id IS NOT NULL GROUP BY run_id),
+ex AS (SELECT gtopic AS topic, count(*) AS n_extra FROM m WHERE run_id IS NULL GROUP BY gtopic)
+SELECT r.run_id, r.producer, r.topic, r.started_at,
+       coalesce(pr.n_expected, 0) AS n_expected, coalesce(pr.n_found, 0) AS n_found,
+       coalesce(pr.n_expected, 0) - coalesce(pr.n_found, 0) AS n_missing, coalesce(ex.n_extra, 0) AS n_extra_in_topic
+FROM r LEFT JOIN pr USING (run_id) LEFT JOIN ex ON ex.topic = r.topic
+"""
