@@ -48,7 +48,7 @@ ORDERED = {
     "offset_gaps", "late_records_per_partition", "feed_sequence_gaps", "counter_restarts", "sequence_per_source",
     "feed_source_sessions", "writer_idle_gaps", "commit_regressions", "publish_producer_runs",
     "rotation_segments", "rotation_segment_summary", "rotation_by_sink_policy", "backlog_after_commit",
-    "consumer_group_throughput", "producer_run_reconciliation",
+    "consumer_group_throughput", "producer_run_reconciliation", "consumer_stall_detection",
 }
 
 

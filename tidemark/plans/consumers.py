@@ -363,3 +363,86 @@ SELECT group_id, topic, (date_trunc('hour', committed_at AT TIME ZONE 'UTC')) AT
        count(*) FILTER (WHERE step < 0) AS n_resets
 FROM n GROUP BY 1, 2, 3
 """
+
+
+# ---------------------------------------------------------------- stalls
+
+# A position unchanged for at least this long (microseconds) is a stall.
+STALL_US = 3_600_000_000
+
+
+def consumer_stall_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of an hour or more in which a group's position in a partition stood still while records arrived.
+
+    Per (group, topic, partition), distinct commits in (committed_at,
+    committed_offset) order; a stall starts at a commit that sets a new
+    position and lasts until the next such commit, or, for the current
+    position, until the latest record time of the partition
+    (``still_stalled``). Stalls of at least ``STALL_US`` are reported with the
+    number of distinct records at or after the stuck offset whose timestamp
+    falls in [stall_start, stall_end).
+
+    Position changes come from one ordered pass over the commits and the
+    next change from a second one over the changes only. Stalls are few, so
+    records meet them through an equi join on hour buckets of record time
+    plus a range filter (adaptive execution broadcasts the stall side when it
+    measures small), and only the matched positions are deduplicated.
+    """
+    commits = _commits(spark, folder).select(*PARTITION_KEY, "committed_offset", "committed_at").distinct()
+    scanned = ordered_scan(commits, PARTITION_KEY, ["committed_at", "committed_offset"], carry=["committed_offset"])
+    starts = scanned.where(
+        F.col("prev_committed_offset").isNull() | (F.col("committed_offset") != F.col("prev_committed_offset"))
+    ).select(*PARTITION_KEY, F.col("committed_offset").alias("stuck_offset"), F.unix_micros("committed_at").alias("_start"))
+    # descending order, so each change carries the time of the next one
+    backwards = ordered_scan(
+        starts.withColumn("_neg_start", -F.col("_start")).withColumn("_neg_off", -F.col("stuck_offset")),
+        PARTITION_KEY, ["_neg_start", "_neg_off"], carry=["_start"],
+    )
+    records = read_table(spark, folder, "topic_records").select("topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
+    log_end = records.groupBy("topic", "partition").agg(F.max("ts_us").alias("_log_end"))
+    stalls = (
+        backwards.join(log_end, ["topic", "partition"])
+        .select(
+            *PARTITION_KEY, "stuck_offset", "_start",
+            F.coalesce(F.col("prev__start"), F.col("_log_end")).alias("_end"),
+            F.col("prev__start").isNull().alias("still_stalled"),
+        )
+        .where(F.col("_end") - F.col("_start") >= STALL_US)
+    )
+    buckets = stalls.withColumn(
+        "_b", F.explode(F.sequence(TU.floor_div(F.col("_start"), TU.MICROS_PER_HOUR), TU.floor_div(F.col("_end") - 1, TU.MICROS_PER_HOUR)))
+    )
+    bucketed = records.withColumn("_b", TU.floor_div(F.col("ts_us"), TU.MICROS_PER_HOUR))
+    stall_key = [*PARTITION_KEY, "stuck_offset", "_start", "_end", "still_stalled"]
+    arrived = (
+        buckets.join(bucketed, ["topic", "partition", "_b"])
+        .where((F.col("offset") >= F.col("stuck_offset")) & (F.col("ts_us") >= F.col("_start")) & (F.col("ts_us") < F.col("_end")))
+        .select(*stall_key, "offset")
+        .distinct()
+        .groupBy(*stall_key)
+        .agg(F.count(F.lit(1)).alias("n_arrived"))
+    )
+    return arrived.select(
+        *PARTITION_KEY, "stuck_offset", F.timestamp_micros("_start").alias("stall_start"),
+        F.timestamp_micros("_end").alias("stall_end"), "still_stalled", "n_arrived",
+    )
+
+
+CONSUMER_STALL_DETECTION_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, partition, committed_offset, committed_at FROM consumer_commits),
+n AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition
+                                            ORDER BY committed_at, committed_offset) AS prev FROM c),
+s AS (SELECT group_id, topic, partition, committed_offset AS stuck_offset, committed_at AS stall_start
+      FROM n WHERE prev IS NULL OR prev <> committed_offset),
+e AS (SELECT *, lead(stall_start) OVER (PARTITION BY group_id, topic, partition ORDER BY stall_start, stuck_offset) AS next_start FROM s),
+lt AS (SELECT topic, partition, max(timestamp) AS log_end FROM topic_records GROUP BY topic, partition),
+st AS (SELECT e.group_id, e.topic, e.partition, e.stuck_offset, e.stall_start,
+              coalesce(e.next_start, lt.log_end) AS stall_end, e.next_start IS NULL AS still_stalled
+       FROM e JOIN lt ON lt.topic = e.topic AND lt.partition = e.partition),
+d AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_records)
+SELECT st.group_id, st.topic, st.partition, st.stuck_offset, st.stall_start, st.stall_end, st.still_stalled, count(*) AS n_arrived
+FROM st JOIN d ON d.topic = st.topic AND d.partition = st.partition AND d."offset" >= st.stuck_offset
+               AND d.timestamp >= st.stall_start AND d.timestamp < st.stall_end
+WHERE epoch_us(st.stall_end) - epoch_us(st.stall_start) >= 3600000000
+GROUP BY ALL
+"""
