@@ -100,3 +100,28 @@ def test_reconciliation_with_hot_texts_matches_reference(spark, scratch, monkeyp
     monkeypatch.setattr(ordered, "SLICE_ROWS", 40)
     monkeypatch.setattr(ordered, "SMALL_INPUT_BYTES", 0)
     assert_same(producers.producer_run_reconciliation(spark, scratch), producers.PRODUCER_RUN_RECONCILIATION_SQL, scratch)
+
+
+def test_throughput_anomalies_on_made_up_traffic(spark, scratch):
+    import datetime as dt
+
+    from tidemark.plans import topics
+
+    # made-up traffic: topic "a" carries 19, 20, 21 records a minute, a spike of 60 in minute 30 and
+    # silence in minute 45; minute 10 is redelivered in full; topic "b" is a flat 5 a minute
+    t0 = dt.datetime(2024, 2, 3, 4, 0, tzinfo=dt.timezone.utc)
+    recs, offset = [], 0
+    for topic, minutes, rate in (("a", 61, lambda m: 60 if m == 30 else 0 if m == 45 else 19 + m % 3), ("b", 11, lambda m: 5)):
+        for m in range(minutes):
+            for i in range(rate(m)):
+                row = (topic, 0, offset, t0 + dt.timedelta(minutes=m, seconds=i), 0, None, b"stream event legitimate \t 1")
+                recs.append(row)
+                if topic == "a" and m == 10:
+                    recs.append(row)
+                offset += 1
+    spark.createDataFrame(
+        recs, "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary"
+    ).write.parquet(f"{scratch}/topic_records.parquet")
+    got = topics.throughput_anomaly_detection(spark, scratch).collect()
+    flagged = sorted((r.topic, int((r.minute.timestamp() - t0.timestamp()) // 60), r.kind, r.n_records, r.baseline) for r in got)
+    assert flagged == [("a", 30, "spike", 60, 20.0), ("a", 45, "drop", 0, 20.0)]

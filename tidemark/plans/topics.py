@@ -433,12 +433,14 @@ def throughput_anomaly_detection(spark: SparkSession, folder: str, threshold: fl
     bursts being looked for. A minute is flagged when its robust score
     ``(n - median) / (1.4826 * MAD)`` exceeds ``threshold`` in either
     direction: ``spike`` above, ``drop`` below. The grid has one row per topic
-    and minute, so it grows with the time span, not with the records.
+    and minute, so it grows with the time span, not with the records. The
+    per-minute counts feed several branches; they are checkpointed (to the
+    session's checkpoint folder) so the log is read and deduplicated once.
     """
     minute = TU.truncate_us("timestamp", TU.MICROS_PER_MINUTE)
     per_minute = distinct_records(spark, folder, ["timestamp"]).groupBy("topic", minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("n_records")
-    )
+    ).checkpoint()
     span = per_minute.groupBy("topic").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
     grid = span.select("topic", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
     filled = grid.join(per_minute, ["topic", "minute"], "left").fillna(0, ["n_records"])
