@@ -125,3 +125,17 @@ def test_throughput_anomalies_on_made_up_traffic(spark, scratch):
     got = topics.throughput_anomaly_detection(spark, scratch).collect()
     flagged = sorted((r.topic, int((r.minute.timestamp() - t0.timestamp()) // 60), r.kind, r.n_records, r.baseline) for r in got)
     assert flagged == [("a", 30, "spike", 60, 20.0), ("a", 45, "drop", 0, 20.0)]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_retry_duplicates_with_hash_collisions_match_reference(spark, data_root, scale, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import topics
+
+    # a digest with three values puts different messages in one group, and two-second buckets put many
+    # records near a bucket edge, so the byte check fails often and the one-by-one match has work to do
+    monkeypatch.setattr(topics, "_message_digest", lambda: F.pmod(F.xxhash64(F.col("value")), F.lit(3)))
+    monkeypatch.setattr(topics, "RETRY_BUCKET_US", 2_000_000)
+    folder = f"{data_root}/{scale}"
+    assert_same(topics.producer_retry_duplicates(spark, folder), topics.PRODUCER_RETRY_DUPLICATES_SQL, folder)

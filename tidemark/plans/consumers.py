@@ -299,13 +299,15 @@ def consumer_processing_delay(spark: SparkSession, folder: str) -> DataFrame:
     commits = _commits(spark, folder).select(
         "group_id", "topic", "partition", "committed_offset", F.unix_micros("committed_at").alias("ca_us")
     ).distinct()
-    # fresh column identities, so the chunk summary can meet the records again in the cogroup
-    chunks = recs.select(
-        F.col("topic").alias("topic"), F.col("partition").alias("partition"), F.col("chunk").alias("chunk"),
-        F.col("offset").alias("offset"), F.col("ts_us").alias("ts_us"),
-    ).groupBy("topic", "partition", "chunk").agg(
-        F.min("ts_us").alias("t_lo"), F.max("ts_us").alias("t_hi"), F.min("offset").alias("o_lo"), F.max("offset").alias("o_hi")
+    # Extremes ignore copies, so the chunk summary comes from the raw log with
+    # a map-side partial aggregate; it has one row per chunk and feeds several
+    # lookups, so it is checkpointed once.
+    raw = read_table(spark, folder, "topic_records").select(
+        "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), TU.floor_div(F.col("offset"), OFFSET_CHUNK).alias("chunk")
     )
+    chunks = raw.groupBy("topic", "partition", "chunk").agg(
+        F.min("ts_us").alias("t_lo"), F.max("ts_us").alias("t_hi"), F.min("offset").alias("o_lo"), F.max("offset").alias("o_hi")
+    ).checkpoint()
     per_chunk = _commits_per_chunk(commits, chunks)
     schema = "group_id string, topic string, n long, s long, mx long"
     parts = (

@@ -9,7 +9,7 @@ key costs one partial row per task in the shuffle, not its full row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import codec as C
@@ -328,40 +328,75 @@ FROM h WHERE epoch_us(high) - epoch_us(timestamp) > 300000000
 """
 
 
+# A retry is at most this far (microseconds) from its original in either direction.
+RETRY_WINDOW_US = 1_000_000
+# Groups of identical messages are cut into buckets of this much record time (at least RETRY_WINDOW_US).
+RETRY_BUCKET_US = 60_000_000
+
+
+def _message_digest() -> Column:
+    """64-bit hash of a record's key (null distinct from empty) and value bytes."""
+    return F.xxhash64(F.coalesce(F.col("key"), F.lit(b"")), F.col("key").isNull(), F.col("value"))
+
+
 def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Records a producer sent again: same key and value bytes at a later offset within one second.
 
-    Two steps keep message bodies out of the band join. First, candidate
-    pairs come from small columns only: a band join on (topic, partition,
-    64-bit hash of key and value, second of time), with each earlier record
-    offered to its own second and the two neighbours, so candidates are
-    records with equal hashes at most one second apart. Second, each
-    candidate pair is checked byte for byte against the log (the candidate
-    list is small and adaptive execution broadcasts it), so a hash collision
-    never produces a row.
+    Message bodies stay out of every shuffle. Records are grouped by (topic,
+    partition, hash of key and value); within a group, the smallest offset
+    among records at most one second away in time (a range window over the
+    record time) is the original exactly when it is below the record's own
+    offset. So each record yields at most one candidate, and no pairs of
+    copies are formed, however many identical messages a hot text has. Groups
+    are cut into one-minute buckets of record time (records within a second
+    of a bucket edge are also placed in the neighbouring bucket), so no
+    window holds more than a minute of one message.
+
+    Each candidate (record, original) is then checked byte for byte against
+    the log. A candidate fails only when a hash collision put another message
+    in the group; for those records alone the original is found again by
+    matching them against their group's records one by one, so the result
+    stays exact.
     """
     present = F.col("value").isNotNull()
-    digest = F.xxhash64(F.coalesce(F.col("key"), F.lit(b"")), F.col("key").isNull(), F.col("value"))
-    recs = distinct_records(spark, folder, ["timestamp", digest.alias("_h")], where=present).withColumn(
-        "_sec", TU.floor_div(F.unix_micros("timestamp"), 1_000_000)
+    recs = distinct_records(spark, folder, [F.unix_micros("timestamp").alias("ts_us"), _message_digest().alias("_h")], where=present)
+    home = TU.floor_div(F.col("ts_us"), RETRY_BUCKET_US)
+    reach = F.array_distinct(F.array(
+        TU.floor_div(F.col("ts_us") - RETRY_WINDOW_US, RETRY_BUCKET_US), home, TU.floor_div(F.col("ts_us") + RETRY_WINDOW_US, RETRY_BUCKET_US)
+    ))
+    placed = recs.withColumn("_home", home).withColumn("_bkt", F.explode(reach))
+    w = Window.partitionBy("topic", "partition", "_h", "_bkt").orderBy("ts_us").rangeBetween(-RETRY_WINDOW_US, RETRY_WINDOW_US)
+    candidates = (
+        placed.withColumn("e_offset", F.min("offset").over(w))
+        .where((F.col("_bkt") == F.col("_home")) & (F.col("e_offset") < F.col("offset")))
+        .select("topic", "partition", "offset", "e_offset", "_h", "ts_us")
     )
-    later = recs.select("topic", "partition", "offset", "timestamp", "_h", "_sec")
-    earlier = recs.select(
-        "topic", "partition", "_h",
-        F.explode(F.array(F.col("_sec") - 1, F.col("_sec"), F.col("_sec") + 1)).alias("_sec"),
-        F.col("offset").alias("e_offset"), F.col("timestamp").alias("e_ts"),
-    )
-    candidates = later.join(earlier, ["topic", "partition", "_h", "_sec"]).where(
-        (F.col("e_offset") < F.col("offset")) & (F.abs(TU.diff_us("timestamp", "e_ts")) <= 1_000_000)
-    ).select("topic", "partition", "offset", "e_offset")
     log = topic_records(spark, folder).where(present).select("topic", "partition", "offset", "key", "value")
     log_e = log.select("topic", "partition", F.col("offset").alias("e_offset"), F.col("key").alias("e_key"), F.col("value").alias("e_value"))
+    same = F.col("key").eqNullSafe(F.col("e_key")) & (F.col("value") == F.col("e_value"))
     checked = (
         candidates.join(log, ["topic", "partition", "offset"])
         .join(log_e, ["topic", "partition", "e_offset"])
-        .where(F.col("key").eqNullSafe(F.col("e_key")) & (F.col("value") == F.col("e_value")))
+        .withColumn("_same", same)
+        .select("topic", "partition", "offset", "e_offset", "_h", "ts_us", "_same")
+        .dropDuplicates(["topic", "partition", "offset"])  # copies in the log repeat a candidate; they agree
+        .checkpoint()
+    )
+    found = checked.where("_same").select("topic", "partition", "offset", F.col("e_offset").alias("original_offset"))
+    # hash collisions only: match each such record against its group's records one by one
+    failed = checked.where(~F.col("_same")).select("topic", "partition", "offset", "_h", "ts_us")
+    group = recs.select("topic", "partition", "_h", F.col("offset").alias("e_offset"), F.col("ts_us").alias("e_ts"))
+    pairs = failed.join(group, ["topic", "partition", "_h"]).where(
+        (F.col("e_offset") < F.col("offset")) & (F.abs(F.col("ts_us") - F.col("e_ts")) <= RETRY_WINDOW_US)
+    )
+    rechecked = (
+        pairs.join(log, ["topic", "partition", "offset"])
+        .join(log_e, ["topic", "partition", "e_offset"])
+        .where(same)
+        .groupBy("topic", "partition", "offset")
+        .agg(F.min("e_offset").alias("original_offset"))
     )
-    return checked.groupBy("topic", "partition", "offset").agg(F.min("e_offset").alias("original_offset"))
+    return found.unionByName(rechecked)
 
 
 PRODUCER_RETRY_DUPLICATES_SQL = f"""
