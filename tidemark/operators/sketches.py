@@ -69,7 +69,8 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, error: float = 0
         [T.StructField("v", value_type), T.StructField("n", T.LongType()), T.StructField("is_total", T.BooleanType())]
     )
     parts = df.select(F.col(col).alias("v")).mapInPandas(_summaries(k, value_type), schema)
-    merged = parts.groupBy("is_total", "v").agg(F.sum("n").alias("n"))
+    # at most (tasks x k) rows; checkpointed so the summaries run over the input once for both uses below
+    merged = parts.groupBy("is_total", "v").agg(F.sum("n").alias("n")).checkpoint()
     # The total is exactly one row, so broadcasting it is safe at any scale.
     total = merged.where("is_total").groupBy("is_total").agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
     counts = merged.where(~F.col("is_total")).select("v", "n", F.lit(1).alias("_one"))
