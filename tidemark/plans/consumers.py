@@ -122,31 +122,29 @@ def backlog_after_commit(spark: SparkSession, folder: str) -> DataFrame:
 
     No join of records with positions: each group's position becomes a marker
     row among the partition's distinct records, and one ordered pass per
-    partition (split across tasks for large partitions) sums the records and
-    bytes before each marker. The backlog is the partition total minus that
-    prefix, so the work is one pass over the records whatever the number of
-    consumer groups.
+    partition, in descending offset order (split across tasks for large
+    partitions), sums the records and bytes up to each marker: exactly those
+    at or after the position. The work is one pass over the records whatever
+    the number of consumer groups.
     """
     pos = latest_positions(_commits(spark, folder)).select(*PARTITION_KEY, "committed_offset")
     recs = distinct_records(spark, folder, [F.octet_length("value").alias("len")]).select(
-        "topic", "partition", F.col("offset").alias("_at"), F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("group_id"),
+        "topic", "partition", (-F.col("offset")).alias("_at"), F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("group_id"),
         F.lit(1).alias("_one"), F.coalesce(F.col("len"), F.lit(0)).cast("long").alias("_len"),
     )
     marks = pos.select(
-        "topic", "partition", F.col("committed_offset").alias("_at"), F.lit(-1).alias("_kind"), "group_id",
+        "topic", "partition", (-F.col("committed_offset")).alias("_at"), F.lit(1).alias("_kind"), "group_id",
         F.lit(0).alias("_one"), F.lit(0).cast("long").alias("_len"),
     )
-    # markers sort before records at the same offset: a prefix holds records with offset < position
+    # descending offsets; a marker sorts after the record at its own offset, which is still pending
     scanned = ordered_scan(
         recs.unionByName(marks), ["topic", "partition"], ["_at", "_kind"],
-        running_sum=[("_one", "_n_before"), ("_len", "_b_before")],
+        running_sum=[("_one", "_n_pending"), ("_len", "_b_pending")],
     )
-    totals = recs.groupBy("topic", "partition").agg(F.sum("_one").alias("_n_all"), F.sum("_len").alias("_b_all"))
-    out = scanned.where(F.col("_kind") == -1).join(totals, ["topic", "partition"], "left")
-    return out.select(
+    return scanned.where(F.col("_kind") == 1).select(
         *PARTITION_KEY,
-        (F.coalesce("_n_all", F.lit(0)) - F.coalesce("_n_before", F.lit(0))).cast("bigint").alias("n_pending"),
-        (F.coalesce("_b_all", F.lit(0)) - F.coalesce("_b_before", F.lit(0))).cast("bigint").alias("pending_bytes"),
+        F.coalesce("_n_pending", F.lit(0)).cast("bigint").alias("n_pending"),
+        F.coalesce("_b_pending", F.lit(0)).cast("bigint").alias("pending_bytes"),
     )
 
 
