@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import sequence_numbers
@@ -91,11 +93,17 @@ def test_bitmap_dedup_across_restarts(spark, sf001, scratch):
     assert out.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
 
 
-def test_hourly_counts_over_restarts_equal_batch(spark, sf001, scratch):
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_hourly_counts_over_restarts_equal_batch(spark, sf001, scratch, compact_every, monkeypatch):
+    import os
+
     from tests.helpers import assert_same
     from tidemark.plans.streams import LABEL_COUNTS_HOURLY_STREAM_SQL, updates_to_table
+    from tidemark.streaming import runner
     from tidemark.streaming.windows import hourly_label_counts
 
+    monkeypatch.setattr(runner, "COMPACT_EVERY", compact_every)
+
     records = read_table(spark, sf001, "topic_records").select(*RECORD_SCHEMA.fieldNames())
     # three restarts on one checkpoint: later offsets first, then earlier ones (late hours), then every record again
     steps = [records.where(F.col("offset") % 3 == 2), records.where(F.col("offset") % 3 == 0), records]
@@ -104,6 +112,8 @@ def test_hourly_counts_over_restarts_equal_batch(spark, sf001, scratch):
         stream = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/hourly/in")
         table = updates_to_table(hourly_label_counts(stream), f"{scratch}/hourly", ["topic", "window_start", "label"])
     assert_same(table.select("topic", "window_start", "label", "n"), LABEL_COUNTS_HOURLY_STREAM_SQL, sf001)
+    snapshots = [n for n in os.listdir(f"{scratch}/hourly/changes") if n.startswith("base=")]
+    assert bool(snapshots) == (compact_every == 2)
 
 
 def test_watermark_drops_records_over_an_hour_late(spark, scratch):

@@ -69,22 +69,51 @@ def latest_batch_folder(spark, root: str) -> str | None:
     return f"{root.rstrip('/')}/{done[-1]}" if done else None
 
 
-def latest_rows_per_key(spark, root: str, key: list[str], schema) -> DataFrame:
-    """The newest row of each ``key`` over the completed ``batch=<id>`` folders under ``root``.
+# Update-mode outputs write a snapshot of the newest rows after every this many micro-batches.
+COMPACT_EVERY = 20
 
-    Update-mode outputs write only the rows a micro-batch changed; the current
-    table is, per key, the row of the greatest batch id. The folders are
-    listed on the driver (one entry per micro-batch); the rows themselves are
-    reduced per key on the cluster.
-    """
+
+def _completed_ids(spark, root: str, prefix: str) -> list[int]:
+    """Ids of the completed ``<prefix><id>`` folders under ``root``, ascending."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [s.getPath().getName() for s in fs.listStatus(base)] if fs.exists(base) else []
-    paths = [f"{root.rstrip('/')}/{n}" for n in names if n.startswith("batch=") and completed(spark, f"{root.rstrip('/')}/{n}")]
-    if not paths:
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and completed(spark, f"{root.rstrip('/')}/{n}"))
+
+
+def latest_rows_per_key(spark, root: str, key: list[str], schema, upto: int | None = None) -> DataFrame:
+    """The newest row of each ``key`` over the completed folders under ``root`` (micro-batches up to ``upto``).
+
+    Update-mode outputs write only the rows a micro-batch changed
+    (``batch=<id>``), and every ``COMPACT_EVERY`` batches a snapshot of the
+    newest rows so far (``base=<id>``). The table is, per key, the row of the
+    greatest batch id among the latest snapshot and the batches after it, so
+    a read never goes back further than one snapshot. Folder names are listed
+    on the driver; the rows are reduced per key on the cluster.
+    """
+    root = root.rstrip("/")
+    bases = [i for i in _completed_ids(spark, root, "base=") if upto is None or i <= upto]
+    start = bases[-1] if bases else -1
+    batches = [i for i in _completed_ids(spark, root, "batch=") if i > start and (upto is None or i <= upto)]
+    parts = []
+    if bases:
+        parts.append(spark.read.schema(schema).parquet(f"{root}/base={start:012d}").withColumn("_batch", F.lit(start).cast("bigint")))
+    if batches:
+        paths = [f"{root}/batch={i:012d}" for i in batches]
+        rows = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        parts.append(rows.withColumn("_batch", F.col("batch").cast("bigint")).drop("batch"))
+    if not parts:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", root).parquet(*paths).withColumn("_batch", F.col("batch").cast("bigint"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in schema.fieldNames() if c not in key]
     newest = F.max_by(F.struct(*values), "_batch").alias("_v")
     return rows.groupBy(*key).agg(newest).select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def write_changes(batch: DataFrame, root: str, batch_id: int, key: list[str]) -> None:
+    """Write one update-mode micro-batch once, and every ``COMPACT_EVERY`` batches a snapshot once."""
+    write_batch(batch, root, batch_id)
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        snapshot = latest_rows_per_key(batch.sparkSession, root, key, batch.schema, upto=batch_id)
+        write_batch_once(snapshot, f"{root.rstrip('/')}/base={batch_id:012d}")
