@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import checkpointed
+
 
 def _fold(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
@@ -70,7 +72,7 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, error: float = 0
     )
     parts = df.select(F.col(col).alias("v")).mapInPandas(_summaries(k, value_type), schema)
     # at most (tasks x k) rows; checkpointed so the summaries run over the input once for both uses below
-    merged = parts.groupBy("is_total", "v").agg(F.sum("n").alias("n")).checkpoint()
+    merged = checkpointed(parts.groupBy("is_total", "v").agg(F.sum("n").alias("n")))
     # The total is exactly one row, so broadcasting it is safe at any scale.
     total = merged.where("is_total").groupBy("is_total").agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
     counts = merged.where(~F.col("is_total")).select("v", "n", F.lit(1).alias("_one"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import timeutil as TU
 from tidemark.operators.ordered import ordered_scan
 from tidemark.plans import duck as D
-from tidemark.session import work_area
+from tidemark.session import checkpointed, work_area
 from tidemark.sources.tables import distinct_records, read_table
 
 PARTITION_KEY = ["group_id", "topic", "partition"]
@@ -303,9 +303,9 @@ def consumer_processing_delay(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "topic_records").select(
         "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), TU.floor_div(F.col("offset"), OFFSET_CHUNK).alias("chunk")
     )
-    chunks = raw.groupBy("topic", "partition", "chunk").agg(
+    chunks = checkpointed(raw.groupBy("topic", "partition", "chunk").agg(
         F.min("ts_us").alias("t_lo"), F.max("ts_us").alias("t_hi"), F.min("offset").alias("o_lo"), F.max("offset").alias("o_hi")
-    ).checkpoint()
+    ))
     per_chunk = _commits_per_chunk(commits, chunks)
     schema = "group_id string, topic string, n long, s long, mx long"
     parts = (

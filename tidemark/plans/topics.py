@@ -18,6 +18,7 @@ from tidemark.operators import codec as ops
 from tidemark.operators import ordered
 from tidemark.operators.sketches import heavy_hitters
 from tidemark.plans import duck as D
+from tidemark.session import checkpointed
 from tidemark.sources.tables import POSITION, distinct_records, topic_records
 from tidemark.sources.topics import records_topic
 
@@ -374,13 +375,12 @@ def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     log = topic_records(spark, folder).where(present).select("topic", "partition", "offset", "key", "value")
     log_e = log.select("topic", "partition", F.col("offset").alias("e_offset"), F.col("key").alias("e_key"), F.col("value").alias("e_value"))
     same = F.col("key").eqNullSafe(F.col("e_key")) & (F.col("value") == F.col("e_value"))
-    checked = (
+    checked = checkpointed(
         candidates.join(log, ["topic", "partition", "offset"])
         .join(log_e, ["topic", "partition", "e_offset"])
         .withColumn("_same", same)
         .select("topic", "partition", "offset", "e_offset", "_h", "ts_us", "_same")
         .dropDuplicates(["topic", "partition", "offset"])  # copies in the log repeat a candidate; they agree
-        .checkpoint()
     )
     found = checked.where("_same").select("topic", "partition", "offset", F.col("e_offset").alias("original_offset"))
     # hash collisions only: match each such record against its group's records one by one
@@ -473,9 +473,9 @@ def throughput_anomaly_detection(spark: SparkSession, folder: str, threshold: fl
     session's checkpoint folder) so the log is read and deduplicated once.
     """
     minute = TU.truncate_us("timestamp", TU.MICROS_PER_MINUTE)
-    per_minute = distinct_records(spark, folder, ["timestamp"]).groupBy("topic", minute.alias("minute")).agg(
+    per_minute = checkpointed(distinct_records(spark, folder, ["timestamp"]).groupBy("topic", minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("n_records")
-    ).checkpoint()
+    ))
     span = per_minute.groupBy("topic").agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
     grid = span.select("topic", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
     filled = grid.join(per_minute, ["topic", "minute"], "left").fillna(0, ["n_records"])

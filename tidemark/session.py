@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes: UTC for any calendar arithmetic Spark does on
 # its own, adaptive execution for runtime re-planning (partition coalescing,
@@ -62,3 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_area(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the session's checkpoint root, with its lineage cut.
+
+    For small derived tables (summaries, candidate lists) that several
+    branches of a plan read: they are computed once instead of once per
+    branch, and a lost executor does not recompute the input behind them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
