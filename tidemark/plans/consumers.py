@@ -386,7 +386,8 @@ def consumer_stall_detection(spark: SparkSession, folder: str) -> DataFrame:
     next change from a second one over the changes only. Stalls are few, so
     records meet them through an equi join on hour buckets of record time
     plus a range filter (adaptive execution broadcasts the stall side when it
-    measures small), and only the matched positions are deduplicated.
+    measures small); copies are removed from the log once, before the join,
+    so a partition with several stalled groups does not multiply that work.
     """
     commits = _commits(spark, folder).select(*PARTITION_KEY, "committed_offset", "committed_at").distinct()
     scanned = ordered_scan(commits, PARTITION_KEY, ["committed_at", "committed_offset"], carry=["committed_offset"])
@@ -398,8 +399,10 @@ def consumer_stall_detection(spark: SparkSession, folder: str) -> DataFrame:
         starts.withColumn("_neg_start", -F.col("_start")).withColumn("_neg_off", -F.col("stuck_offset")),
         PARTITION_KEY, ["_neg_start", "_neg_off"], carry=["_start"],
     )
-    records = read_table(spark, folder, "topic_records").select("topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
-    log_end = records.groupBy("topic", "partition").agg(F.max("ts_us").alias("_log_end"))
+    raw = read_table(spark, folder, "topic_records").select("topic", "partition", F.unix_micros("timestamp").alias("ts_us"))
+    log_end = raw.groupBy("topic", "partition").agg(F.max("ts_us").alias("_log_end"))
+    # copies removed once over the log, so the per-stall counts need no distinct over matched rows
+    records = distinct_records(spark, folder, ["timestamp"]).select("topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
     stalls = (
         backwards.join(log_end, ["topic", "partition"])
         .select(
@@ -417,8 +420,6 @@ def consumer_stall_detection(spark: SparkSession, folder: str) -> DataFrame:
     arrived = (
         buckets.join(bucketed, ["topic", "partition", "_b"])
         .where((F.col("offset") >= F.col("stuck_offset")) & (F.col("ts_us") >= F.col("_start")) & (F.col("ts_us") < F.col("_end")))
-        .select(*stall_key, "offset")
-        .distinct()
         .groupBy(*stall_key)
         .agg(F.count(F.lit(1)).alias("n_arrived"))
     )
