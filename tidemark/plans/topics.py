@@ -383,8 +383,11 @@ def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         .dropDuplicates(["topic", "partition", "offset"])  # copies in the log repeat a candidate; they agree
     )
     found = checked.where("_same").select("topic", "partition", "offset", F.col("e_offset").alias("original_offset"))
-    # hash collisions only: match each such record against its group's records one by one
     failed = checked.where(~F.col("_same")).select("topic", "partition", "offset", "_h", "ts_us")
+    # the candidates are saved, so this look is cheap; without collisions the log is not read again
+    if failed.limit(1).count() == 0:
+        return found
+    # hash collisions only: match each such record against its group's records one by one
     group = recs.select("topic", "partition", "_h", F.col("offset").alias("e_offset"), F.col("ts_us").alias("e_ts"))
     pairs = failed.join(group, ["topic", "partition", "_h"]).where(
         (F.col("e_offset") < F.col("offset")) & (F.abs(F.col("ts_us") - F.col("e_ts")) <= RETRY_WINDOW_US)
