@@ -57,18 +57,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partitions: dict[str, s
     write_batch_once(df, batch_folder(root, batch_id, partitions), fmt)
 
 
-def latest_batch_folder(spark, root: str) -> str | None:
-    """The ``batch=<id>`` folder under ``root`` with the greatest completed id."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.getPath().getName().startswith("batch="))
-    done = [n for n in names if completed(spark, f"{root.rstrip('/')}/{n}")]
-    return f"{root.rstrip('/')}/{done[-1]}" if done else None
-
-
 # Update-mode outputs write a snapshot of the newest rows after every this many micro-batches.
 COMPACT_EVERY = 20
 
