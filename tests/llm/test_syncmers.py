@@ -1,3 +1,4 @@
+import base64
 import hashlib
 import random
 
@@ -51,7 +52,7 @@ def test_neighbours_match_brute_force(spark, ranges):
         prints = [syncmers.fingerprint(t.encode()) for t in (text, edited, following)]
         r = rows[i]
         assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert (r.fingerprint, r.edited_fingerprint) == tuple(prints[:2])
+        assert [r.fingerprint, r.edited_fingerprint] == [base64.b64encode(p).decode() for p in prints[:2]]
         assert (r.near_edited, r.near_next) == (syncmers.likeness(*prints[:2]), syncmers.likeness(prints[0], prints[2]))
 
 

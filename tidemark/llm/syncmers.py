@@ -1,6 +1,5 @@
 """Document fingerprints from closed syncmers: anchors that depend on nothing but the bytes they cover."""
 
-import base64
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -15,7 +14,7 @@ from tidemark.session import checkpointed
 from tidemark.sources.tables import read_table
 
 LONG, SHORT = 24, 8  # bytes of an anchor, and of the pieces inside it that are compared
-KEPT = 48  # anchors in a fingerprint
+KEPT = 32  # anchors in a fingerprint
 ANCHOR = np.dtype([("hash", ">u4"), ("at", ">u4")])
 
 
@@ -50,25 +49,25 @@ def syncmers(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return (at, found) if len(at) else (every[[found.argmin()]], found[[found.argmin()]])
 
 
-def fingerprint(text: bytes) -> str:
-    """The KEPT anchors with the least hashes, each as its hash and first place, in base 64; empty for an empty text."""
+def fingerprint(text: bytes) -> bytes:
+    """The KEPT anchors with the least hashes, each as its hash and first place; empty for an empty text."""
     if not text:
-        return ""
+        return b""
     at, hashes = syncmers(text)
     high, first = np.unique((hashes >> np.uint64(32)).astype(np.uint32), return_index=True)
     kept = np.empty(min(KEPT, len(high)), ANCHOR)
     kept["hash"], kept["at"] = high[: len(kept)], np.minimum(at[first[: len(kept)]], 0xFFFFFFFF)
-    return base64.b64encode(kept.tobytes()).decode()
+    return kept.tobytes()
 
 
-def likeness(one: str, other: str) -> float:
+def likeness(one: bytes, other: bytes) -> float:
     """The share of anchors that two fingerprints have in common in the same order, from 0 to 1.
 
     Only hashes up to where both fingerprints are complete count. Two empty texts are alike.
     """
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(base64.b64decode(x), ANCHOR) for x in (one, other))
+    a, b = (np.frombuffer(x, ANCHOR) for x in (one, other))
     if not len(a) or not len(b):
         return 0.0
     complete = min([int(x["hash"][-1]) for x in (a, b) if len(x) == KEPT], default=0xFFFFFFFF)
@@ -81,15 +80,15 @@ def likeness(one: str, other: str) -> float:
     return 2 * len(chain) / (len(a) + len(b))
 
 
-RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+RESULT = "doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
-def compare(doc_id: int, text: str, own: str, following: str, next_print: str) -> tuple:
+def compare(doc_id: int, text: str, own: bytes, following: str, next_print: bytes) -> tuple:
     """One result row: the text against its edited form, whose last half comes from the next text."""
     half = len(text) // 2
     edited = (text[: len(text) - half] + following[:half]).encode()
     changed = fingerprint(edited)
-    return doc_id, len(text), hashlib.sha256(edited).hexdigest(), own, changed, likeness(own, changed), likeness(own, next_print)
+    return doc_id, len(text), hashlib.sha256(edited).digest(), own, changed, likeness(own, changed), likeness(own, next_print)
 
 
 def compare_neighbours(docs: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     afterwards: two rows per task.
     """
     schema = f"{RESULT}, edge int, text string"
-    types = pa.schema([(n, {"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "int": pa.int32()}[t]) for n, t in (x.split() for x in schema.split(", "))])
+    types = pa.schema([(n, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64(), "int": pa.int32()}[t]) for n, t in (x.split() for x in schema.split(", "))])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -132,12 +131,16 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     heads = edges.where("edge = 0").select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"), F.col("fingerprint").alias("next_print"))
 
     @F.udf(f"struct<{RESULT.replace(' ', ':').replace(',:', ',')}>")
-    def across(*pair):
-        return compare(*pair)
+    def across(doc_id, text, own, following, next_print):
+        return compare(doc_id, text, bytes(own), following, bytes(next_print))
 
     pairs = edges.where("edge = 1").join(ends, "doc_id").join(heads, "next_id")
     joined = pairs.select(across("doc_id", "text", "fingerprint", "next_text", "next_print").alias("r")).select("r.*")
-    return found.where("edge is null").drop("edge", "text").union(joined)
+    rows = found.where("edge is null").drop("edge", "text").union(joined)
+    return rows.withColumns({
+        "edited_sha256": F.lower(F.hex("edited_sha256")), "fingerprint": F.base64("fingerprint"),
+        "edited_fingerprint": F.base64("edited_fingerprint"),
+    })
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
