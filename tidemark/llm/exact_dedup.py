@@ -100,7 +100,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     hits = spark.read.parquet(f"{area}/hits")
     kept = hits.where("doc_id = keep_id").select("digest", F.col("body").alias("kept_body"))
     clashing = checkpointed(
-        hits.where("doc_id != keep_id").join(kept, "digest").where("body != kept_body").select("digest").distinct()
+        hits.where("doc_id != keep_id").join(kept, "digest").where("body != kept_body").select("digest")
     )
     result = rows.join(groups, "digest").select("doc_id", "digest", "keep_id", "group_size")
     if not clashing.isEmpty():

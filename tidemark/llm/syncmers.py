@@ -137,9 +137,10 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     pairs = edges.where("edge = 1").join(ends, "doc_id").join(heads, "next_id")
     joined = pairs.select(across("doc_id", "text", "fingerprint", "next_text", "next_print").alias("r")).select("r.*")
     rows = found.where("edge is null").drop("edge", "text").union(joined)
+    in_one_line = lambda c: F.translate(F.base64(c), "\r\n", "")
     return rows.withColumns({
-        "edited_sha256": F.lower(F.hex("edited_sha256")), "fingerprint": F.base64("fingerprint"),
-        "edited_fingerprint": F.base64("edited_fingerprint"),
+        "edited_sha256": F.lower(F.hex("edited_sha256")), "fingerprint": in_one_line("fingerprint"),
+        "edited_fingerprint": in_one_line("edited_fingerprint"),
     })
 
 
