@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tidemark.session import checkpointed
 from tidemark.sources.tables import read_table
 
+SENT_SOURCES = 50_000  # up to so many sources, their places are sent to every task; beyond, they are joined by a shuffle
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -82,7 +84,7 @@ def mixture(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     sized = checkpointed(
         docs.select("doc_id", "source", _name(F.col("source")).alias("name"), word_count(F.col("text")).alias("size"), _order(mix).alias("place"))
     )
-    slices = max(1, round(sized.count() ** 0.5 / 8))
+    slices = max(1, round(sized.count() ** 0.5 / 2))
     rows = sized.withColumn("slice", F.floor(F.col("place") / F.lit(float(1 << 62)) * slices))
     sums = checkpointed(rows.groupBy("name", "slice").agg(F.first("source").alias("source"), F.sum("size").alias("words")))
     sizes = sums.groupBy("name").agg(F.first("source").alias("source"), F.sum("words").alias("source_size"))
@@ -106,12 +108,14 @@ def mixture(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: the rows of ``docs``, each written as often as ``mixture`` says, in the same columns.
 
-    Texts never pass through a shuffle for this: a document is taken once more
-    than the full epochs if it comes no later in the random order than the last
-    one taken of its source, and only those places (one per source) are joined.
+    A document is taken once more than the full epochs if it comes no later in
+    the random order than the last one taken of its source. Only those places, one per source, are joined, so
+    texts stay where they are unless there are very many sources.
     """
     last = F.max(F.when(F.col("copies") > F.col("epochs"), F.struct("place", "doc_id")))
     cuts = checkpointed(mixture(docs, mix).groupBy("name").agg(F.max("epochs").alias("_epochs"), last.alias("_last")))
+    if cuts.count() <= SENT_SOURCES:
+        cuts = F.broadcast(cuts)
     extra = F.coalesce(F.struct(_order(mix).alias("place"), "doc_id") <= F.col("_last"), F.lit(False)).cast("int")
     times = F.array_repeat(F.lit(0), F.col("_epochs").cast("int") + extra)
     return (
