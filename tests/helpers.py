@@ -15,6 +15,7 @@ TABLES = [
     "feed_lines",
     "writer_rows",
     "producer_runs",
+    "run_records",
     "consumer_commits",
     "rotation_policies",
     "events",

@@ -4,12 +4,20 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import norm_rows
 from tidemark.operators import layout
-from tidemark.plans import ingest, producers
+from tidemark.plans import ingest, producers, streams, topics, writers
+from tidemark.plans import layout as layout_plans
 from tidemark.sources.tables import read_table
 
+FOLDER_QUERIES = [
+    "replay_topic_batch", "topic_stream_read", "ingest_topic_audit", "dedup_stream_exactly_once", "label_counts_hourly_stream",
+    "malformed_hourly_stream", "late_drop_window_counts", "rotated_files_stream", "feed_to_topic_bridge",
+]
+
 
 def _files(path, pattern="*.parquet"):
     return sorted(glob.glob(os.path.join(path, "**", "part-*"), recursive=True))
@@ -76,28 +84,66 @@ def test_run_messages_blocks_and_rules(spark):
     assert nums == list(range(25_001))
 
 
-def test_reconciliation_counts_add_up(spark, sf001):
-    out = producers.producer_run_reconciliation(spark, sf001).collect()
-    assert out
-    for r in out:
-        assert r["n_expected"] == r["n_found"] + r["n_missing"]
-        assert 0 <= r["n_found"] <= r["n_expected"]
-
-
-def test_parquet_topic_offsets_continue_and_replays_are_idempotent(spark, scratch):
+def test_every_publish_appends_and_a_replayed_batch_does_not(spark, scratch):
+    from tidemark.plans.streams import bridge_stream
+    from tidemark.sources.tables import FEED_LINE_SCHEMA
     from tidemark.sources.topics import ParquetTopic
+    from tidemark.streaming.runner import batch_folder, write_batch_once
 
     topic = ParquetTopic(path=f"{scratch}/topic", name="t")
-    msgs = spark.createDataFrame([(i, f"stream event legitimate \t {i}") for i in range(50)], "row_id long, value string")
-    topic.publish(msgs, partitions=3)
-    topic.publish(msgs, partitions=3)
-    back = spark.read.parquet(topic.path)
-    assert back.count() == 100
-    per = back.groupBy("partition").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("offset").alias("d"), F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    for r in per.collect():
-        assert r["n"] == r["d"] and r["lo"] == 0 and r["hi"] == r["n"] - 1
-    # replaying the second batch rewrites it unchanged
-    before = sorted(map(tuple, back.select("partition", "offset", "value").collect()))
-    topic.publish_batch(msgs, 1, partitions=3, order=["row_id"])
-    after = sorted(map(tuple, spark.read.parquet(topic.path).select("partition", "offset", "value").collect()))
-    assert after == before
+    msgs = spark.createDataFrame([(i, f"stream event legitimate \t {i}") for i in range(10)], "row_id long, value string")
+    topic.publish(msgs)
+    topic.publish(msgs)
+    assert topic.replay(spark).count() == 20
+    # made-up feed lines, bridged into the topic by two consumers that each start at batch 0
+    lines = spark.range(7).selectExpr("id source_id", "timestamp'2024-03-04' emitted_at", "concat('a\t', id) line")
+    lines.write.parquet(f"{scratch}/feed")
+    for consumer in ("one", "two", "two"):
+        stream = spark.readStream.schema(FEED_LINE_SCHEMA).parquet(f"{scratch}/feed")
+        bridge_stream(stream, topic, f"{scratch}/bad", f"{scratch}/{consumer}")
+    assert topic.replay(spark).count() == 34
+    folder = batch_folder(f"{scratch}/once", 0, "q")
+    write_batch_once(msgs, folder)
+    write_batch_once(msgs.limit(3), folder)
+    assert spark.read.parquet(folder).count() == 10
+
+
+def test_runs_are_published_with_their_own_acks(spark):
+    """A recording topic in place of a broker sees each run's messages with the run's setting."""
+    seen = []
+
+    class Recorder:
+        honours_acks = True
+
+        def __init__(self, acks):
+            self.acks = acks
+
+        def publish(self, df):
+            seen.extend((self.acks, r.acks, r.run_id) for r in df.collect())
+
+    producers.publish_runs(spark.createDataFrame([(1, "0"), (2, "1"), (3, "all"), (4, "1")], "run_id long, acks string"), Recorder)
+    assert sorted(seen) == [("0", "0", 1), ("1", "1", 2), ("1", "1", 4), ("all", "all", 3)]
+
+
+@pytest.mark.parametrize("name", FOLDER_QUERIES)
+def test_streams_read_tables_kept_as_folders(spark, data_root, scratch, name):
+    source = f"{data_root}/sf0.001"
+    for table in ("topic_records", "feed_lines", "writer_rows"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    query = getattr(topics if name == "replay_topic_batch" else streams, name)
+    whole, parts = (norm_rows(query(spark, folder).collect()) for folder in (source, scratch))
+    assert whole and whole == parts
+
+
+@pytest.mark.parametrize("query", [ingest.audit_log_table, ingest.keyed_feed_ingest, layout_plans.shard_by_key, layout_plans.shard_feed_by_source,
+                                   layout_plans.consolidate_per_group, writers.rotated_event_files, streams.rotated_files_stream, streams.topic_stream_read])
+def test_empty_tables_give_empty_results(spark, data_root, scratch, query):
+    for table in ("topic_records", "feed_lines", "writer_rows", "rotation_policies"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    assert query(spark, scratch).collect() == []
+
+
+def test_rotated_files_lie_under_each_sinks_path(spark, data_root, scratch):
+    writers.rotated_event_files(spark, f"{data_root}/sf0.001", out=f"{scratch}/out")
+    used = {r.path.strip("/") for r in writers._with_sink_periods(spark, f"{data_root}/sf0.001", writers._rows(spark, f"{data_root}/sf0.001")).select("path").distinct().collect()}
+    assert used and all(glob.glob(f"{scratch}/out/files/{path}/writer=*/segment=*/*.txt") for path in used)

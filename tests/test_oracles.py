@@ -76,10 +76,9 @@ def test_processing_delay_small_chunks_match_reference(spark, data_root, scale,
     assert_same(consumers.consumer_processing_delay(spark, folder), consumers.CONSUMER_PROCESSING_DELAY_SQL, folder)
 
 
-def test_reconciliation_with_hot_texts_matches_reference(spark, scratch, monkeypatch):
+def test_reconciliation_with_hot_texts_matches_reference(spark, scratch):
     import datetime as dt
 
-    from tidemark.operators import ordered
     from tidemark.plans import producers
 
     # made-up runs and records: 120 runs of 6 messages on one topic, so each text is a key with 120 copies
@@ -92,13 +91,12 @@ def test_reconciliation_with_hot_texts_matches_reference(spark, scratch, monkeyp
     recs = []
     for i in range(900):
         value = texts[(i * 7) % len(texts)].encode() if i % 11 else b"stream event other \t 9"
-        recs.append(("t", i % 3, i, t0, 0, None, value))
+        # run ids 120 and above are unlisted; every seventh record has none, every fifth a null value
+        recs.append(("t", i % 3, i, t0, i % 130 if i % 7 else None, value if i % 5 else None))
     recs += recs[:40]  # redelivered copies
     spark.createDataFrame(
-        recs, "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary"
-    ).write.parquet(f"{scratch}/topic_records.parquet")
-    monkeypatch.setattr(ordered, "SLICE_ROWS", 40)
-    monkeypatch.setattr(ordered, "SMALL_INPUT_BYTES", 0)
+        recs, "topic string, partition int, offset long, timestamp timestamp, run_id long, value binary"
+    ).write.parquet(f"{scratch}/run_records.parquet")
     assert_same(producers.producer_run_reconciliation(spark, scratch), producers.PRODUCER_RUN_RECONCILIATION_SQL, scratch)
 
 

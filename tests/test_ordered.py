@@ -87,3 +87,12 @@ def test_slices_grow_with_key_size(spark):
     sliced = df.join(params, ["k"], "left").withColumn("_slice", _slice_of("t", df.schema["t"].dataType, 100))
     sizes = [r["c"] for r in sliced.where("k = 0").groupBy("_slice").agg(F.count(F.lit(1)).alias("c")).collect()]
     assert len(sizes) >= 150 and max(sizes) <= 300
+
+
+def test_null_keys_are_numbered_when_sliced(spark, monkeypatch):
+    from tidemark.operators import ordered
+
+    monkeypatch.setattr(ordered, "SMALL_INPUT_BYTES", 0)
+    rows = spark.createDataFrame([(None, i) for i in range(30)] + [("k", i) for i in range(30)], "k string, at long")
+    got = ordered.sequence_numbers(rows, ["k"], ["at"], slice_rows=4).collect()
+    assert len(got) == 60 and all(r.seq == r["at"] for r in got)

@@ -68,6 +68,20 @@ def test_rotation_stream_restart_equals_batch_in_arrival_order(spark, scratch):
     assert got == want
 
 
+@pytest.mark.parametrize("files", [1, 256])
+def test_rotation_does_not_depend_on_micro_batches(spark, scratch, files):
+    base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    # made-up rows of one writer whose two files hold every other row
+    rows = [(i, "w", "s", base + dt.timedelta(hours=7 * i), "e", str(i)) for i in range(60)]
+    for part in (1, 0):
+        spark.createDataFrame(rows[part::2], WRITER_ROW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(WRITER_ROW_SCHEMA).option("maxFilesPerTrigger", files).parquet(f"{scratch}/in")
+    run_rotation_stream(stream, f"{scratch}/out", f"{scratch}/ck")
+    batch = rotation_segments(spark.createDataFrame(rows, WRITER_ROW_SCHEMA), "writer", "ts", "row_id", 86_400_000, arrival_order=True)
+    both = [{r.row_id: (r.segment, r.closes) for r in x.collect()} for x in (spark.read.parquet(f"{scratch}/out"), batch)]
+    assert both[0] == both[1]
+
+
 def test_position_merge_is_order_free_and_idempotent(spark, sf001):
     commits = read_table(spark, sf001, "consumer_commits")
     a, b, c = commits.randomSplit([0.3, 0.3, 0.4], seed=4)

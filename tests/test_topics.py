@@ -22,7 +22,7 @@ def test_publish_replay_and_checkpointed_pipeline(spark, scratch):
     topic_publish(first, topic)
     replayed = topic_replay(spark, topic)
     assert replayed.count() == 300
-    assert replayed.where("offset = 0").count() == 1
+    assert replayed.select("value").distinct().count() == 300
     ingest_pipeline(spark, topic, f"{scratch}/run")
     audit = spark.read.parquet(f"{scratch}/run/audit")
     assert audit.count() == 300 and audit.where("stage = 'ingest'").count() == 300

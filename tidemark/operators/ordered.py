@@ -69,6 +69,13 @@ def _as_number(col: Column, dtype: T.DataType) -> Column:
     return col.cast("double")
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys``, where a null key equals a null key as it does in a window's partitions."""
+    named = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(named, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def _slices(df: DataFrame, keys: list[str], order: list[Column | str], slice_rows: int) -> DataFrame | None:
     """Slicing parameters for keys larger than ``slice_rows`` (None when no key is that large).
 
@@ -97,7 +104,7 @@ def _slices(df: DataFrame, keys: list[str], order: list[Column | str], slice_row
     fractions = [(i + 1) / (CUTS + 1) for i in range(CUTS)]
     v = _as_number(F.col(name), dtype)
     cuts = (
-        df.join(large, keys, "left_semi")
+        _join_keys(df, large, keys, "left_semi")
         .withColumn("_v", v)
         .groupBy(*keys)
         .agg(
@@ -164,7 +171,7 @@ def ordered_scan(
         return _scan(df, keys, order, carry, seq, max_before, running_sum, prefix, sliced=False)
     first = order[0]
     side = F.broadcast(cuts) if cuts.count() <= BROADCAST_CUT_KEYS else cuts
-    staged = df.join(side, keys, "left").withColumn("_slice", _slice_of(first, df.schema[first].dataType, limit))
+    staged = _join_keys(df, side, keys, "left").withColumn("_slice", _slice_of(first, df.schema[first].dataType, limit))
     staged = staged.drop("_cuts", "_n", "_lo", "_hi")
     return _scan(staged, keys, order, carry, seq, max_before, running_sum, prefix, sliced=True)
 
@@ -208,7 +215,7 @@ def _scan(df, keys, order, carry, seq, max_before, running_sum, prefix, sliced:
         summary = summary.withColumn(f"_sm_before{i}", F.coalesce(F.sum(f"_sm{i}").over(before), F.lit(0))).drop(f"_sm{i}")
     summary = summary.drop("_n")
 
-    out_df = local.join(summary, ["_slice", *keys], "left")
+    out_df = _join_keys(local, summary, ["_slice", *keys], "left")
     first = F.col("_rn") == 0
     for c in carry:
         out_df = out_df.withColumn(prefix + c, F.when(first, F.col("_before")["_v_" + c]).otherwise(F.col(prefix + c)))

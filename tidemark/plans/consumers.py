@@ -19,7 +19,7 @@ from tidemark.functions import timeutil as TU
 from tidemark.operators.ordered import ordered_scan
 from tidemark.plans import duck as D
 from tidemark.session import checkpointed, work_area
-from tidemark.sources.tables import distinct_records, read_table
+from tidemark.sources.tables import distinct_records, read_table, topic_records
 
 PARTITION_KEY = ["group_id", "topic", "partition"]
 
@@ -113,7 +113,9 @@ FROM n WHERE committed_offset < prev
 
 def _pending(spark: SparkSession, folder: str, cols: list) -> DataFrame:
     pos = latest_positions(_commits(spark, folder)).select(*PARTITION_KEY, F.col("committed_offset").alias("_from"))
-    recs = distinct_records(spark, folder, cols)
+    lowest = checkpointed(pos.groupBy("topic", "partition").agg(F.min("_from").alias("_lowest")))
+    later = topic_records(spark, folder).join(lowest, ["topic", "partition"]).where(F.col("offset") >= F.col("_lowest"))
+    recs = later.select("topic", "partition", "offset", *cols).distinct()
     return recs.join(pos, ["topic", "partition"]).where(F.col("offset") >= F.col("_from"))
 
 

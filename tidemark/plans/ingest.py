@@ -35,7 +35,7 @@ def audit_log_table(spark: SparkSession, folder: str, out: str | None = None) ->
     sinks.audit_log(ops.trace_lines(rows, "write", TRACE), log)
     feeds = ops.parse_lines(read_table(spark, folder, "feed_lines"), "line")
     sinks.audit_log(ops.trace_lines(feeds, "feed", TRACE), log)
-    return spark.read.parquet(log).select("stage", "line")
+    return spark.read.schema("line string, stage string").parquet(log).select("stage", "line")
 
 
 AUDIT_LOG_TABLE_SQL = f"""
@@ -74,8 +74,10 @@ def keyed_feed_ingest(spark: SparkSession, folder: str, out: str | None = None)
     base = out or work_area(spark, "keyed_feed_ingest")
     lines = read_table(spark, folder, "feed_lines")
     keyed_pipeline([lines], f"{base}/audit", f"{base}/quarantine", n=8)
-    back = spark.read.parquet(f"{base}/audit")
-    return back.select(F.col("shard").cast("int"), "stage", "line", "legitimate_event", "legitimate_event_id")
+    back = spark.read.schema(
+        "stage string, line string, legitimate_event string, legitimate_event_id string, shard int"
+    ).parquet(f"{base}/audit")
+    return back.select("shard", "stage", "line", "legitimate_event", "legitimate_event_id")
 
 
 def quarantine_split(records: DataFrame) -> tuple[DataFrame, DataFrame]:

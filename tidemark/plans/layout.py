@@ -20,7 +20,7 @@ def shard_by_key(spark: SparkSession, folder: str) -> DataFrame:
     recs = topic_records(spark, folder)
     out = work_area(spark, "shard_by_key")
     layout.write_sharded(recs, out, ["key"], n=8)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(recs.schema.add("shard", "integer")).parquet(out)
     return back.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("shard").alias("n_shards"))
 
 
@@ -32,7 +32,7 @@ def shard_feed_by_source(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "feed_lines")
     out = work_area(spark, "shard_feed_by_source")
     layout.write_sharded(lines, out, ["source_id"], n=16)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(lines.schema.add("shard", "integer")).parquet(out)
     return back.groupBy("source_id").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("shard").alias("n_shards"))
 
 
@@ -60,7 +60,7 @@ def consolidate_per_group(spark: SparkSession, folder: str) -> DataFrame:
     recs = topic_records(spark, folder)
     out = work_area(spark, "consolidate_per_group")
     layout.write_consolidated(recs, out, ["topic"], ["partition", "offset"])
-    back = spark.read.parquet(out).withColumn("_file", F.input_file_name())
+    back = spark.read.schema(recs.schema).parquet(out).withColumn("_file", F.input_file_name())
     return back.groupBy("topic").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("_file").alias("n_files"))
 
 

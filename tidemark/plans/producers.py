@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import codec as C
-from tidemark.operators.ordered import sequence_numbers
 from tidemark.session import work_area
-from tidemark.sources.tables import distinct_records, read_table
+from tidemark.sources.tables import read_table
 from tidemark.sources.topics import ParquetTopic
 
 BLOCK = 10_000
@@ -59,19 +58,11 @@ def publish_producer_runs(spark: SparkSession, folder: str, out: str | None = No
     root = out or work_area(spark, "publish_producer_runs")
     # A Parquet log keeps every topic in one folder, like one cluster; acks has no meaning for files,
     # while a Kafka deployment passes lambda acks: KafkaTopic(None, options, acks).
-    publish_runs(msgs, lambda acks: _ParquetRunTopic(root))
+    publish_runs(msgs, lambda acks: ParquetTopic(root))
     back = spark.read.parquet(root)
     return back.select("run_id", "topic", "n", "key", "value")
 
 
-class _ParquetRunTopic(ParquetTopic):
-    def __init__(self, root: str):
-        super().__init__(path=root)
-
-    def publish(self, df: DataFrame, partitions: int = 4, timestamp_col: str | None = None) -> None:
-        super().publish(df.drop("acks"), partitions=partitions, timestamp_col=timestamp_col)
-
-
 PUBLISH_PRODUCER_RUNS_SQL = """
 WITH r AS (SELECT run_id, topic, n_messages, coalesce(every, 100) AS every FROM producer_runs WHERE coalesce(every, 100) >= 1),
 g AS (SELECT run_id, topic, every, unnest(range(n_messages)) AS n FROM r)
@@ -82,63 +73,66 @@ FROM g
 """
 
 
+def _run_records(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """The log that the runs publish to, each position once."""
+    return read_table(spark, folder, "run_records").select("topic", "partition", "offset", *columns).distinct()
+
+
 def producer_run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run: messages expected, found in the topic, and missing; plus unmatched records of the topic.
-
-    Records carry no run id, so matching is by multiset per (topic, wire
-    text): the k-th expected copy of a text (runs in start order) matches the
-    k-th keyless record carrying that text. A run's messages that find no
-    record are missing; records of the topic with a standard label that match
-    no run are extra.
-
-    Which record matches which copy never changes a count, so the records
-    side is only counted per (topic, text), merged map-side: the k-th copy is
-    found when k is below that count, and a text has max(0, records - copies)
-    extras. Every run emits the same texts, so a text is a key with one copy
-    per run; copies are ranked with the sliced ordered scan, which splits
-    such keys instead of sorting each in one task.
+    """Messages of a run that the log lacks ("missing") or holds too often or should not hold ("extra"), with how many.
+
+    Published messages count 1 and records of a listed run count -1; what does
+    not sum up to zero per run, topic and value is reported. One aggregation
+    with map-side sums, no join of messages with records.
     """
     runs = read_table(spark, folder, "producer_runs")
-    expected = run_messages(runs).select("run_id", "topic", "started_at", "n", "value")
-    got = distinct_records(spark, folder, ["key", "value"]).where(F.col("key").isNull() & F.col("value").isNotNull())
-    got = got.where(F.col("value").cast("string").startswith("stream event "))
-    n_got = got.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("_got"))
-    ranked = sequence_numbers(expected, ["topic", "value"], ["started_at", "run_id", "n"], out="_k")
-    found = ranked.join(n_got, ["topic", "value"], "left").withColumn("_found", F.col("_k") < F.coalesce("_got", F.lit(0)))
-    per_run = found.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_expected"), F.count(F.when(F.col("_found"), 1)).alias("n_found")
+    sent = run_messages(runs).select("run_id", "topic", "value", F.lit(1).alias("_n"))
+    listed = _run_records(spark, folder, ["run_id", "value"]).join(runs.select("run_id"), "run_id", "left_semi")
+    got = listed.select("run_id", "topic", "value", F.lit(-1).alias("_n"))
+    off = sent.unionByName(got).groupBy("run_id", "topic", "value").agg(F.sum("_n").alias("_n")).where("_n != 0")
+    status = F.when(F.col("_n") > 0, "missing").otherwise("extra")
+    return off.select("run_id", "topic", "value", status.alias("status"), F.abs("_n").alias("n"))
+
+
+PRODUCER_RUN_RECONCILIATION_SQL = """
+WITH r AS (SELECT run_id, topic, n_messages, coalesce(every, 100) AS every FROM producer_runs WHERE coalesce(every, 100) >= 1),
+e AS (SELECT run_id, topic, encode(CASE WHEN n % every = 0 THEN 'stream event illegitimate ' || chr(9) || n::VARCHAR
+                                        ELSE 'stream event legitimate ' || chr(9) || ' ' || n::VARCHAR END) AS value
+      FROM (SELECT run_id, topic, every, unnest(range(n_messages)) AS n FROM r WHERE n_messages > 0)),
+d AS (SELECT DISTINCT topic, partition, "offset", run_id, value FROM run_records WHERE run_id IN (SELECT run_id FROM producer_runs)),
+g AS (SELECT run_id, topic, value, count(*) AS got FROM d GROUP BY ALL)
+SELECT coalesce(e.run_id, g.run_id) AS run_id, coalesce(e.topic, g.topic) AS topic, coalesce(e.value, g.value) AS value,
+       CASE WHEN got IS NULL THEN 'missing' ELSE 'extra' END AS status,
+       CASE WHEN got IS NULL THEN 1 WHEN e.run_id IS NULL THEN got ELSE got - 1 END::BIGINT AS n
+FROM e FULL JOIN g ON e.run_id = g.run_id AND e.topic = g.topic AND e.value = g.value
+WHERE got IS NULL OR e.run_id IS NULL OR got > 1
+"""
+
+
+def publish_to_arrival_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per producer run: how long after the run's start its records reached the log, in milliseconds.
+
+    Records count for the run whose id they carry, in its own topic. A run
+    without records has null latencies.
+    """
+    runs = read_table(spark, folder, "producer_runs").select("run_id", "topic", "started_at")
+    records = _run_records(spark, folder, ["run_id", "timestamp"])
+    took = F.floor((F.unix_micros("timestamp") - F.unix_micros("started_at")) / 1000)
+    found = records.join(runs, ["run_id", "topic"]).select("run_id", took.alias("ms"))
+    stats = found.groupBy("run_id").agg(
+        F.count("*").alias("n"), F.min("ms").alias("min_latency_ms"), F.avg("ms").alias("avg_latency_ms"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY ms)").cast("bigint").alias("p95_latency_ms"), F.max("ms").alias("max_latency_ms"),
     )
-    n_exp = expected.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("_exp"))
-    surplus = F.greatest(F.col("_got") - F.coalesce("_exp", F.lit(0)), F.lit(0))
-    extra = n_got.join(n_exp, ["topic", "value"], "left").groupBy("topic").agg(F.sum(surplus).alias("n_extra_in_topic"))
-    base = valid_runs(runs).select("run_id", "producer", "topic", "started_at", "n_messages")
-    out = base.join(per_run, "run_id", "left").join(extra, "topic", "left")
-    return out.select(
-        "run_id", "producer", "topic", "started_at",
-        F.coalesce("n_expected", F.lit(0)).alias("n_expected"),
-        F.coalesce("n_found", F.lit(0)).alias("n_found"),
-        (F.coalesce("n_expected", F.lit(0)) - F.coalesce("n_found", F.lit(0))).alias("n_missing"),
-        F.coalesce("n_extra_in_topic", F.lit(0)).alias("n_extra_in_topic"),
+    return runs.join(stats, "run_id", "left").select(
+        "run_id", "topic", F.coalesce("n", F.lit(0)).alias("n_records"), "min_latency_ms", "avg_latency_ms", "p95_latency_ms", "max_latency_ms"
     )
 
 
-PRODUCER_RUN_RECONCILIATION_SQL = """
-WITH r AS (SELECT run_id, producer, topic, started_at, n_messages, coalesce(every, 100) AS every
-           FROM producer_runs WHERE coalesce(every, 100) >= 1),
-e AS (SELECT run_id, topic, started_at, n,
-             encode(CASE WHEN n % every = 0 THEN 'stream event illegitimate ' || chr(9) || n::VARCHAR
-                         ELSE 'stream event legitimate ' || chr(9) || ' ' || n::VARCHAR END) AS value
-      FROM (SELECT run_id, topic, started_at, every, unnest(range(n_messages)) AS n FROM r WHERE n_messages > 0)),
-ek AS (SELECT *, row_number() OVER (PARTITION BY topic, value ORDER BY started_at, run_id, n) AS k FROM e),
-g AS (SELECT DISTINCT topic, partition, "offset", value FROM topic_records
-      WHERE key IS NULL AND value IS NOT NULL AND starts_with(value::VARCHAR, 'stream event ')),
-gk AS (SELECT topic, value, row_number() OVER (PARTITION BY topic, value ORDER BY partition, "offset") AS k FROM g),
-m AS (SELECT ek.run_id, gk.topic AS gtopic, gk.k AS gk
-      FROM ek FULL OUTER JOIN gk ON ek.topic = gk.topic AND ek.value = gk.value AND ek.k = gk.k),
-pr AS (SELECT run_id, count(*) AS n_expected, count(gk) AS n_found FROM m WHERE run_id IS NOT NULL GROUP BY run_id),
-ex AS (SELECT gtopic AS topic, count(*) AS n_extra FROM m WHERE run_id IS NULL GROUP BY gtopic)
-SELECT r.run_id, r.producer, r.topic, r.started_at,
-       coalesce(pr.n_expected, 0) AS n_expected, coalesce(pr.n_found, 0) AS n_found,
-       coalesce(pr.n_expected, 0) - coalesce(pr.n_found, 0) AS n_missing, coalesce(ex.n_extra, 0) AS n_extra_in_topic
-FROM r LEFT JOIN pr USING (run_id) LEFT JOIN ex ON ex.topic = r.topic
+PUBLISH_TO_ARRIVAL_LATENCY_SQL = """
+WITH d AS (SELECT DISTINCT topic, partition, "offset", run_id, timestamp FROM run_records),
+l AS (SELECT p.run_id, floor((epoch_us(d.timestamp) - epoch_us(p.started_at)) / 1000)::BIGINT AS ms
+      FROM d JOIN producer_runs p ON p.run_id = d.run_id AND p.topic = d.topic),
+s AS (SELECT run_id, count(*) AS n, min(ms) AS lo, avg(ms) AS mean, quantile_disc(ms, 0.95) AS p95, max(ms) AS hi FROM l GROUP BY run_id)
+SELECT p.run_id, p.topic, coalesce(s.n, 0) AS n_records, lo AS min_latency_ms, mean AS avg_latency_ms, p95 AS p95_latency_ms, hi AS max_latency_ms
+FROM producer_runs p LEFT JOIN s USING (run_id)
 """

@@ -507,3 +507,30 @@ def topic_key_cardinality_per_hour(spark: SparkSession, folder: str) -> DataFram
     hour = TU.truncate_us("timestamp", TU.MICROS_PER_HOUR)
     recs = topic_records(spark, folder).where(F.col("key").isNotNull()).select("topic", hour.alias("hour"), "key")
     return recs.groupBy("topic", "hour").agg(F.approx_count_distinct("key", 0.01).alias("approx_keys"))
+
+
+def merge_latest(stored: DataFrame | None, records: DataFrame) -> DataFrame:
+    """The latest record of each key per log partition, from a table of earlier ones and new records.
+
+    A key whose latest value is null is deleted and leaves the table. Merging
+    the log piece by piece in offset order gives what one merge of all gives,
+    and merging the last piece again changes nothing.
+    """
+    new = records.where(F.col("key").isNotNull()).select("topic", "partition", "key", "offset", "timestamp", "value")
+    rows = new if stored is None else stored.unionByName(new)
+    latest = F.max_by(F.struct("offset", "timestamp", "value"), "offset").alias("r")
+    return rows.groupBy("topic", "partition", "key").agg(latest).where("r.value is not null").select("topic", "partition", "key", "r.*")
+
+
+def latest_state_per_key(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
+    """Each producer key's latest message per log partition, without deleted keys; ``stored`` is the table so far."""
+    return merge_latest(stored, topic_records(spark, folder))
+
+
+LATEST_STATE_PER_KEY_SQL = """
+SELECT topic, partition, key, "offset", timestamp, value FROM (
+  SELECT DISTINCT topic, partition, key, "offset", timestamp, value,
+         max("offset") OVER (PARTITION BY topic, partition, key) AS last
+  FROM topic_records WHERE key IS NOT NULL)
+WHERE "offset" = last AND value IS NOT NULL
+"""

@@ -7,6 +7,8 @@ milliseconds, rounded down, and equal times are ordered by ``row_id``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,18 +148,24 @@ FROM r JOIN writer_rows w USING (row_id) JOIN o USING (row_id)
 def rotated_event_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write each writer's rows as delimited text, one folder per writer and segment, and read them back.
 
-    Each sink's period and delimiter come from its settings; rows with a null
-    field or a line break are quarantined. Files land under
-    ``<out>/files/sink=<sink>/writer=<writer>/segment=<n>/``; a deployment
-    points ``out`` at the shared root of the sinks' paths.
+    Each sink's period, delimiter and path come from its settings (a short
+    table); rows with a null field or a line break are quarantined. Files land
+    under ``<out>/files/<path of the sink>/writer=<writer>/segment=<n>/``.
     """
     base = out or work_area(spark, "rotated_event_files")
     rows = _with_sink_periods(spark, folder, _rows(spark, folder))
-    sinks.rotated_file_sink(
-        rows, f"{base}/files", "writer", "ts", "row_id", "period_ms", sep="delimiter", quarantine=f"{base}/quarantine",
-        folder_by=["sink"],
-    )
-    return sinks.read_rotated(spark, f"{base}/files", ["writer"])
+    good, bad = sinks.writable_rows(rows, ["legitimate_event", "legitimate_event_id"])
+    bad.write.parquet(f"{base}/quarantine")
+    line = F.concat("legitimate_event", "delimiter", "legitimate_event_id").alias("value")
+    rotate(good, "writer", "ts", "row_id", "period_ms").select("path", "writer", "segment", line).write.parquet(f"{base}/lines")
+    lines = spark.read.parquet(f"{base}/lines")
+    paths = [r.path for r in read_table(spark, folder, "rotation_policies").select("path").distinct().collect()]
+    written = []
+    for path in paths:
+        target = f"{base}/files/{path.strip('/')}"
+        lines.where(F.col("path") == path).select("writer", "segment", "value").write.partitionBy("writer", "segment").text(target)
+        written.append(sinks.read_rotated(spark, target, ["writer"]))
+    return reduce(DataFrame.unionAll, written) if written else lines.select("writer", "segment", "value")
 
 
 ROTATED_EVENT_FILES_SQL = _rotation_cte(
@@ -175,7 +183,7 @@ def topic_publish_roundtrip(spark: SparkSession, folder: str, out: str | None =
     rows = _rows(spark, folder).where(F.col("legitimate_event").isNotNull() & F.col("legitimate_event_id").isNotNull())
     msgs = rows.select("row_id", F.concat("legitimate_event", F.lit("\t"), "legitimate_event_id").alias("value"))
     topic = ParquetTopic(path=out or work_area(spark, "topic_publish_roundtrip"), name="writer-events")
-    topic.publish(msgs, partitions=8)
+    topic.publish(msgs)
     back = spark.read.parquet(topic.path)
     return back.select("row_id", "key", "value")
 

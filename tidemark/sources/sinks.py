@@ -73,4 +73,6 @@ def read_rotated(spark, path: str, folders: list[str]) -> DataFrame:
         back = spark.read.text(path)
     finally:
         spark.conf.set(key, before)
+    if "segment" not in back.columns:  # nothing was written
+        back = back.withColumns({c: F.lit(None).cast("string") for c in [*folders, "segment"]})
     return back.select(*folders, F.col("segment").cast("bigint").alias("segment"), "value")

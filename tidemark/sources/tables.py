@@ -56,6 +56,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(folder: str, name: str) -> str:
+    """The table's path as a pattern: a stream source takes a single file only from a pattern, and a folder of parts too."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))

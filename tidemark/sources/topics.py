@@ -20,9 +20,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import sequence_numbers
-from tidemark.sources.tables import RECORD_SCHEMA
-
+from tidemark.sources.tables import RECORD_SCHEMA, table_pattern
+from tidemark.streaming.runner import write_batch
 
 # Rate limits per micro-batch, so that even a first run over a long log is cut
 # into micro-batches of bounded size (an available-now trigger honours them).
@@ -58,12 +57,13 @@ class KafkaTopic:
             opts["topic"] = self.name
         return opts
 
-    def replay(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format("kafka").options(**self.reader_options()).load()
+    def replay(self, spark: SparkSession, starting: str = "earliest") -> DataFrame:
+        """The topic as a table, from ``starting``: "earliest", or a JSON text of offsets per topic and partition."""
+        return spark.read.format("kafka").options(**self.reader_options(starting)).load()
 
-    def stream(self, spark: SparkSession, max_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
-        """The topic as a stream; each micro-batch takes at most ``max_per_trigger`` records."""
-        opts = self.reader_options()
+    def stream(self, spark: SparkSession, max_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER, starting: str = "earliest") -> DataFrame:
+        """The topic as a stream from ``starting``; each micro-batch takes at most ``max_per_trigger`` records."""
+        opts = self.reader_options(starting)
         if max_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
@@ -73,6 +73,10 @@ class KafkaTopic:
         cols = ["key", "value"] + (["topic"] if not self.name and "topic" in out.columns else [])
         out.select(*cols).write.format("kafka").options(**self.writer_options()).save()
 
+    def publish_batch(self, df: DataFrame, batch_id: int, timestamp_col: str | None = None) -> None:
+        """Append one micro-batch of a streaming query; a batch replayed after a failure is sent again."""
+        self.publish(df)
+
     def publish_stream(self, df: DataFrame, checkpoint: str):
         """Start a streaming append of ``key, value`` rows to the topic."""
         out = _to_binary(_to_binary(df, "value"), "key")
@@ -82,106 +86,52 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class ParquetTopic:
-    """A topic kept as a Parquet directory (or a single file) of log records.
+    """A topic kept as Parquet files of log records: a folder, a single file, or a path pattern.
 
-    ``glob`` narrows the files of a shared folder, for reading a log that lives
-    next to other tables. Publishing appends new files; offsets continue per
-    (topic, partition) after the largest one present.
+    Publishing appends files. Only a broker assigns partitions and offsets, so
+    they stay null unless the messages bring their own.
     """
 
     path: str
     name: str | None = None
-    glob: str | None = None
     # file appends are committed atomically per job; there is no broker acknowledgement
     honours_acks = False
 
-    def replay(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(RECORD_SCHEMA)
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
-        df = reader.parquet(self.path)
+    def _only_this(self, df: DataFrame) -> DataFrame:
         return df.where(F.col("topic") == self.name) if self.name else df
 
+    def replay(self, spark: SparkSession) -> DataFrame:
+        return self._only_this(spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path))
+
     def stream(self, spark: SparkSession, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
         """The log as a stream with the record schema; each micro-batch takes at most ``max_files_per_trigger`` files."""
-        reader = spark.readStream.schema(RECORD_SCHEMA)
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
+        reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = reader.parquet(self.path)
-        return df.where(F.col("topic") == self.name) if self.name else df
-
-    def publish(self, df: DataFrame, partitions: int = 1, timestamp_col: str | None = None) -> None:
-        """Append messages as the next batch of the topic.
-
-        ``partition`` is taken from the input when present, else a hash of the
-        key (of the value for keyless messages). Offsets continue per (topic,
-        partition) after the largest one present, numbered in the order of
-        ``run_id``, ``n`` or ``row_id`` when the input has them.
-        """
-        order = [c for c in ("run_id", "n", "row_id") if c in df.columns] or ["value"]
-        latest = self._latest_batch(df.sparkSession)
-        self.publish_batch(df, 0 if latest is None else latest + 1, partitions, order, timestamp_col)
+        return self._only_this(reader.parquet(self.path))
 
-    def publish_batch(self, df: DataFrame, batch_id: int, partitions: int = 1, order: list[str] | None = None,
-                      timestamp_col: str | None = None) -> None:
-        from tidemark.streaming.runner import write_batch_once
-
-        """Append one batch idempotently: a replayed batch rewrites the same files and offsets.
+    def _records(self, df: DataFrame, timestamp_col: str | None) -> DataFrame:
+        """Messages in the record schema, followed by any other columns they have."""
+        msgs = _to_binary(_to_binary(df, "value"), "key")
+        time = F.col(timestamp_col) if timestamp_col else F.current_timestamp()
+        msgs = msgs.withColumn("timestamp", time.cast("timestamp")).withColumn("timestampType", F.lit(0 if timestamp_col else 1))
+        defaults = {"topic": F.lit(self.name or "topic"), "partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("bigint")}
+        msgs = msgs.withColumns({c: v for c, v in defaults.items() if c not in msgs.columns})
+        names = RECORD_SCHEMA.fieldNames()
+        return msgs.select(*names, *[c for c in msgs.columns if c not in names])
 
-        Next offsets per (topic, partition) are kept in a small side table, one
-        version per batch under ``_offsets`` (hidden from readers), so a batch
-        never rescans the log to continue numbering. One writer per topic.
-        """
-        from tidemark.streaming.runner import write_batch_once
+    def publish(self, df: DataFrame, timestamp_col: str | None = None) -> None:
+        """Append messages to the topic; every call appends."""
+        self._records(df, timestamp_col).write.mode("append").parquet(self.path)
 
-        spark = df.sparkSession
-        topic = self.name or "topic"
-        msgs = _to_binary(_to_binary(df, "value"), "key")
-        if "topic" not in msgs.columns:
-            msgs = msgs.withColumn("topic", F.lit(topic))
-        if "partition" not in msgs.columns:
-            msgs = msgs.withColumn("partition", F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int"))
-        ts = F.col(timestamp_col) if timestamp_col else F.current_timestamp()
-        msgs = msgs.withColumn("timestamp", ts.cast("timestamp")).withColumn("timestampType", F.lit(0 if timestamp_col else 1))
-        numbered = sequence_numbers(msgs, ["topic", "partition"], order or ["timestamp", "value"], out="_i")
-        offsets_root = f"{self.path.rstrip('/')}/_offsets"
-        before = self._latest_batch(spark, below=batch_id)
-        prev = spark.read.parquet(f"{offsets_root}/batch={before:012d}") if before is not None else None
-        if prev is not None:
-            numbered = numbered.join(prev, ["topic", "partition"], "left")
-        else:
-            numbered = numbered.withColumn("_next", F.lit(None).cast("bigint"))
-        numbered = numbered.withColumn("offset", F.coalesce(F.col("_next"), F.lit(0)) + F.col("_i"))
-        extra = [c for c in numbered.columns if c not in RECORD_SCHEMA.fieldNames() and c not in ("_i", "_next")]
-        data = numbered.select(*RECORD_SCHEMA.fieldNames(), *extra).persist()
-        write_batch_once(data, f"{self.path.rstrip('/')}/batch={batch_id:012d}")
-        ends = data.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
-        if prev is not None:
-            ends = ends.unionByName(prev).groupBy("topic", "partition").agg(F.max("_next").alias("_next"))
-        write_batch_once(ends, f"{offsets_root}/batch={batch_id:012d}")
-        data.unpersist()
-
-    def _latest_batch(self, spark: SparkSession, below: int | None = None) -> int | None:
-        """The largest batch number with stored offsets (below ``below`` when given), from a folder listing."""
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/_offsets")
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return None
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch="):
-                ids.append(int(name.split("=", 1)[1]))
-        ids = [i for i in ids if below is None or i < below]
-        return max(ids) if ids else None
+    def publish_batch(self, df: DataFrame, batch_id: int, timestamp_col: str | None = None) -> None:
+        """Append one micro-batch of a streaming query; the same batch of the same query is appended once."""
+        write_batch(self._records(df, timestamp_col), self.path, batch_id)
 
 
 def records_topic(folder: str) -> ParquetTopic:
     """The record log kept as ``topic_records.parquet`` in a table folder."""
-    return ParquetTopic(path=folder.rstrip("/"), glob="topic_records.parquet")
+    return ParquetTopic(path=table_pattern(folder, "topic_records"))
 
 
 def topic_stream(spark: SparkSession, topic: KafkaTopic | ParquetTopic) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import codec as ops
-from tidemark.streaming.runner import batch_folder, run_until_caught_up, write_batch_once
+from tidemark.streaming.runner import run_until_caught_up, write_batch
 
 TRACE = "trace: "
 
@@ -47,27 +47,17 @@ def ingest_stream(
         good = batch.where("ok")
         if mode == "audit":
             good = ops.trace_lines(good, stage, TRACE).select("line")
-            write_batch_once(good, batch_folder(out, batch_id, {"stage": stage}))
+            write_batch(good, out, batch_id, {"stage": stage})
         else:
             good = good.select("topic", "partition", "offset", "legitimate_event", "legitimate_event_id")
-            write_batch_once(good, batch_folder(out, batch_id))
+            write_batch(good, out, batch_id)
         bad = batch.where(~F.col("ok")).select("topic", "partition", "offset", "timestamp", F.col("_raw").alias("raw"))
-        write_batch_once(bad, batch_folder(quarantine, batch_id))
+        write_batch(bad, quarantine, batch_id)
         batch.unpersist()
 
     return run_until_caught_up(decoded.writeStream.foreachBatch(write), checkpoint, timeout_s)
 
 
-def dedup_stream(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop redelivered copies on a stream: the first row per key passes, later ones never do.
-
-    Seen keys live in the checkpointed state store, so the guarantee holds
-    across micro-batches and restarts. No watermark is used, because a first
-    delivery may carry a create time hours late and must not be lost.
-    """
-    return records.dropDuplicates(keys)
-
-
 def resume_ingest(records: DataFrame, out: str, root: str, consumer: str, **kwargs):
     """Continue the named consumer from its stored position: the checkpoint lives at ``root/consumer``."""
     return ingest_stream(records, out, f"{out.rstrip('/')}_quarantine", f"{root.rstrip('/')}/{consumer}", **kwargs)

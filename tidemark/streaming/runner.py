@@ -6,7 +6,7 @@ source's rate limits allow, records progress in the checkpoint, and stops.
 Rerunning it on the same checkpoint resumes from the stored position, which
 is how a scheduled job consumes a topic incrementally.
 
-``batch_folder`` gives each micro-batch its own output folder and
+``batch_folder`` gives each micro-batch of each query its own output folder and
 ``write_batch_once`` fills it once: a folder whose write completed (it holds
 ``_SUCCESS``) is left alone when the batch is replayed after a failure, and
 only an unfinished attempt of that same batch is replaced. A replayed batch
@@ -31,10 +31,19 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: fl
     return query
 
 
-def batch_folder(root: str, batch_id: int, partitions: dict[str, str] | None = None) -> str:
-    """``root/[k=v/...]batch=<id>``: one folder per micro-batch (and partition values)."""
+def query_id(spark) -> str:
+    """The id of the streaming query whose ``foreachBatch`` runs now; it belongs to the checkpoint and outlives restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def batch_folder(root: str, batch_id: int, query: str, partitions: dict[str, str] | None = None) -> str:
+    """``root/[k=v/...]query=<id>/batch=<number>``: one folder per streaming query and micro-batch (and partition values).
+
+    Batch numbers start at 0 for each query, so several consumers, or a new one
+    after a lost checkpoint, never meet in a folder.
+    """
     parts = "".join(f"{k}={v}/" for k, v in (partitions or {}).items())
-    return f"{root.rstrip('/')}/{parts}batch={batch_id:012d}"
+    return f"{root.rstrip('/')}/{parts}query={query}/batch={batch_id:012d}"
 
 
 def completed(spark, path: str) -> bool:
@@ -54,7 +63,7 @@ def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partitions: dict[str, str] | None = None, fmt: str = "parquet") -> None:
     """Write this micro-batch's folder under ``root`` once (idempotent on replay)."""
-    write_batch_once(df, batch_folder(root, batch_id, partitions), fmt)
+    write_batch_once(df, batch_folder(root, batch_id, query_id(df.sparkSession), partitions), fmt)
 
 
 # Update-mode outputs write a snapshot of the newest rows after every this many micro-batches.
@@ -101,7 +110,7 @@ def latest_rows_per_key(spark, root: str, key: list[str], schema, upto: int | No
 
 def write_changes(batch: DataFrame, root: str, batch_id: int, key: list[str]) -> None:
     """Write one update-mode micro-batch once, and every ``COMPACT_EVERY`` batches a snapshot once."""
-    write_batch(batch, root, batch_id)
+    write_batch_once(batch, f"{root.rstrip('/')}/batch={batch_id:012d}")
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
         snapshot = latest_rows_per_key(batch.sparkSession, root, key, batch.schema, upto=batch_id)
         write_batch_once(snapshot, f"{root.rstrip('/')}/base={batch_id:012d}")

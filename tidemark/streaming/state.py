@@ -45,9 +45,12 @@ def sequence_stream(df: DataFrame, key: str, order: list[str], out: str = "seq")
     return df.groupBy(key).applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
-def rotation_stream(df: DataFrame, key: str, time: str, arrival: str, period_ms: int) -> DataFrame:
-    """Add ``segment`` and ``closes`` per row, rotating each key in ``arrival`` order with state across batches."""
-    if period_ms < 1:
+def rotation_stream(df: DataFrame, key: str, time: str, arrival: str, period_ms: int | str) -> DataFrame:
+    """Add ``segment`` and ``closes`` per row, rotating each key in ``arrival`` order with state across batches.
+
+    ``period_ms`` is one period, or the column that holds the period of each key.
+    """
+    if not isinstance(period_ms, str) and period_ms < 1:
         raise ValueError("rotation period must be at least 1 ms")
     staged = df.withColumn("_ms", epoch_ms(time))
     schema = T.StructType(list(df.schema.fields) + [T.StructField("segment", T.LongType()), T.StructField("closes", T.BooleanType())])
@@ -58,8 +61,9 @@ def rotation_stream(df: DataFrame, key: str, time: str, arrival: str, period_ms:
         if len(pdf) == 0:
             return
         pdf = pdf.sort_values(arrival, kind="stable").reset_index(drop=True)
+        period = int(pdf[period_ms].iloc[0]) if isinstance(period_ms, str) else period_ms
         anchor, segment = (state.get[0], state.get[1]) if state.exists else (None, 0)
-        seg, closes, anchor, segment = assign_segments(pdf["_ms"].to_numpy(dtype=np.int64), period_ms, anchor, segment)
+        seg, closes, anchor, segment = assign_segments(pdf["_ms"].to_numpy(dtype=np.int64), period, anchor, segment)
         state.update((int(anchor), int(segment)))
         yield pdf.drop(columns=["_ms"]).assign(segment=seg, closes=closes)
 

@@ -9,7 +9,8 @@
   window.
 - ``late_drop_window_counts``: ten-minute label counts with a one-hour
   watermark; records more than an hour behind the latest time seen are
-  dropped and a window is emitted once the watermark passes its end.
+  dropped. Copies of a record share its time, so the state that drops them
+  is cleared by the watermark too.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ def hourly_malformed_counts(records: DataFrame) -> DataFrame:
 
 def late_drop_window_counts(records: DataFrame, window: str = "10 minutes", lateness: str = "1 hour") -> DataFrame:
     """``topic, window_start, window_end, label, n`` with records later than ``lateness`` dropped."""
-    dec = _decoded(records.withWatermark("timestamp", lateness)).where("ok")
+    once = records.withWatermark("timestamp", lateness).dropDuplicates(["topic", "partition", "offset", "timestamp"])
+    dec = _decoded(once).where("ok")
     counted = dec.groupBy("topic", F.window("timestamp", window).alias("w"), "label").agg(F.count(F.lit(1)).alias("n"))
     return counted.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "label", "n")
