@@ -39,17 +39,21 @@ class NoticeFinder:
     """Finds notices with at most one wrong character in ``per_error`` characters.
 
     A notice with up to k errors, cut into k + 1 pieces, has one piece without an
-    error. All pieces are looked up in one pass; the surroundings of each hit are
-    then matched with the notice as a whole, with bounded errors.
+    error. All pieces are looked up in one pass. As an error spoils at most three
+    of the notice's three-letter runs, surroundings of a hit that lack more of
+    them than k errors can spoil hold no match; all others are matched with the
+    notice as a whole, with bounded errors.
     """
 
     def __init__(self, notices: dict[str, str] = NOTICES, per_error: int = 10):
-        self.notices, self.seeds, seeds = [], ahocorasick.Automaton(), {}
+        self.notices, self.runs, self.seeds, seeds = [], [], ahocorasick.Automaton(), {}
         for number, (words, label) in enumerate(notices.items()):
             spelt = words.encode().decode("latin-1")
             errors = len(spelt) // per_error
             pattern = regex.compile(f"(?b)(?:{regex.escape(spelt)}){{e<={errors}}}")
+            runs = [spelt[i : i + 3] for i in range(len(spelt) - 2)]
             self.notices.append((label, len(spelt), errors, pattern))
+            self.runs.append((runs, len(runs) - 3 * errors))
             cuts = [len(spelt) * i // (errors + 1) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 seeds.setdefault(spelt[a:b], []).append((number, b))
@@ -73,7 +77,11 @@ class NoticeFinder:
         found = []
         for number, spans in windows.items():
             label, size, _, pattern = self.notices[number]
+            runs, least = self.runs[number]
             for a, b in spans:
+                there = {text[i : i + 3] for i in range(a, min(b, len(text)) - 2)}
+                if sum(r in there for r in runs) < least:
+                    continue
                 for m in pattern.finditer(text, a, min(b, len(text))):
                     wrong = sum(m.fuzzy_counts)
                     found.append((label, *m.span(), wrong, 1 - wrong / size))
