@@ -7,9 +7,9 @@ A job ``name`` in a plans module is paired with the module constant
 import pytest
 
 from tests.helpers import assert_same
-from tidemark.plans import consumers, events, feeds, ingest, layout, producers, streams, topics, writers
+from tidemark.plans import archive, consumers, events, feeds, ingest, layout, producers, streams, topics, writers
 
-MODULES = [events, topics, feeds, writers, consumers, producers, ingest, layout, streams]
+MODULES = [archive, events, topics, feeds, writers, consumers, producers, ingest, layout, streams]
 
 
 def _pairs():

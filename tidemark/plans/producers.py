@@ -73,6 +73,31 @@ FROM g
 """
 
 
+def finish_interrupted_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish each run's messages that never reached the log, and read them back.
+
+    A message has arrived when a record carries its run id, topic and exact
+    bytes. ``out`` is the log to append to. What it holds counts as arrived
+    too, so running the job again, also after it broke off, appends only what
+    is still missing.
+    """
+    runs = read_table(spark, folder, "producer_runs")
+    msgs = run_messages(runs).select("run_id", "topic", "n", "acks", "key", "value")
+    root = out or work_area(spark, "finish_interrupted_runs")
+    log = ParquetTopic(root)
+    log.publish(msgs.limit(0))  # a new log exists from here on, with its columns
+    message = ["run_id", "topic", "value"]
+    arrived = read_table(spark, folder, "run_records").select(message).unionByName(spark.read.parquet(root).select(message))
+    publish_runs(msgs.join(arrived, message, "left_anti"), lambda acks: log)
+    return spark.read.parquet(root).select("run_id", "topic", "n", "value")
+
+
+FINISH_INTERRUPTED_RUNS_SQL = f"""
+SELECT run_id, topic, n, value FROM ({PUBLISH_PRODUCER_RUNS_SQL}) m
+WHERE NOT EXISTS (SELECT 1 FROM run_records r WHERE r.run_id = m.run_id AND r.topic = m.topic AND r.value = m.value)
+"""
+
+
 def _run_records(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """The log that the runs publish to, each position once."""
     return read_table(spark, folder, "run_records").select("topic", "partition", "offset", *columns).distinct()

@@ -136,15 +136,13 @@ def label_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(*POSITION, C.event_label(text, True).alias("label"), C.event_id_text(text, True).alias("id_text"))
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    # leading ASCII spaces off, then a base-10 integer: sign or digit first, digit
-    # last, and a cast that accepts nothing else in between
-    stripped = F.ltrim("id_text")
-    first, last = F.substring(stripped, 1, 1), F.substring(stripped, -1, 1)
-    numeric = (first.between("0", "9") | first.isin("+", "-")) & last.between("0", "9")
-    std = std.withColumn("n", F.when(numeric, stripped.try_cast("bigint")))
+    # The number as plain decimal text, so ids of any length count: leading spaces, zeros and a plus sign go.
+    digits = F.regexp_extract("id_text", r"^ *[+-]?0*([0-9]+)\z", 1)
+    minus = F.ltrim("id_text").startswith("-") & (digits != "0")
+    std = std.withColumn("n", F.when(digits != "", F.when(minus, F.concat(F.lit("-"), digits)).otherwise(digits)))
     illegit = F.col("label") == C.ILLEGITIMATE
-    mult = F.pmod(F.col("n"), F.lit(100)) == 0
-    expected = F.when(illegit, F.col("n").cast("string")).otherwise(F.concat(F.lit(" "), F.col("n").cast("string")))
+    mult = (F.col("n") == "0") | F.col("n").endswith("00")
+    expected = F.when(illegit, F.col("n")).otherwise(F.concat(F.lit(" "), F.col("n")))
     reason = (
         F.when(F.col("n").isNotNull() & ((illegit & ~mult) | (~illegit & mult)), F.lit("label"))
         .when(F.col("n").isNull() | (F.col("id_text") != expected), F.lit("format"))
@@ -161,13 +159,13 @@ WITH d AS (
   FROM {D.decoded_records_sql('topic, partition, "offset", value')}
   WHERE ok AND label IN ('stream event legitimate ', 'stream event illegitimate ')
 ), n AS (
-  SELECT *, CASE WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN try_cast(s AS BIGINT) END AS n FROM d
+  SELECT *, CASE WHEN regexp_full_match(s, '[+-]?0+') THEN '0'
+                 WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN regexp_replace(regexp_replace(s, '^[+]', ''), '^(-?)0+', '\\1') END AS n FROM d
 ), r AS (
   SELECT *, CASE
-    WHEN n IS NOT NULL AND ((label = 'stream event illegitimate ' AND n % 100 <> 0)
-                            OR (label = 'stream event legitimate ' AND n % 100 = 0)) THEN 'label'
-    WHEN n IS NULL OR id_text <> CASE WHEN label = 'stream event illegitimate ' THEN n::VARCHAR
-                                      ELSE ' ' || n::VARCHAR END THEN 'format'
+    WHEN n IS NOT NULL AND ((label = 'stream event illegitimate ' AND right(n, 2) NOT IN ('0', '00'))
+                            OR (label = 'stream event legitimate ' AND right(n, 2) IN ('0', '00'))) THEN 'label'
+    WHEN n IS NULL OR id_text <> CASE WHEN label = 'stream event illegitimate ' THEN n ELSE ' ' || n END THEN 'format'
   END AS reason FROM n
 )
 SELECT topic, partition, "offset", label AS event, id_text, reason FROM r WHERE reason IS NOT NULL
