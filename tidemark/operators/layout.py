@@ -4,9 +4,8 @@ None of these adds or removes a row; they only decide which file holds it.
 
 - ``shard_column`` / ``write_sharded``: rows with equal keys (single or
   composite; nulls form one group) share one shard folder. A hot key stays
-  whole in its shard, but it is not written by one task: rows are spread over
-  ``files_per_shard`` writers inside the shard by a hash of the whole row, so
-  the write stays parallel whatever the skew.
+  whole in its shard, but it is not written by one task: adaptive execution
+  splits a large shard over several writers once it knows its size.
 - ``write_rebalanced``: a round-robin exchange into exactly ``n`` tasks gives
   ``n`` files whose row counts differ by at most one.
 - ``write_consolidated``: all rows of a group in one file, sorted; this is a
@@ -31,14 +30,14 @@ def shard_by_key(df: DataFrame, keys: list[str], n: int = 8) -> DataFrame:
     return df.withColumn("shard", shard_column(keys, n))
 
 
-def write_sharded(df: DataFrame, out: str, keys: list[str], n: int = 8, files_per_shard: int | None = None, mode: str = "errorifexists") -> None:
-    """Write ``df`` partitioned by ``shard`` folders, each shard written by ``files_per_shard`` tasks."""
-    spark = df.sparkSession
-    per = files_per_shard or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n)
-    sharded = shard_by_key(df, keys, n)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(per))
-    laid = sharded.withColumn("_writer", spread).repartition(n * per, "shard", "_writer").drop("_writer")
-    laid.write.mode(mode).partitionBy("shard").parquet(out)
+def by_shard(df: DataFrame, column: str = "shard") -> DataFrame:
+    """Rows of a shard together in tasks of about equal size: a large shard is split over several, by its bytes."""
+    return df.hint("rebalance", column)
+
+
+def write_sharded(df: DataFrame, out: str, keys: list[str], n: int = 8, mode: str = "errorifexists") -> None:
+    """Write ``df`` partitioned by ``shard`` folders, with as many files in each as its size asks for."""
+    by_shard(shard_by_key(df, keys, n)).write.mode(mode).partitionBy("shard").parquet(out)
 
 
 def rebalance(df: DataFrame, n: int = 8) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import codec as C
+from tidemark.operators.layout import by_shard
 from tidemark.plans import duck as D
 from tidemark.session import work_area
 from tidemark.sources.tables import read_table
@@ -31,8 +32,7 @@ def add_new(rows: DataFrame, path: str) -> DataFrame:
     table = rows.sparkSession.read.schema(rows.schema)
     rows.limit(0).write.mode("append").partitionBy("day").parquet(path)  # a new table exists from here on
     fresh = rows.distinct().join(table.parquet(path).select(IDENTITY), IDENTITY, "left_anti")
-    # Rows of a day go to as few files as their size asks for; a large day is split.
-    fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+    by_shard(fresh, "day").write.mode("append").partitionBy("day").parquet(path)
     return table.parquet(path)
 
 

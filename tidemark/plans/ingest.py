@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import codec as ops
-from tidemark.operators.layout import shard_column
+from tidemark.operators.layout import by_shard, shard_column
 from tidemark.plans import duck as D
 from tidemark.session import work_area
 from tidemark.sources import sinks
@@ -53,8 +53,8 @@ def keyed_pipeline(feeds: list[DataFrame], out: str, quarantine: str | None = No
 
     Rows with an equal (legitimate_event, legitimate_event_id) pair land in the
     same shard whichever feed they came from. Each shard folder is written by
-    several tasks (rows spread by a hash of the whole row), so a hot pair does
-    not serialise the write.
+    as many tasks as its size asks for, so a hot pair does not serialise the
+    write.
     """
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
     good, bad = ops.split_malformed(merged, "line")
@@ -62,11 +62,7 @@ def keyed_pipeline(feeds: list[DataFrame], out: str, quarantine: str | None = No
     parsed = ops.parse_lines(good, "line")
     traced = ops.trace_lines(parsed, stage, TRACE).withColumn("shard", shard_column(["legitimate_event", "legitimate_event_id"], n))
     cols = ["shard", "stage", "line", "legitimate_event", "legitimate_event_id"]
-    spark = merged.sparkSession
-    per = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in parsed.columns]), F.lit(per))
-    laid = traced.withColumn("_w", spread).repartition(n * per, "shard", "_w").select(*cols)
-    laid.write.mode("append").partitionBy("shard").parquet(out)
+    by_shard(traced.select(*cols)).write.mode("append").partitionBy("shard").parquet(out)
 
 
 def keyed_feed_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -466,8 +466,9 @@ def throughput_anomaly_detection(spark: SparkSession, folder: str, threshold: fl
     silent minutes count as zero traffic. The baseline is the topic's median
     per-minute count and the spread its median absolute deviation (scaled to
     match a standard deviation under normal noise), both robust to the very
-    bursts being looked for. A minute is flagged when its robust score
-    ``(n - median) / (1.4826 * MAD)`` exceeds ``threshold`` in either
+    bursts being looked for. Independent arrivals vary by the root of their
+    rate, so the spread is never taken to be less. A minute is flagged when
+    its score ``(n - median) / spread`` exceeds ``threshold`` in either
     direction: ``spike`` above, ``drop`` below. The grid has one row per topic
     and minute, so it grows with the time span, not with the records. The
     per-minute counts feed several branches; they are checkpointed (to the
@@ -482,10 +483,8 @@ def throughput_anomaly_detection(spark: SparkSession, folder: str, threshold: fl
     filled = grid.join(per_minute, ["topic", "minute"], "left").fillna(0, ["n_records"])
     median = filled.groupBy("topic").agg(F.percentile_approx("n_records", 0.5, 10000).alias("baseline"))
     dev = filled.join(median, "topic").withColumn("_dev", F.abs(F.col("n_records") - F.col("baseline")))
-    mad = dev.groupBy("topic").agg(F.percentile_approx("_dev", 0.5, 10000).alias("_mad"), F.avg("_dev").alias("_mean_dev"))
-    scored = dev.join(mad, "topic").withColumn(
-        "spread", F.greatest(F.lit(1.4826) * F.col("_mad"), F.lit(1.2533) * F.col("_mean_dev"), F.lit(1.0))
-    )
+    mad = dev.groupBy("topic").agg(F.percentile_approx("_dev", 0.5, 10000).alias("_mad"))
+    scored = dev.join(mad, "topic").withColumn("spread", F.greatest(F.lit(1.4826) * F.col("_mad"), F.sqrt("baseline"), F.lit(1.0)))
     scored = scored.withColumn("score", (F.col("n_records") - F.col("baseline")) / F.col("spread"))
     flagged = scored.where(F.abs("score") > threshold)
     return flagged.select(

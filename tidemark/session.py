@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job here assumes: UTC for any calendar arithmetic Spark does on
 # its own, adaptive execution for runtime re-planning (partition coalescing,
 # skew splitting, broadcast of small sides measured at runtime), and Arrow for
-# the few Pandas steps.
+# the few Pandas steps. Stream state grows with the log, so it lives on disk.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
