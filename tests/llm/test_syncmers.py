@@ -2,6 +2,7 @@ import base64
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents
@@ -36,6 +37,14 @@ def test_likeness_follows_the_shared_part():
     assert like(other) < 0.05
 
 
+def test_long_texts_that_share_a_passage_share_anchors():
+    passage = prose(7, 200)
+    one, other = (syncmers.fingerprint(f"{prose(i, 20_000)} {passage} {prose(i + 1, 20_000)}".encode()) for i in (8, 10))
+    hashes = [set(np.frombuffer(x, syncmers.ANCHOR)["hash"].tolist()) for x in (one, other)]
+    assert len(hashes[0] & hashes[1]) >= 5
+    assert syncmers.likeness(one, other) > 0
+
+
 @pytest.mark.parametrize("ranges", [1, 3, 8])
 def test_neighbours_match_brute_force(spark, ranges):
     texts = [*ODD_TEXTS, *[prose(i, 20 + i) for i in range(30)]]

@@ -7,14 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpointed
 from tidemark.sources.tables import read_table
 
 LONG, SHORT = 24, 8  # bytes of an anchor, and of the pieces inside it that are compared
-KEPT = 32  # anchors in a fingerprint
+SHARE = 1 << 29  # anchors whose 32-bit hash lies below this are kept: one in eight, one in about 70 bytes
+LEAST = 48  # anchors in the fingerprint of a short text, if it has as many
 ANCHOR = np.dtype([("hash", ">u4"), ("at", ">u4")])
 
 
@@ -50,12 +49,16 @@ def syncmers(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: bytes) -> bytes:
-    """The KEPT anchors with the least hashes, each as its hash and first place; empty for an empty text."""
+    """The anchors with a hash below SHARE, or else the LEAST lowest, each as its hash and first place.
+
+    So fingerprints grow with their texts, and a passage brings the same anchors
+    into the fingerprint of every long text that holds it. An empty text has none.
+    """
     if not text:
         return b""
     at, hashes = syncmers(text)
     high, first = np.unique((hashes >> np.uint64(32)).astype(np.uint32), return_index=True)
-    kept = np.empty(min(KEPT, len(high)), ANCHOR)
+    kept = np.empty(min(max(LEAST, int(np.searchsorted(high, SHARE))), len(high)), ANCHOR)
     kept["hash"], kept["at"] = high[: len(kept)], np.minimum(at[first[: len(kept)]], 0xFFFFFFFF)
     return kept.tobytes()
 
@@ -70,7 +73,7 @@ def likeness(one: bytes, other: bytes) -> float:
     a, b = (np.frombuffer(x, ANCHOR) for x in (one, other))
     if not len(a) or not len(b):
         return 0.0
-    complete = min([int(x["hash"][-1]) for x in (a, b) if len(x) == KEPT], default=0xFFFFFFFF)
+    complete = min([max(SHARE - 1, int(x["hash"][-1])) for x in (a, b) if len(x) >= LEAST], default=0xFFFFFFFF)
     a, b = a[a["hash"] <= complete], b[b["hash"] <= complete]
     _, i, j = np.intersect1d(a["hash"], b["hash"], assume_unique=True, return_indices=True)
     chain: list[int] = []  # the least end of an ordered run of each length
@@ -100,43 +103,36 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     counts as empty. Only ``doc_id`` (unique) and ``text`` are read; an empty
     table gives an empty result.
 
-    Texts are range-partitioned once, and each task walks its range in order. The
-    first and last text of each range are put aside and matched across ranges
-    afterwards: two rows per task.
+    Texts are dealt once into ranges of doc_id, and each task walks its range in
+    order. The first text of each range is also dealt to the range before it, as
+    its end, so nothing but the texts is written between steps.
     """
-    schema = f"{RESULT}, edge int, text string"
-    types = pa.schema([(n, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64(), "int": pa.int32()}[t]) for n, t in (x.split() for x in schema.split(", "))])
+    types = pa.schema([(n, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64()}[t]) for n, t in (x.split() for x in RESULT.split(", "))])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        edge = lambda at, row: (row[0], None, None, row[2], None, None, None, at, row[1])
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for doc_id, text, ends in zip(*batch.columns[:3]):
                 row = (doc_id.as_py(), text.as_py(), fingerprint(text.as_py().encode()))
-                rows.append((*compare(*last, *row[1:]), None, None) if last else edge(0, row))
-                last = row
+                if last:
+                    rows.append(compare(*last, *row[1:]))
+                last = None if ends.as_py() else row
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.types)], schema=types)
-        if last:
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(edge(1, last), types.types)], schema=types)
-
-    order = F.desc("doc_id")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = checkpointed(texts.repartitionByRange(order).sortWithinPartitions(order).mapInArrow(walk, schema))
-    edges = found.where("edge is not null").select("doc_id", "edge", "text", "fingerprint")
-    along = W.orderBy(order, "edge")
-    following = F.coalesce(F.lead("doc_id").over(along), F.max("doc_id").over(W.partitionBy()))
-    ends = edges.select("doc_id", "edge", following.alias("next_id")).where("edge = 1").select("doc_id", "next_id")
-    heads = edges.where("edge = 0").select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"), F.col("fingerprint").alias("next_print"))
-
-    @F.udf(f"struct<{RESULT.replace(' ', ':').replace(',:', ',')}>")
-    def across(doc_id, text, own, following, next_print):
-        return compare(doc_id, text, bytes(own), following, bytes(next_print))
-
-    pairs = edges.where("edge = 1").join(ends, "doc_id").join(heads, "next_id")
-    joined = pairs.select(across("doc_id", "text", "fingerprint", "next_text", "next_print").alias("r")).select("r.*")
-    rows = found.where("edge is null").drop("edge", "text").union(joined)
+
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = docs.agg(F.max("doc_id"), F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [1.0])).first()
+    # The largest doc_id of each range, in falling order.
+    firsts = sorted({cuts[0], *(cuts[1] or [])}, reverse=True)[:ranges] if cuts[0] is not None else [0]
+    own = F.size(F.filter(F.array(*map(F.lit, firsts)), lambda first: first >= F.col("doc_id"))) - 1
+    before = F.when(F.col("doc_id").isin(firsts), F.pmod(own - 1, F.lit(len(firsts))))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), own.alias("own"), before.alias("before"))
+    places = F.array_compact(F.array(
+        F.struct(F.col("own").alias("range"), F.lit(False).alias("ends")), F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("range"), F.lit(True).alias("ends"))),
+    ))
+    dealt = texts.select("doc_id", "text", F.inline(places)).select("doc_id", "text", "ends", "range")
+    rows = dealt.repartitionById(len(firsts), F.col("range")).sortWithinPartitions("ends", F.desc("doc_id")).mapInArrow(walk, RESULT)
     in_one_line = lambda c: F.translate(F.base64(c), "\r\n", "")
     return rows.withColumns({
         "edited_sha256": F.lower(F.hex("edited_sha256")), "fingerprint": in_one_line("fingerprint"),
