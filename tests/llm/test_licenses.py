@@ -34,19 +34,41 @@ def test_exact_phrases_match_brute_force():
 
 def test_notices_with_errors_are_found_and_verified():
     rng, finder = random.Random(2), licenses.NoticeFinder()
-    for notice, label in licenses.NOTICES.items():
-        for errors in range(len(notice) // 10 + 1):
+    plainly = {re.sub(r"[\[\]]", "", n): x for n, x in licenses.NOTICES.items()}
+    for marked, label in licenses.NOTICES.items():
+        notice = re.sub(r"[\[\]]", "", marked)
+        fixed = {i for x in re.findall(r"\[(.*?)\]", marked) for i in range(notice.index(x) - 1, notice.index(x) + len(x) + 1)}
+        for errors in [*range(len(notice) // 10 + 1)] * 5:
             letters = list(notice)
-            for at in rng.sample(range(1, len(letters) - 1), errors):
+            for at in rng.sample([i for i in range(1, len(letters) - 1) if i not in fixed], errors):
                 letters[at] = rng.choice(["", "q", letters[at] + "q"])
             text = " some words before " + "".join(letters) + " and after "
             found = [x for x in finder.find(text) if x[0] == label]
             assert found, (notice, "".join(letters))
             for _, a, b, wrong, like in found:
-                assert min(distance(text[a:b], n) for n, x in licenses.NOTICES.items() if x == label) <= wrong
+                assert min(distance(text[a:b], n) for n, x in plainly.items() if x == label) <= wrong
                 assert 0.9 <= like <= 1
 
 
+def test_words_that_tell_licenses_apart_match_exactly():
+    finder = licenses.NoticeFinder()
+    labels = lambda text: [x[0] for x in finder.find(f" {text} ")]
+    for name in ("bsd", "gpl", "isc", "mits"):
+        assert labels(f"released under the {name} license") == []
+    assert labels("licensed under cc by and more") == labels("licensed under the apache license version 1 1") == []
+    for notice, label in licenses.NOTICES.items():
+        assert labels(re.sub(r"[\[\]]", "", notice)) == [label]
+    assert labels("licensed undr cc by nc and licensed under cc by sa") == ["cc-by-nc", "cc-by-sa"]
+
+
+def test_a_worse_copy_beside_a_better_one_keeps_its_span():
+    worse, better = "released undr the mit license", "released under the mit license"
+    for text in (f" {worse} {better} ", f" {better} {worse} ", f" {worse} {better} {worse} "):
+        found = licenses.NoticeFinder().find(text)
+        assert [x[3] for x in found] == [int("undr" in text[x[1] : x[2]]) for x in found]
+        assert len(found) == text.count("released")
+
+
 def test_other_texts_have_no_notice():
     rng, finder = random.Random(3), licenses.NoticeFinder()
     words = "the under license version of free use public source all terms right permission software any".split()

@@ -1,5 +1,7 @@
 """License notices in texts: exact phrases, and fuzzy search for short notices from exact seeds."""
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import ahocorasick
@@ -12,21 +14,22 @@ from tidemark.sources.tables import read_table
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Openings and short forms of common notices, as lower-case words.
+# Openings and short forms of common notices, as lower-case words. The words in
+# brackets tell a license from others with the same notice.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "released under the mit license": "mit",
+    "licensed under the [apache] license version [2 0]": "apache-2.0",
+    "released under the [mit] license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the gnu general public license": "gpl",
-    "licensed under the gnu lesser general public license": "lgpl",
-    "licensed under the gnu affero general public license": "agpl",
+    "licensed under the [gnu general] public license": "gpl",
+    "licensed under the gnu [lesser] general public license": "lgpl",
+    "licensed under the gnu [affero] general public license": "agpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "subject to the terms of the mozilla public license": "mpl",
-    "licensed under the eclipse public license": "epl",
+    "subject to the terms of the [mozilla] public license": "mpl",
+    "licensed under the [eclipse] public license": "epl",
     "permission to use copy modify and or distribute this software for any purpose": "isc",
-    "licensed under cc by nc": "cc-by-nc",
-    "licensed under cc by sa": "cc-by-sa",
-    "licensed under a creative commons attribution": "cc-by",
+    "licensed under [cc by nc]": "cc-by-nc",
+    "licensed under [cc by sa]": "cc-by-sa",
+    "licensed under a creative commons [attribution]": "cc-by",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "reserved",
 }
@@ -36,24 +39,31 @@ TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 1
 
 
 class NoticeFinder:
-    """Finds notices with at most one wrong character in ``per_error`` characters.
+    """Finds notices with at most one wrong character in ``per_error`` characters, none of them in words in brackets.
 
     A notice with up to k errors, cut into k + 1 pieces, has one piece without an
-    error. All pieces are looked up in one pass. As an error spoils at most three
-    of the notice's three-letter runs, surroundings of a hit that lack more of
-    them than k errors can spoil hold no match; all others are matched with the
-    notice as a whole, with bounded errors.
+    error. All pieces are looked up in one pass. Each hit says where the whole
+    notice would lie, give or take k characters. Surroundings that lack a word in
+    brackets, or more of the notice's three-letter runs than k errors can spoil
+    (three each), hold no match; all others are matched with the notice as a
+    whole, with bounded errors. They are too short for two matches, so none is
+    lost beside a better one.
     """
 
     def __init__(self, notices: dict[str, str] = NOTICES, per_error: int = 10):
         self.notices, self.runs, self.seeds, seeds = [], [], ahocorasick.Automaton(), {}
         for number, (words, label) in enumerate(notices.items()):
-            spelt = words.encode().decode("latin-1")
+            parts = re.split(r" ?\[(.*?)\] ?", words.encode().decode("latin-1"))
+            fixed = [f" {x} " for x in parts[1::2]]
+            spelt = "".join(f" {x} " if i % 2 else x for i, x in enumerate(parts)).strip()
             errors = len(spelt) // per_error
-            pattern = regex.compile(f"(?b)(?:{regex.escape(spelt)}){{e<={errors}}}")
+            loose = lambda x: f"(?:{regex.escape(x)}){{e<={errors}}}" if x else ""
+            exact = lambda x: f"(?<![^ ]){regex.escape(x)}(?![^ ])"
+            # A space beside a fixed word is fixed too.
+            pattern = regex.compile("(?b)" + " ".join(exact(x) if i % 2 else loose(x) for i, x in enumerate(parts) if x))
             runs = [spelt[i : i + 3] for i in range(len(spelt) - 2)]
             self.notices.append((label, len(spelt), errors, pattern))
-            self.runs.append((runs, len(runs) - 3 * errors))
+            self.runs.append((fixed, runs, len(runs) - 3 * errors))
             cuts = [len(spelt) * i // (errors + 1) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 seeds.setdefault(spelt[a:b], []).append((number, b))
@@ -62,30 +72,29 @@ class NoticeFinder:
         self.seeds.make_automaton()
 
     def find(self, text: str) -> list[tuple[str, int, int, int, float]]:
-        """Each notice found in a text of words: label, start, end, errors and likeness (1 less the share of errors)."""
-        windows: dict[int, list[list[int]]] = {}
-        for at, uses in self.seeds.iter(text):
-            for number, end in uses:
-                _, size, errors, _ = self.notices[number]
-                start = max(0, at + 1 - end - errors)
-                there = windows.setdefault(number, [])
-                if there and start <= there[-1][1]:
-                    there[-1][1] = max(there[-1][1], at + 1 - end + size + errors)
-                    there[-1][0] = min(there[-1][0], start)
-                else:
-                    there.append([start, at + 1 - end + size + errors])
-        found = []
-        for number, spans in windows.items():
-            label, size, _, pattern = self.notices[number]
-            runs, least = self.runs[number]
-            for a, b in spans:
-                there = {text[i : i + 3] for i in range(a, min(b, len(text)) - 2)}
-                if sum(r in there for r in runs) < least:
-                    continue
-                for m in pattern.finditer(text, a, min(b, len(text))):
-                    wrong = sum(m.fuzzy_counts)
-                    found.append((label, *m.span(), wrong, 1 - wrong / size))
-        return sorted(set(found), key=lambda x: x[1:])
+        """Each notice found in a text of words, with a space before and after each: label, start, end, errors and likeness (1 less the share of errors).
+
+        Where matches overlap, only the one with the greatest likeness is kept; of equals, the longest, then the first.
+        """
+        places = {(number, at + 1 - end) for at, uses in self.seeds.iter(text) for number, end in uses}
+        found = set()
+        for number, at in places:
+            label, size, errors, pattern = self.notices[number]
+            fixed, runs, least = self.runs[number]
+            a, b = max(0, at - errors), at + size + errors + 1
+            near = text[a:b]
+            if not all(x in near for x in fixed) or sum(r in near for r in runs) < least:
+                continue
+            m = pattern.search(text, a, b)
+            if m and sum(m.fuzzy_counts) <= errors:
+                wrong = sum(m.fuzzy_counts)
+                found.add((label, *m.span(), wrong, 1 - wrong / size))
+        kept: list[tuple[str, int, int, int, float]] = []
+        for x in sorted(found, key=lambda x: (-x[4], x[1] - x[2], x[1], x[0])):
+            at = bisect_left(kept, x[1], key=lambda k: k[1])
+            if (at == 0 or kept[at - 1][2] <= x[1]) and (at == len(kept) or x[2] <= kept[at][1]):
+                kept.insert(at, x)
+        return kept
 
 
 def scan(text: bytes, finder: NoticeFinder) -> tuple[int, list, list]:
