@@ -2,6 +2,7 @@ import hashlib
 import re
 
 import pytest
+import regex
 
 from tests.llm.rows import ODD_TEXTS, documents
 from tidemark.llm import secrets
@@ -22,14 +23,26 @@ def test_candidates_equal_those_of_a_plain_search(spark):
     found = secrets.candidates(documents(spark, texts), "doc_id").collect()
     expected = []
     for i, text in enumerate(texts):
-        for number, m in enumerate(re.finditer(secrets.CANDIDATE, text or "")):
+        for number, m in enumerate(regex.finditer(secrets.CANDIDATE, text or "")):
             if re.search("[0-9]|[a-z][A-Z]", m.group()):
-                ends = [0, *(x.end() for x in re.finditer(secrets.CANDIDATE, text))]
-                after = re.split(secrets.CANDIDATE, text)[number + 1]
-                expected.append((i, number, m.group(), text[ends[number] : m.start()][-48:], after[:24]))
+                after = regex.search(secrets.CANDIDATE, text, pos=m.end())
+                expected.append((i, number, m.group(), text[: m.start()][-48:], text[m.end() : after and after.start()][:24]))
     assert sorted(map(tuple, found)) == expected and len(expected) == 5
 
 
+def test_names_and_short_values(spark):
+    # Credentials made up for the test.
+    cases = {
+        f"GITHUB_ACCESS_TOKEN={KEYS[0]}": (KEYS[0], "GITHUB_ACCESS_TOKEN="),
+        'password = "hu!nt@er$2"': ("hu!nt@er$2", 'password = "'),
+        "DB_PASSWORD=Tr0ub4dor&3!Tr0ub4dor&3 x": ("Tr0ub4dor&3!Tr0ub4dor&3", "DB_PASSWORD="),
+        '{"pwd": "swordfish"}': ("swordfish", '{"pwd": "'),
+        f"Authorization: Bearer {KEYS[1]}": (KEYS[1], "Authorization: Bearer "),
+    }
+    found = secrets.candidates(documents(spark, list(cases)), "doc_id").orderBy("doc_id").collect()
+    assert [(r.finding, r.before) for r in found] == list(cases.values())
+
+
 def test_forest_tells_secrets_from_other_strings(spark):
     model = secrets.learn_secrets(judged(spark), ["header"])
     fresh = [hashlib.sha256(f"new {i}".encode()).hexdigest()[:40] for i in range(20)]

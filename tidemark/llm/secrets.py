@@ -16,14 +16,26 @@ from pyspark.sql import functions as F
 from tidemark.llm.samples import labelled_sample
 from tidemark.session import checkpointed
 
-# At least 16 letters, digits and signs of keys, encoded bytes and generated passwords; base 64 may end in "=".
-CANDIDATE = r"[A-Za-z0-9][A-Za-z0-9_+/.~-]{14,}[A-Za-z0-9]={0,2}"
-
 # Words that stand beside true secrets, beside other random-looking strings, and beside placeholders.
 CREDENTIAL_WORDS = r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
 IDENTIFIER_WORDS = r"commit|sha\d*|md5|hash|digest|checksum|integrity|uuid|revision|etag|\bid\b|\bref\b"
 PLACEHOLDER_WORDS = r"example|sample|dummy|placeholder|changeme|your|xxx|fake|todo"
 
+# A name with a credential word, and the sign that gives it a value.
+ASSIGNS = r"[:=][=>]?\s{0,3}"
+ASSIGNMENT = rf"(?i:{CREDENTIAL_WORDS})[A-Za-z0-9_-]{{0,16}}[\"'`]?\s{{0,3}}{ASSIGNS}"
+
+# What is assigned to such a name: all between quotes, or four or more characters up to a space, bracket or comma.
+VALUE = (
+    rf"(?<=[:=>\s\"'`])(?<={ASSIGNS}[\"'`]?)(?![\s\"'`:=>]|(?i:bearer|basic)\s)(?:(?<={ASSIGNMENT}[\"'`])[^\"'`\r\n]{{4,}}"
+    rf"|(?<={ASSIGNMENT})[^\s\"'`,;()\[\]{{}}<>]{{3,}}[^\s\"'`,;()\[\]{{}}<>.:])"
+)
+
+# Elsewhere, at least 16 letters, digits and signs of keys, encoded bytes and generated passwords; base 64 may end in
+# "=", but a "=" before a value is an assignment.
+CANDIDATE = rf"{VALUE}|[A-Za-z0-9][A-Za-z0-9_+/.~-]{{14,}}[A-Za-z0-9](?:={{1,2}}(?![A-Za-z0-9=]))?"
+BEFORE = 48  # characters before a candidate that are looked at
+
 # Kinds of files, by their paths, whose findings tend to be false.
 TEST_PATHS = r"test|fixture|example|mock|spec|docs?/"
 LOCK_PATHS = r"lock|\.sum$|manifest|checksums"
@@ -60,8 +72,8 @@ def candidates(rows: DataFrame, *keep: str) -> DataFrame:
     """Each string in ``text`` that has the form of a secret.
 
     Columns: those named in ``keep``, number (the candidate's place among the
-    text's strings of that length, from 0), finding, and the text just before
-    and after it.
+    text's strings of that form, from 0), finding, and the text just before
+    it, earlier candidates included, and after it, up to the next one.
     """
     parts = rows.select(
         *keep,
@@ -69,11 +81,17 @@ def candidates(rows: DataFrame, *keep: str) -> DataFrame:
         F.split("text", CANDIDATE, -1).alias("_between"),
     )
     rest = F.slice("_between", F.lit(2), F.greatest(F.size("_between") - 1, F.lit(0)))
-    each = parts.select(*keep, F.posexplode(F.arrays_zip("_found", F.col("_between").alias("_left"), rest.alias("_right"))).alias("number", "_at"))
+    # Each candidate with the text since the one before it; as none is shorter than 4, few of them reach into BEFORE characters.
+    ends = F.zip_with("_found", "_between", lambda found, left: F.right(F.concat(left, F.coalesce(found, F.lit(""))), F.lit(BEFORE)))
+    few = BEFORE // 4
+    earlier = lambda ends, i: F.array_join(F.slice(ends, F.greatest(F.lit(1), i - few + 1), F.least(i, F.lit(few))), "")
+    # The outer array has one element, so that ends are computed once a text.
+    left = F.transform(F.array(ends), lambda ends: F.transform("_between", lambda left, i: F.right(F.concat(earlier(ends, i), left), F.lit(BEFORE))))[0]
+    each = parts.select(*keep, F.posexplode(F.arrays_zip("_found", left.alias("_left"), rest.alias("_right"))).alias("number", "_at"))
     return each.select(
         *keep, "number", F.col("_at._found").alias("finding"),
-        F.right(F.col("_at._left"), F.lit(48)).alias("before"), F.left(F.col("_at._right"), F.lit(24)).alias("after"),
-    ).where(F.col("finding").rlike("[0-9]|[a-z][A-Z]"))
+        F.col("_at._left").alias("before"), F.left(F.col("_at._right"), F.lit(24)).alias("after"),
+    ).where(F.col("finding").rlike("[0-9]|[a-z][A-Z]") | F.col("before").rlike(f"{ASSIGNMENT}[\"'`]?$"))
 
 
 def features(path: Column, dictionary: list[str]) -> dict[str, Column]:
