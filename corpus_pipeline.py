@@ -17,8 +17,13 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a learned language; those without a letter, or that fit no language, go."""
+    """Documents in a learned language; those without a letter, or that fit no language, go.
+
+    Where no document has a ``lang`` to learn from, only those without a letter go.
+    """
     network = language.learn_languages(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.language_of(F.col("text"), network)
     return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 

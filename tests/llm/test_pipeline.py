@@ -25,3 +25,9 @@ def test_run_drops_copies_and_encodes_the_rest(spark, scratch):
     assert not kept & {12, 0}  # of equal texts the longest stays
     assert kept & set(range(1, 14))
     assert not kept & {i for i, t in enumerate(texts()) if not any(c.isalpha() for c in t or "")}
+
+
+def test_documents_without_any_lang_are_kept(spark):
+    docs = documents(spark, texts(), langs=[None] * len(texts()))
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {i for i, t in enumerate(texts()) if any(c.isalpha() for c in t or "")}
