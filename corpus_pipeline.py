@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, exact_dedup, language, mixing, simhash
-from tidemark.session import work_area
+from tidemark.session import checkpointed, work_area
 from tidemark.sources.tables import read_table
 
 # Below this pooled probability no learned language fits a text.
@@ -28,10 +28,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
 
+def drop_repeated_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row, with the longest text, of those with the same doc_id and equal texts without white space."""
+    digest = exact_dedup.sha256(exact_dedup.without_white_space(F.col("text")))
+    keyed, key = docs.withColumn("_digest", digest), ["doc_id", "_digest"]
+    repeated = checkpointed(keyed.groupBy(*key).count().where("count > 1").select(*key))
+    if repeated.isEmpty():
+        return docs
+    longest = F.max(F.struct(F.char_length("text").alias("_size"), *docs.columns)).alias("_row")
+    single = keyed.join(repeated, key, "left_semi").groupBy(*key).agg(longest).select("_row.*").select(*docs.columns)
+    area = work_area(spark, "single-rows")
+    keyed.join(repeated, key, "left_anti").select(*docs.columns).unionByName(single).write.parquet(area)
+    return spark.read.parquet(area)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group with equal texts, also where rows are repeated."""
+    docs = drop_repeated_rows(spark, docs)
+    copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id", F.unhex("text_sha256").alias("_digest"))
+    digest = exact_dedup.sha256(exact_dedup.without_white_space(F.col("text")))
+    return docs.withColumn("_digest", digest).join(copies, ["doc_id", "_digest"], "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

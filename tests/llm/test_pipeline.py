@@ -31,3 +31,11 @@ def test_documents_without_any_lang_are_kept(spark):
     docs = documents(spark, texts(), langs=[None] * len(texts()))
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
     assert kept == {i for i, t in enumerate(texts()) if any(c.isalpha() for c in t or "")}
+
+
+def test_repeated_rows_stay_once(spark):
+    docs = documents(spark, ["one text", "one text", "another", "a third"])
+    other = docs.where("doc_id = 2").selectExpr("cast(1 as long) as doc_id", "text || ' two' as text", "lang", "source", "n_chars")
+    repeated = docs.unionAll(docs).unionAll(docs.where("doc_id = 3")).unionAll(other)
+    kept = corpus_pipeline.drop_exact_copies(spark, repeated, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(0, "one text"), (1, "another two"), (2, "another"), (3, "a third")]
