@@ -30,7 +30,7 @@ def test_held_out_accuracy(spark, data_root):
 @pytest.mark.parametrize("labels", [[0, 1], [1], []])
 def test_odd_texts_and_few_labels(spark, labels):
     docs = documents(spark, ODD_TEXTS * 2)
-    known = docs.withColumn("quality", (docs.doc_id % 2).cast("int"))
-    model = quality.learn_quality(known.where(known.quality.isin(labels)))
+    known = docs.select("doc_id", (docs.doc_id % 2).cast("int").alias("quality"))
+    model = quality.learn_quality(docs, known.where(known.quality.isin(labels)))
     scores = [r.s for r in docs.select(quality.quality_of(docs.text, docs.n_chars, model).alias("s")).collect()]
     assert len(scores) == len(ODD_TEXTS) * 2 and all(0 <= s <= 1 for s in scores)

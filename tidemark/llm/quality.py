@@ -103,12 +103,13 @@ class FactorisationMachine:
                 self.bias -= how.rate * float(error.sum()) / seen_b**0.5
 
 
-def learn_quality(rows: DataFrame, how: Training = Training()) -> FactorisationMachine:
-    """A model of column ``quality`` (0 or 1) from ``text`` and ``n_chars``.
+def learn_quality(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> FactorisationMachine:
+    """A model of column ``quality`` (0 or 1) of ``labels`` from ``text`` and ``n_chars`` of the documents with the same doc_id.
 
-    About 1.1 * how.per_label rows of each label are read, as features; the
-    bias is then set back to how often each label occurs among all rows. Without
-    rows of both labels, the model gives every text the share of label 1 among the rows, each label counted once more.
+    About 1.1 * how.per_label labels of each kind are picked first, and only
+    their documents are read, as features; the bias is then set back to how often
+    each label occurs. Without both labels, the model gives every text the share
+    of label 1, each label counted once more.
     """
 
     @F.pandas_udf("slots array<int>, amounts array<float>")
@@ -116,12 +117,13 @@ def learn_quality(rows: DataFrame, how: Training = Training()) -> FactorisationM
         found = [features(t or b"", s) for t, s in zip(texts, sizes)]
         return pd.DataFrame({"slots": [f[0].astype(np.int32) for f in found], "amounts": [f[1] for f in found]})
 
-    known = rows.where("quality in (0, 1)")
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
     counts = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
     prior = np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
     model = FactorisationMachine(how)
     if len(counts) == 2:
-        sample = labelled_sample(known.select("doc_id", "quality", "text", "n_chars"), "quality", "doc_id", how.per_label)
+        chosen = F.broadcast(labelled_sample(known, "quality", "doc_id", how.per_label))
+        sample = docs.select("doc_id", "text", "n_chars").join(chosen, "doc_id")
         size = F.coalesce(F.col("n_chars").cast("double"), F.lit(0.0))
         found = sorted(sample.select("doc_id", "quality", described(F.col("text").cast("binary"), size).alias("f")).toLocalIterator(), key=lambda r: r.doc_id)
         labels = np.array([r.quality for r in found])
@@ -153,6 +155,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = crc_fold(F.col("doc_id"), 5) == 0
     labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
-    model = learn_quality(docs.select("doc_id", "text", "n_chars").join(labels, "doc_id"))
+    model = learn_quality(docs, labels)
     rows = docs.select("doc_id", held_out.alias("held_out"), quality_of(F.col("text"), F.col("n_chars"), model).alias("score"))
     return rows.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
