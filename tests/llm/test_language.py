@@ -32,6 +32,36 @@ def test_windows_hold_every_byte():
     assert [bytes(rows[owner == i][rows[owner == i] < 256].astype(np.uint8)) for i in range(4)] == texts
 
 
+def plain_shares(net, text):
+    """The mean over all bytes of a text, each window read byte by byte from both ends."""
+    w, size, total = net.weights, net.hidden, 0
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    for at in range(0, len(text), language.WINDOW):
+        symbols = [*text[at : at + language.WINDOW]] + [language.PAD] * (at + language.WINDOW - len(text))
+        states = {}
+        for d, order in (("f", symbols), ("b", symbols[::-1])):
+            h, states[d] = np.zeros(size), []
+            for x in order:
+                given, back = w[f"in_{d}"][x], w[f"re_{d}"] @ h
+                stay, reset = sigmoid(given[:size] + back[:size]), sigmoid(given[size : 2 * size] + back[size : 2 * size])
+                h = stay * h + (1 - stay) * np.tanh(given[2 * size :] + reset * back[2 * size :])
+                states[d].append(h)
+        for x, f, b in zip(symbols, states["f"], states["b"][::-1]):
+            if x != language.PAD:
+                odds = np.exp(w["out_f"] @ f + w["out_b"] @ b + w["bias"][:, 0])
+                total = total + odds / odds.sum()
+    return total / len(text)
+
+
+def test_pooled_shares_match_reading_byte_by_byte(monkeypatch):
+    monkeypatch.setattr(language, "LANES", 3)  # so that the second text is read in several pieces
+    net = language.ByteNetwork(["a", "b", "c"], 4, 1)
+    texts = [b"", bytes(range(256)) * 5, "zażółć gęślą jaźń".encode(), b"x"]
+    found = net.pool(texts)
+    assert not found[0].any()
+    assert found[1:] == pytest.approx(np.array([plain_shares(net, t) for t in texts[1:]]), rel=1e-4)
+
+
 def test_held_out_accuracy(spark, data_root):
     rows = language.document_languages(spark, f"{data_root}/sf0.01")
     known = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("n_chars > 40").select("doc_id", "lang")

@@ -18,8 +18,8 @@ from tidemark.sources.tables import read_table
 
 WORD_END = "</w>"
 NEVER = np.iinfo(np.int64).max
-CHARS_AT_ONCE = 4_000_000
-KNOWN_WORDS = 500_000  # words whose tokens a worker remembers before it starts anew
+CHARS_AT_ONCE = 500_000
+KNOWN_WORDS = 150_000  # words whose tokens a worker remembers before it starts anew
 
 # Texts of these characters are already composed (NFC), and are split here; the tokenizer's own parts split all others.
 PLAIN = regex.compile("[\t\n\r -~¡-¬®-ɏЀ-џ一-鿋‐-‧€]*")

@@ -33,7 +33,7 @@ class Training:
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of all texts as rows of WINDOW symbols, and the index of each row's text."""
     counts = np.array([-(-len(t) // WINDOW) for t in texts], np.int64)
-    rows = np.full((int(counts.sum()), WINDOW), PAD, np.int64)
+    rows = np.full((int(counts.sum()), WINDOW), PAD, np.int16)
     flat, at = rows.reshape(-1), 0
     for t, n in zip(texts, counts.tolist()):
         flat[at : at + len(t)] = np.frombuffer(t, np.uint8)
@@ -41,6 +41,21 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.repeat(np.arange(len(texts)), counts)
 
 
+def pieces(texts: list[bytes], size: int) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The texts a few at a time, long ones cut into pieces of ``size`` bytes; each piece comes with its text's index."""
+    owners, parts, held = [], [], 0
+    for i, t in enumerate(texts):
+        for at in range(0, len(t), size):
+            owners.append(i)
+            parts.append(t[at : at + size])
+            held += len(parts[-1])
+            if held >= size:
+                yield owners, parts
+                owners, parts, held = [], [], 0
+    if parts:
+        yield owners, parts
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     x *= 0.5
     np.tanh(x, out=x)
@@ -99,12 +114,14 @@ class ByteNetwork:
 
     def pool(self, texts: list[bytes]) -> np.ndarray:
         """Each text's language probabilities: the mean over its positions; zeros for an empty text."""
-        rows, owner = windows(texts)
         total = np.zeros((len(texts), len(self.languages)))
-        for at in range(0, len(rows), LANES):
-            steps = np.ascontiguousarray(rows[at : at + LANES].T)
-            sums = (self.label(steps) * (steps != PAD)[:, None]).sum(axis=0)
-            np.add.at(total, owner[at : at + LANES], sums.T)
+        for owners, parts in pieces(texts, LANES * WINDOW):
+            rows, owner = windows(parts)
+            owner = np.array(owners)[owner]
+            for at in range(0, len(rows), LANES):
+                steps = np.ascontiguousarray(rows[at : at + LANES].T)
+                sums = (self.label(steps) * (steps != PAD)[:, None]).sum(axis=0)
+                np.add.at(total, owner[at : at + LANES], sums.T)
         return total / np.maximum(1, [[len(t)] for t in texts])
 
     def gradients(self, rows: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
