@@ -64,7 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids: doc_id, source, n_tokens, ids."""
-    tokens = bpe.tokens_of(F.col("text"), bpe.read_definition())
+    tokens = bpe.tokens_of(F.col("text"), bpe.read_definition(), decode=False)
     return docs.select("doc_id", "source", tokens["ids"].alias("ids")).select(
         "doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids"
     )

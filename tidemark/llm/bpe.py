@@ -216,13 +216,13 @@ def read_definition(path: str | None = None) -> str:
         return f.read()
 
 
-def tokens_of(text: Column, definition: str) -> Column:
-    """A struct (ids, decoded) for a text: its token ids and the text decoded from them.
+def tokens_of(text: Column, definition: str, decode: bool = True) -> Column:
+    """A struct (ids, decoded) for a text: its token ids and, unless ``decode`` is false, the text decoded from them.
 
     Null and empty texts, and those of white space alone, have no ids and decode to an empty text.
     """
 
-    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>" if decode else "struct<ids:array<int>>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = vocabulary(definition)
         for batch in batches:
@@ -236,7 +236,8 @@ def tokens_of(text: Column, definition: str) -> Column:
             ids += bpe.encode(part)
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
-            yield pa.StructArray.from_arrays([lists, pa.array(map(bpe.decode, ids), pa.string())], ["ids", "decoded"])
+            decoded = [pa.array(map(bpe.decode, ids), pa.string())] if decode else []
+            yield pa.StructArray.from_arrays([lists, *decoded], ["ids", "decoded"][: 1 + decode])
 
     return tokens(text)
 
