@@ -7,9 +7,9 @@ A job ``name`` in a plans module is paired with the module constant
 import pytest
 
 from tests.helpers import assert_same
-from tidemark.plans import archive, consumers, events, feeds, ingest, layout, producers, streams, topics, writers
+from tidemark.plans import archive, consumers, events, feeds, ingest, layout, producers, restarts, streams, topics, writers
 
-MODULES = [archive, events, topics, feeds, writers, consumers, producers, ingest, layout, streams]
+MODULES = [archive, events, topics, feeds, writers, consumers, producers, ingest, layout, restarts, streams]
 
 
 def _pairs():
@@ -27,7 +27,7 @@ def _pairs():
 PAIRS = _pairs()
 
 # Jobs that write thousands of small folders are checked at one scale only.
-SLOW = {"rotated_event_files"}
+SLOW = {"rotated_event_files", "rotated_sink_stream"}
 
 
 def test_pairs_found():

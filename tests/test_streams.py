@@ -7,12 +7,16 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same, norm_rows
 from tidemark.operators.ordered import sequence_numbers
 from tidemark.operators.rotation import rotation_segments
+from tidemark.plans import restarts
 from tidemark.plans.consumers import merge_positions
 from tidemark.plans.streams import run_rotation_stream
 from tidemark.sources.tables import RECORD_SCHEMA, WRITER_ROW_SCHEMA, read_table
+from tidemark.streaming import groups
 from tidemark.streaming.ingest import ingest_stream
+from tidemark.streaming.rotation import silence_reports, watch_silence
 from tidemark.streaming.runner import run_until_caught_up
 from tidemark.streaming.state import sequence_stream
 
@@ -37,6 +41,14 @@ def test_ingest_resumes_from_stored_position(spark, sf001, scratch):
     assert run() == (n2, q2)
 
 
+def test_ingest_snapshots_after_each_restart(spark, sf001):
+    snaps = restarts.ingest_restart_snapshots(spark, sf001)
+    cut = "WHERE timestamp < TIMESTAMPTZ '2024-03-09 00:00:00+00'"
+    assert_same(snaps[0], restarts.INGEST_RESTART_RESUME_SQL.replace("FROM topic_records", f"FROM topic_records {cut}"), sf001)
+    assert_same(snaps[1], restarts.INGEST_RESTART_RESUME_SQL, sf001)
+    assert norm_rows(snaps[2].collect()) == norm_rows(snaps[1].collect())
+
+
 def test_sequence_stream_equals_batch(spark, scratch):
     rng = random.Random(1)
     base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
@@ -82,6 +94,68 @@ def test_rotation_does_not_depend_on_micro_batches(spark, scratch, files):
     assert both[0] == both[1]
 
 
+def group_positions(spark, scratch, steps):
+    """Positions of two made-up groups after each step of new records."""
+    commits = spark.createDataFrame([("a", "t", 0, 2), ("b", "t", 0, 0), ("b", "t", 1, 7)], "group_id string, topic string, partition int, committed_offset long")
+    found = []
+    for i, offsets in enumerate(steps):
+        rows = [(None, b"event\t1" if o % 3 else b"bad", "t", 0, o, dt.datetime(2024, 3, 4), 0) for o in offsets]
+        spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{scratch}/log/p={i}")
+        stream = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/log")
+        found.append(sorted(tuple(r) for r in groups.resume_groups(stream, commits, f"{scratch}/groups").collect()))
+    return found
+
+
+def taken(spark, scratch):
+    return [sorted((r.group_id, r.offset) for r in rows.collect()) for rows in groups.group_records(spark, f"{scratch}/groups")]
+
+
+def test_groups_read_on_from_their_own_positions(spark, scratch):
+    found = group_positions(spark, scratch, [[0, 1, 2, 3, 3], [2, 3], [4, 6]])
+    first = [("a", "t", 0, 2, 4, 1, 1), ("b", "t", 0, 0, 4, 2, 2), ("b", "t", 1, 7, 7, 0, 0)]
+    assert found[:2] == [first, first]  # redelivered records are not read again
+    assert found[2] == [("a", "t", 0, 2, 7, 2, 2), ("b", "t", 0, 0, 7, 3, 3), ("b", "t", 1, 7, 7, 0, 0)]
+    assert taken(spark, scratch) == [[("a", 2), ("a", 4), ("b", 1), ("b", 2), ("b", 4)], [("a", 3), ("a", 6), ("b", 0), ("b", 3), ("b", 6)]]
+
+
+def test_stop_between_records_and_positions_loses_and_repeats_nothing(spark, scratch, monkeypatch):
+    store, calls = groups.store_positions, []
+
+    def fail_once(positions, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise OSError("stopped before the positions were stored")
+        store(positions, path)
+
+    monkeypatch.setattr(groups, "store_positions", fail_once)
+    with pytest.raises(Exception, match="stopped before"):
+        group_positions(spark, scratch, [[0, 1, 2, 3]])
+    assert taken(spark, scratch) == [[], []]
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{scratch}/log/none")
+    stream = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/log")
+    positions = groups.resume_groups(stream, None, f"{scratch}/groups").collect()
+    assert sorted(tuple(r) for r in positions) == [("a", "t", 0, 2, 4, 1, 1), ("b", "t", 0, 0, 4, 2, 2), ("b", "t", 1, 7, 7, 0, 0)]
+    assert taken(spark, scratch) == [[("a", 2), ("b", 1), ("b", 2)], [("a", 3), ("b", 0), ("b", 3)]]
+
+
+def test_each_silence_is_reported_once(spark, scratch):
+    def run(i, rows):
+        hours = [(w, "s", dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h), n, p) for n, w, h, p in rows]
+        schema = "writer string, sink string, ts timestamp, row_id long, period_ms long"
+        spark.createDataFrame(hours, schema).write.parquet(f"{scratch}/in/p={i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+        found = watch_silence(stream, f"{scratch}/watch", ["writer", "sink"], "ts", "row_id", "period_ms").collect()
+        reports = silence_reports(spark, f"{scratch}/watch").collect()
+        return sorted((r.writer, r.segment, r.overdue_ms) for r in found), sorted((r.writer, r.segment) for r in reports)
+
+    hour = 3_600_000
+    assert run(0, [(0, "a", 0, hour), (1, "b", 0, 9 * hour), (2, "b", 3, 9 * hour)]) == ([("a", 0, 2 * hour)], [("a", 0)])
+    # a row that nobody may write moves the time on; "a" was reported before
+    assert run(1, [(3, "c", 10, None)]) == ([("a", 0, 9 * hour), ("b", 0, hour)], [("a", 0), ("b", 0)])
+    assert run(2, [(4, "a", 10, hour)]) == ([("b", 0, hour)], [("a", 0), ("b", 0)])
+    assert run(3, [(5, "b", 12, 9 * hour)]) == ([("a", 1, hour)], [("a", 0), ("a", 1), ("b", 0)])
+
+
 def test_position_merge_is_order_free_and_idempotent(spark, sf001):
     commits = read_table(spark, sf001, "consumer_commits")
     a, b, c = commits.randomSplit([0.3, 0.3, 0.4], seed=4)

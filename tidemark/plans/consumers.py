@@ -20,6 +20,8 @@ from tidemark.operators.ordered import ordered_scan
 from tidemark.plans import duck as D
 from tidemark.session import checkpointed, work_area
 from tidemark.sources.tables import distinct_records, read_table, topic_records
+from tidemark.sources.topics import records_topic
+from tidemark.streaming.groups import resume_groups
 
 PARTITION_KEY = ["group_id", "topic", "partition"]
 
@@ -171,6 +173,27 @@ SELECT p.group_id, p.topic, p.partition, r."offset", r.timestamp, r.value
 FROM p JOIN r ON r.topic = p.topic AND r.partition = p.partition AND r."offset" >= p.committed_offset
 """
 
+
+def resume_consumer_groups(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every group reads on from its latest commit, and its positions after catching up are stored and returned.
+
+    The log is read without a limit per micro-batch, as its files do not follow
+    the order of offsets.
+    """
+    records = records_topic(folder).stream(spark, max_files_per_trigger=None)
+    return resume_groups(records, latest_positions(_commits(spark, folder)), out or work_area(spark, "resume_consumer_groups"))
+
+
+RESUME_CONSUMER_GROUPS_SQL = f"""
+WITH p AS ({_POSITIONS_SQL}),
+r AS {D.decoded_records_sql('topic, partition, "offset", value')}
+SELECT p.group_id, p.topic, p.partition, p.committed_offset AS start_offset,
+       coalesce(max(r."offset") + 1, p.committed_offset) AS next_offset,
+       count(*) FILTER (WHERE r.ok) AS n_good, count(*) FILTER (WHERE NOT r.ok) AS n_bad
+FROM p LEFT JOIN r ON r.topic = p.topic AND r.partition = p.partition AND r."offset" >= p.committed_offset
+GROUP BY p.group_id, p.topic, p.partition, p.committed_offset
+"""
+
 # ---------------------------------------------------------------- processing delay
 
 # Records are matched to commits in chunks of this many offsets of a partition.
@@ -447,5 +470,5 @@ SELECT st.group_id, st.topic, st.partition, st.stuck_offset, st.stall_start, st.
 FROM st JOIN d ON d.topic = st.topic AND d.partition = st.partition AND d."offset" >= st.stuck_offset
                AND d.timestamp >= st.stall_start AND d.timestamp < st.stall_end
 WHERE epoch_us(st.stall_end) - epoch_us(st.stall_start) >= 3600000000
-GROUP BY ALL
+GROUP BY p.group_id, p.topic, p.partition, p.committed_offset
 """

@@ -83,7 +83,7 @@ WITH RECURSIVE o AS (
 _ROTATION_CTE = _rotation_cte()
 
 # Sink settings with the period in ms (32-bit float product, cut to an integer); unusable periods are null.
-_SINK_PERIODS_SQL = """
+SINK_PERIODS_SQL = """
 SELECT sink, delimiter, CASE WHEN p >= 1 THEN p END AS period_ms FROM (
   SELECT sink, delimiter, trunc(period_count::FLOAT * (CASE upper(trim(unit))
       WHEN 'SECONDS' THEN 1000 WHEN 'MINUTES' THEN 60000 WHEN 'HOURS' THEN 3600000 WHEN 'DAYS' THEN 86400000 END)::FLOAT)::BIGINT AS p
@@ -138,7 +138,7 @@ def rotation_by_sink_policy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROTATION_BY_SINK_POLICY_SQL = _rotation_cte(
-    f"SELECT w.*, p.period_ms FROM writer_rows w JOIN ({_SINK_PERIODS_SQL}) p USING (sink) WHERE p.period_ms IS NOT NULL"
+    f"SELECT w.*, p.period_ms FROM writer_rows w JOIN ({SINK_PERIODS_SQL}) p USING (sink) WHERE p.period_ms IS NOT NULL"
 ) + """
 SELECT r.row_id, r.writer, w.sink, o.period_ms, r.segment, r.closes
 FROM r JOIN writer_rows w USING (row_id) JOIN o USING (row_id)
@@ -149,7 +149,8 @@ def rotated_event_files(spark: SparkSession, folder: str, out: str | None = None
     """Write each writer's rows as delimited text, one folder per writer and segment, and read them back.
 
     Each sink's period, delimiter and path come from its settings (a short
-    table); rows with a null field or a line break are quarantined. Files land
+    table); rows with a null field or a line break are quarantined. The lines are
+    laid out by path first, so that each path's write reads only its own. Files land
     under ``<out>/files/<path of the sink>/writer=<writer>/segment=<n>/``.
     """
     base = out or work_area(spark, "rotated_event_files")
@@ -157,8 +158,8 @@ def rotated_event_files(spark: SparkSession, folder: str, out: str | None = None
     good, bad = sinks.writable_rows(rows, ["legitimate_event", "legitimate_event_id"])
     bad.write.parquet(f"{base}/quarantine")
     line = F.concat("legitimate_event", "delimiter", "legitimate_event_id").alias("value")
-    rotate(good, "writer", "ts", "row_id", "period_ms").select("path", "writer", "segment", line).write.parquet(f"{base}/lines")
-    lines = spark.read.parquet(f"{base}/lines")
+    rotate(good, "writer", "ts", "row_id", "period_ms").select("path", "writer", "segment", line).write.partitionBy("path").parquet(f"{base}/lines")
+    lines = spark.read.schema("writer string, segment long, value string, path string").parquet(f"{base}/lines")
     paths = [r.path for r in read_table(spark, folder, "rotation_policies").select("path").distinct().collect()]
     written = []
     for path in paths:
@@ -169,12 +170,12 @@ def rotated_event_files(spark: SparkSession, folder: str, out: str | None = None
 
 
 ROTATED_EVENT_FILES_SQL = _rotation_cte(
-    f"""SELECT w.*, p.period_ms, p.delimiter FROM writer_rows w JOIN ({_SINK_PERIODS_SQL}) p USING (sink)
+    f"""SELECT w.*, p.period_ms, p.delimiter FROM writer_rows w JOIN ({SINK_PERIODS_SQL}) p USING (sink)
     WHERE p.period_ms IS NOT NULL AND legitimate_event IS NOT NULL AND legitimate_event_id IS NOT NULL
       AND NOT regexp_matches(legitimate_event || legitimate_event_id, '[\\r\\n]')"""
 ) + """
 SELECT r.writer, r.segment, w.legitimate_event || p.delimiter || w.legitimate_event_id AS value
-FROM r JOIN writer_rows w USING (row_id) JOIN (""" + _SINK_PERIODS_SQL + """) p ON p.sink = w.sink
+FROM r JOIN writer_rows w USING (row_id) JOIN (""" + SINK_PERIODS_SQL + """) p ON p.sink = w.sink
 """
 
 

@@ -8,7 +8,7 @@ segment), with rows cut into segments by the elapsed-time rotation rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.rotation import rotation_segments
@@ -25,13 +25,18 @@ def has_line_break(col: str):
     return F.col(col).contains("\n") | F.col(col).contains("\r")
 
 
-def writable_rows(df: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``(good, quarantined)``: rows with a null field or a field holding CR or LF cannot be written as one text line."""
-    bad = F.lit(False)
+def is_writable(fields: list[str]) -> Column:
+    """False for rows with a null field or a field holding CR or LF: they cannot be written as one text line."""
+    good = F.lit(True)
     for f in fields:
-        bad = bad | F.col(f).isNull() | has_line_break(f)
-    flagged = df.withColumn("_bad", bad)
-    return flagged.where(~F.col("_bad")).drop("_bad"), flagged.where(F.col("_bad")).drop("_bad")
+        good = good & F.col(f).isNotNull() & ~has_line_break(f)
+    return F.coalesce(good, F.lit(False))
+
+
+def writable_rows(df: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(good, quarantined)``: rows that can be written as one text line, and the others."""
+    flagged = df.withColumn("_good", is_writable(fields))
+    return flagged.where(F.col("_good")).drop("_good"), flagged.where(~F.col("_good")).drop("_good")
 
 
 def rotated_file_sink(

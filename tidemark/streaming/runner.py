@@ -18,12 +18,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None):
     """Start ``writer`` on ``checkpoint`` with an available-now trigger and wait until it stops."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return wait_until_caught_up(start_catching_up(writer, checkpoint), timeout_s)
+
+
+def start_catching_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def wait_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     exc = query.exception()
     if exc is not None:

@@ -1,18 +1,11 @@
-"""Stateful streaming operators with per-key state kept in the checkpoint.
-
-Both operators use ``applyInPandasWithState``: Spark groups each micro-batch
-by key, hands over that key's new rows (possibly in several chunks) together
-with the key's state, and stores the updated state with the checkpoint. The
-state is one or two numbers per key, so keys should be sources or writers.
-
-- ``sequence_stream``: numbers each source's rows 0, 1, 2, ... across
-  micro-batches and restarts, in (time, text) order within a micro-batch.
-- ``rotation_stream``: the elapsed-time rotation rule in arrival order,
-  carrying (anchor, segment) per writer, so a stop and restart changes nothing.
-
-Stream output equals the batch result when each key's rows arrive in order
-across micro-batches; a late row takes the next number or joins the open
-segment.
+"""Row numbers on a stream, with one counter per key kept in the checkpoint.
+
+``sequence_stream`` uses ``applyInPandasWithState``: Spark groups each
+micro-batch by key, hands over that key's new rows (possibly in several chunks)
+together with the key's counter, and stores the new counter with the checkpoint.
+Rows are numbered 0, 1, 2, ... across micro-batches and restarts, in (time, text)
+order within a micro-batch. That equals the batch result when each key's rows
+arrive in order across micro-batches; a late row takes the next number.
 """
 
 from __future__ import annotations
@@ -23,9 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidemark.functions.timeutil import epoch_ms
-from tidemark.operators.rotation import assign_segments
-
 
 def sequence_stream(df: DataFrame, key: str, order: list[str], out: str = "seq") -> DataFrame:
     """Add ``out``: a per-key counter continued from the key's state (nulls sort first in ``order``)."""
@@ -43,29 +33,3 @@ def sequence_stream(df: DataFrame, key: str, order: list[str], out: str = "seq")
         yield pdf
 
     return df.groupBy(key).applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def rotation_stream(df: DataFrame, key: str, time: str, arrival: str, period_ms: int | str) -> DataFrame:
-    """Add ``segment`` and ``closes`` per row, rotating each key in ``arrival`` order with state across batches.
-
-    ``period_ms`` is one period, or the column that holds the period of each key.
-    """
-    if not isinstance(period_ms, str) and period_ms < 1:
-        raise ValueError("rotation period must be at least 1 ms")
-    staged = df.withColumn("_ms", epoch_ms(time))
-    schema = T.StructType(list(df.schema.fields) + [T.StructField("segment", T.LongType()), T.StructField("closes", T.BooleanType())])
-    state_schema = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("segment", T.LongType())])
-
-    def step(key_tuple, chunks, state):
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        if len(pdf) == 0:
-            return
-        pdf = pdf.sort_values(arrival, kind="stable").reset_index(drop=True)
-        period = int(pdf[period_ms].iloc[0]) if isinstance(period_ms, str) else period_ms
-        anchor, segment = (state.get[0], state.get[1]) if state.exists else (None, 0)
-        seg, closes, anchor, segment = assign_segments(pdf["_ms"].to_numpy(dtype=np.int64), period, anchor, segment)
-        state.update((int(anchor), int(segment)))
-        yield pdf.drop(columns=["_ms"]).assign(segment=seg, closes=closes)
-
-    return staged.groupBy(key).applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
