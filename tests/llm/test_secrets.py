@@ -3,6 +3,7 @@ import re
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents
 from tidemark.llm import secrets
@@ -24,7 +25,7 @@ def test_candidates_equal_those_of_a_plain_search(spark):
     expected = []
     for i, text in enumerate(texts):
         for number, m in enumerate(regex.finditer(secrets.CANDIDATE, text or "")):
-            if re.search("[0-9]|[a-z][A-Z]", m.group()):
+            if re.search(secrets.MIXED, m.group()):
                 after = regex.search(secrets.CANDIDATE, text, pos=m.end())
                 expected.append((i, number, m.group(), text[: m.start()][-48:], text[m.end() : after and after.start()][:24]))
     assert sorted(map(tuple, found)) == expected and len(expected) == 5
@@ -72,3 +73,21 @@ def test_empty_tables(spark):
 def test_common_words_come_in_order_of_use(spark):
     docs = documents(spark, ["Tree tree house", "tree house boat oak", None])
     assert secrets.common_words(docs, secrets.Training(dictionary_words=2)) == ["tree", "house"]
+
+
+def test_held_out_findings(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/secret_findings.parquet")
+    words = secrets.common_words(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet"))
+    held_out = F.crc32("finding") % 3 == 0
+    model = secrets.learn_secrets(rows.where(~held_out), words)
+    judged = secrets.judge(secrets.judged_findings(rows.where(held_out)), model)
+    right = judged.select(F.avg(((F.col("score") >= 0.5) == (F.col("label") == 1)).cast("int")).alias("right"), F.count("*").alias("n")).first()
+    assert right.n > 800 and right.right > 0.95  # about 1.5 % of the judgements are wrong
+
+
+def test_quoted_tokens_in_documents_are_secrets(spark, data_root):
+    rows = secrets.document_secrets(spark, f"{data_root}/sf0.1").where("secret").collect()
+    texts = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit('(?i)token = "([0-9a-f]{40})"'))).alias("t")).collect()
+    found, known = {r.finding for r in rows}, {r.t for r in tokens}
+    assert len(known) > 100 and len(known - found) <= 2 and len(found - known) <= 2
