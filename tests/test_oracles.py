@@ -7,9 +7,9 @@ A job ``name`` in a plans module is paired with the module constant
 import pytest
 
 from tests.helpers import assert_same
-from tidemark.plans import archive, consumers, events, feeds, ingest, layout, producers, restarts, streams, topics, writers
+from tidemark.plans import archive, consumers, events, feeds, ingest, layout, mirror, producers, quarantine, restarts, streams, topics, writers
 
-MODULES = [archive, events, topics, feeds, writers, consumers, producers, ingest, layout, restarts, streams]
+MODULES = [archive, events, topics, feeds, writers, consumers, producers, ingest, layout, mirror, quarantine, restarts, streams]
 
 
 def _pairs():
@@ -19,7 +19,7 @@ def _pairs():
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
                 fn = getattr(mod, name, None)
-                if callable(fn):
+                if callable(fn) and fn.__module__ == mod.__name__:
                     out.append(pytest.param(fn, getattr(mod, attr), id=name))
     return out
 

@@ -200,7 +200,7 @@ def test_hourly_counts_over_restarts_equal_batch(spark, sf001, scratch, compact_
         stream = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/hourly/in")
         table = updates_to_table(hourly_label_counts(stream), f"{scratch}/hourly", ["topic", "window_start", "label"])
     assert_same(table.select("topic", "window_start", "label", "n"), LABEL_COUNTS_HOURLY_STREAM_SQL, sf001)
-    snapshots = [n for n in os.listdir(f"{scratch}/hourly/changes") if n.startswith("base=")]
+    snapshots = [n for q in os.listdir(f"{scratch}/hourly/changes") for n in os.listdir(f"{scratch}/hourly/changes/{q}") if n.startswith("base=")]
     assert bool(snapshots) == (compact_every == 2)
 
 

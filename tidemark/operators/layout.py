@@ -8,14 +8,26 @@ None of these adds or removes a row; they only decide which file holds it.
   splits a large shard over several writers once it knows its size.
 - ``write_rebalanced``: a round-robin exchange into exactly ``n`` tasks gives
   ``n`` files whose row counts differ by at most one.
+- ``write_growing`` / ``add_shard``: shards that stay put when another is added.
+- ``write_even_bytes``: ``n`` files in order, cut where each has its share of bytes.
 - ``write_consolidated``: all rows of a group in one file, sorted; this is a
   single writer per group by definition and suits modest groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.functions.timeutil import floor_div
+from tidemark.operators.ordered import ordered_scan
+from tidemark.session import checkpointed
+from tidemark.streaming.runner import completed
 
 
 def shard_column(keys: list[str], n: int) -> Column:
@@ -63,3 +75,84 @@ def write_consolidated(df: DataFrame, out: str, per: list[str], order_by: list[s
     if per:
         writer = writer.partitionBy(*per)
     writer.parquet(out)
+
+
+# Shards that a growing layout is prepared for.
+MOST_SHARDS = 16
+
+
+def rendezvous(keys: list[str], n: int) -> tuple[Column, Column]:
+    """The shard in [0, n) where the key's hash with the shard's number is greatest, and the first later shard that beats it.
+
+    The second is MOST_SHARDS if none does. Adding shard n takes over about one
+    in n + 1 keys, those that name it, and leaves all others where they are.
+    """
+    score = lambda i: F.xxhash64(*[F.col(k) for k in keys], F.lit(i))
+    best = F.array_max(F.array(*[F.struct(score(i).alias("score"), F.lit(i).alias("shard")) for i in range(n)]))
+    heir = F.coalesce(*[F.when(score(i) > best["score"], F.lit(i)) for i in range(n, MOST_SHARDS)], F.lit(MOST_SHARDS))
+    return best["shard"], heir
+
+
+def write_growing(df: DataFrame, out: str, keys: list[str], n: int = 8) -> None:
+    """Write ``df`` in folders by ``shard``, and within them by ``heir``, the later shard that will take the rows over."""
+    shard, heir = rendezvous(keys, n)
+    by_shard(df.withColumn("shard", shard).withColumn("heir", heir)).write.partitionBy("shard", "heir").parquet(out)
+
+
+def read_growing(spark: SparkSession, out: str, schema: T.StructType, n: int) -> DataFrame:
+    """The layout's rows as it was with ``n`` shards, with ``shard`` and ``heir``; only folders are left out, no rows."""
+    full = T.StructType([*schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("heir", T.IntegerType())])
+    return spark.read.schema(full).parquet(out).where((F.col("shard") < n) & (F.col("heir") >= n))
+
+
+def add_shard(spark: SparkSession, out: str, schema: T.StructType, keys: list[str], n: int) -> None:
+    """Grow the layout from ``n`` to n + 1 shards: the rows whose heir is the new shard are read and written, nothing else is touched.
+
+    Their old folders stay for those who still read ``n`` shards. Doing it again changes nothing.
+    """
+    new = f"{out}/shard={n}"
+    if not completed(spark, new):
+        moving = read_growing(spark, out, schema, n).where(F.col("heir") == n).drop("shard", "heir")
+        by_shard(moving.withColumn("heir", rendezvous(keys, n + 1)[1]), "heir").write.mode("append").partitionBy("heir").parquet(new)
+
+
+def even_file_numbers(df: DataFrame, order: list[str], size: Column, n: int) -> DataFrame:
+    """Add ``file``: a row with b of all T bytes before it in ``order`` goes to file n * b / T, rounded down.
+
+    Bytes are added up over one small row per position. That gives the first
+    position of each file, and the few positions (fewer than ``n``) whose equal
+    rows are divided between files; with these, each row finds its file alone.
+    """
+    places = df.groupBy(*order).agg(F.first(size.cast("long")).alias("_size"), F.count(F.lit(1)).alias("_copies"))
+    places = checkpointed(places.withColumn("_bytes", F.col("_size") * F.col("_copies")))
+    total = places.agg(F.sum("_bytes")).first()[0]
+    if not total:
+        return df.withColumn("file", F.lit(0))
+    file_at = lambda before: F.least(F.lit(n - 1), floor_div(before * n, total)).cast("int")
+
+    groups = places.groupBy(*order[:-1]).agg(F.sum("_bytes").alias("_all"))
+    bases = groups.select(*order[:-1], (F.sum("_all").over(W.orderBy(*order[:-1])) - F.col("_all")).alias("_base"))
+    summed = ordered_scan(places, order[:-1], order[-1:], running_sum=("_bytes", "_upto")).join(bases, order[:-1])
+    before = F.col("_base") + F.col("_upto") - F.col("_bytes")
+    placed = checkpointed(summed.select(
+        F.struct(*order).alias("place"), "_size", before.alias("before"), file_at(before).alias("file"),
+        file_at(before + F.col("_size") * (F.col("_copies") - 1)).alias("last"),
+    ))
+    starts = placed.groupBy("file").agg(F.min("place").alias("place")).collect()
+    divided = placed.where("file < last").collect()
+
+    here = F.struct(*order)
+    at = lambda place: F.struct(*[F.lit(place[c]).cast(df.schema[c].dataType).alias(c) for c in order])
+    whole = F.greatest(F.lit(0), F.lit(0), *[F.when(here >= at(r.place), F.lit(r.file)) for r in starts])
+    if not divided:
+        return df.withColumn("file", whole)
+    among = reduce(or_, [here == at(r.place) for r in divided])
+    copy = F.row_number().over(W.partitionBy(*order).orderBy(F.lit(0))) - 1
+    own = F.coalesce(*[F.when(here == at(r.place), file_at(F.lit(r.before) + copy * r._size)) for r in divided])
+    return df.where(~among).withColumn("file", whole).unionByName(df.where(among).withColumn("file", own))
+
+
+def write_even_bytes(df: DataFrame, out: str, order: list[str], size: Column, n: int = 8) -> None:
+    """Write ``df`` as ``n`` files of even size in bytes, ``file=<number>``, that read one after another give it in ``order``."""
+    numbered = even_file_numbers(df, order, size, n)
+    numbered.repartitionByRange(n, "file").sortWithinPartitions("file", *order).write.partitionBy("file").parquet(out)

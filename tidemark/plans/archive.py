@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import codec as C
+from tidemark.functions.timeutil import utc_date
 from tidemark.operators.layout import by_shard
 from tidemark.plans import duck as D
 from tidemark.session import work_area
@@ -20,7 +21,7 @@ def archive_entries(origin: str, rows: DataFrame, source: str, time: str, conten
     text = C.raw_text(content)
     event, event_id = C.parsed_fields(text, True)
     return rows.select(
-        F.to_date(time).alias("day"), F.lit(origin).alias("origin"), F.col(source).cast("string").alias("source"),
+        utc_date(time).alias("day"), F.lit(origin).alias("origin"), F.col(source).cast("string").alias("source"),
         F.col(time).alias("event_time"), entry.alias("entry"), C.line_ok(text).alias("ok"),
         event.alias("legitimate_event"), event_id.alias("legitimate_event_id"),
         F.when(~C.line_ok(text), F.col(content).cast("binary")).alias("raw"),
@@ -28,10 +29,15 @@ def archive_entries(origin: str, rows: DataFrame, source: str, time: str, conten
 
 
 def add_new(rows: DataFrame, path: str) -> DataFrame:
-    """Append the rows that the table at ``path``, kept by day, lacks; return the table."""
+    """Append the rows that the table at ``path``, kept by day, lacks; return the table.
+
+    Only the days that occur in ``rows`` are read. Their list, at most one date per day of the archive, goes through the driver.
+    """
     table = rows.sparkSession.read.schema(rows.schema)
     rows.limit(0).write.mode("append").partitionBy("day").parquet(path)  # a new table exists from here on
-    fresh = rows.distinct().join(table.parquet(path).select(IDENTITY), IDENTITY, "left_anti")
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    known = table.parquet(path).where(F.col("day").isin(days)).select(IDENTITY)
+    fresh = rows.distinct().join(known, IDENTITY, "left_anti")
     by_shard(fresh, "day").write.mode("append").partitionBy("day").parquet(path)
     return table.parquet(path)
 

@@ -50,7 +50,7 @@ def merge_positions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_positions(rows).select(*cols)
 
 
-_POSITIONS_SQL = """
+POSITIONS_SQL = """
 SELECT group_id, topic, partition, arg_max(committed_offset, (committed_at, committed_offset)) AS committed_offset,
        max(committed_at) AS committed_at
 FROM consumer_commits GROUP BY group_id, topic, partition
@@ -77,7 +77,7 @@ def commit_positions_upsert(spark: SparkSession, folder: str, out: str | None =
     return current
 
 
-COMMIT_POSITIONS_UPSERT_SQL = _POSITIONS_SQL
+COMMIT_POSITIONS_UPSERT_SQL = POSITIONS_SQL
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CONSUMER_LAG_SQL = f"""
-WITH p AS ({_POSITIONS_SQL}),
+WITH p AS ({POSITIONS_SQL}),
 e AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM topic_records GROUP BY topic, partition)
 SELECT p.group_id, p.topic, p.partition, p.committed_offset, e.end_offset, e.end_offset - p.committed_offset AS lag
 FROM p LEFT JOIN e USING (topic, partition)
@@ -153,7 +153,7 @@ def backlog_after_commit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BACKLOG_AFTER_COMMIT_SQL = f"""
-WITH p AS ({_POSITIONS_SQL}),
+WITH p AS ({POSITIONS_SQL}),
 r AS ({D.distinct_records_sql('topic, partition, "offset", value')[1:-1]})
 SELECT p.group_id, p.topic, p.partition, count(r."offset") AS n_pending, coalesce(sum(octet_length(r.value)), 0)::BIGINT AS pending_bytes
 FROM p LEFT JOIN r ON r.topic = p.topic AND r.partition = p.partition AND r."offset" >= p.committed_offset
@@ -166,8 +166,8 @@ def replay_from_committed_positions(spark: SparkSession, folder: str) -> DataFra
     return _pending(spark, folder, ["timestamp", "value"]).select(*PARTITION_KEY, "offset", "timestamp", "value")
 
 
-REPLAY_FROM_COMMITTED_POSITIONS_SQL = f"""
-WITH p AS ({_POSITIONS_SQL}),
+REPLAY_FROM_COMMITTEDPOSITIONS_SQL = f"""
+WITH p AS ({POSITIONS_SQL}),
 r AS ({D.distinct_records_sql('topic, partition, "offset", timestamp, value')[1:-1]})
 SELECT p.group_id, p.topic, p.partition, r."offset", r.timestamp, r.value
 FROM p JOIN r ON r.topic = p.topic AND r.partition = p.partition AND r."offset" >= p.committed_offset
@@ -185,7 +185,7 @@ def resume_consumer_groups(spark: SparkSession, folder: str, out: str | None = N
 
 
 RESUME_CONSUMER_GROUPS_SQL = f"""
-WITH p AS ({_POSITIONS_SQL}),
+WITH p AS ({POSITIONS_SQL}),
 r AS {D.decoded_records_sql('topic, partition, "offset", value')}
 SELECT p.group_id, p.topic, p.partition, p.committed_offset AS start_offset,
        coalesce(max(r."offset") + 1, p.committed_offset) AS next_offset,

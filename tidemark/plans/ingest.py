@@ -23,6 +23,7 @@ from tidemark.operators.layout import by_shard, shard_column
 from tidemark.plans import duck as D
 from tidemark.session import work_area
 from tidemark.sources import sinks
+from tidemark.sources.search import index_log, search_log
 from tidemark.sources.tables import read_table, topic_records
 
 TRACE = "trace: "
@@ -108,3 +109,23 @@ SELECT topic, partition, "offset", ok,
 FROM {D.decoded_records_sql('topic, partition, "offset", value', distinct=False)}
 """
 
+
+SEARCHES = ("illegitimate 0", "legitimate 4711", "событие 17", "quartz tundra")
+LINES_PER_FILE = 1_000_000
+
+
+def search_audit_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the log's trace lines with a word filter for each file, and find the lines that hold all words of each search."""
+    base = out or work_area(spark, "search_audit_log")
+    lines = ops.trace_lines(ops.decode_events(topic_records(spark, folder)), "ingest", TRACE).select("line")
+    lines.write.option("maxRecordsPerFile", LINES_PER_FILE).parquet(f"{base}/log")
+    index_log(spark, f"{base}/log", f"{base}/index")
+    return search_log(spark, f"{base}/log", f"{base}/index", list(SEARCHES))
+
+
+SEARCH_AUDIT_LOG_SQL = f"""
+WITH l AS (
+  SELECT 'trace: [' || label || ', ' || id_text || ']' AS line FROM {D.decoded_records_sql('topic, partition, "offset", value', distinct=False)} WHERE ok
+), w AS (SELECT line, regexp_extract_all(line, '[^ \\t\\r\\n,:\\[\\]]+') AS words FROM l)
+SELECT s.search, w.line FROM w, (SELECT unnest({list(SEARCHES)}) AS search) s WHERE list_has_all(w.words, string_split(s.search, ' '))
+"""

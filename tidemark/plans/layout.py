@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import layout
 from tidemark.session import work_area
-from tidemark.sources.tables import read_table, topic_records
+from tidemark.sources.tables import POSITION, read_table, topic_records
 
 
 def shard_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +66,42 @@ def consolidate_per_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CONSOLIDATE_PER_GROUP_SQL = "SELECT topic, count(*) AS n_rows, 1::BIGINT AS n_files FROM topic_records GROUP BY topic"
+
+
+def add_shard_to_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the log in 8 shards by producer key, add a ninth, and report each key's shard before and after."""
+    recs = topic_records(spark, folder)
+    out = work_area(spark, "add_shard_to_layout")
+    layout.write_growing(recs, out, ["key"], n=8)
+    layout.add_shard(spark, out, recs.schema, ["key"], 8)
+    old = layout.read_growing(spark, out, recs.schema, 8).select("key", F.col("shard").alias("old_shard"))
+    new = layout.read_growing(spark, out, recs.schema, 9).select("key", F.col("shard").alias("new_shard"))
+    both = old.unionByName(new, allowMissingColumns=True)
+    return both.groupBy("key").agg(F.count("old_shard").alias("n_rows"), F.max("old_shard").alias("old_shard"), F.max("new_shard").alias("new_shard"))
+
+
+def export_log_even_in_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the log in order as 8 files of even size in bytes, and report each file's rows, bytes and first position."""
+    recs = topic_records(spark, folder)
+    out = work_area(spark, "export_log_even_in_bytes")
+    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    layout.write_even_bytes(recs, out, POSITION, size, n=8)
+    back = spark.read.schema(T.StructType([*recs.schema.fields, T.StructField("file", T.IntegerType())])).parquet(out)
+    first = F.min(F.struct(*POSITION))
+    return back.groupBy("file").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(size.cast("long")).alias("n_bytes"), first.alias("f")).select(
+        "file", "n_rows", "n_bytes", *(F.col(f"f.{c}").alias(f"first_{c}") for c in POSITION)
+    )
+
+
+EXPORT_LOG_EVEN_IN_BYTES_SQL = """
+WITH s AS (
+  SELECT topic, partition, "offset", coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0) AS size FROM topic_records
+), b AS (
+  SELECT *, coalesce(sum(size) OVER (ORDER BY topic, partition, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+         sum(size) OVER () AS total
+  FROM s
+), f AS (SELECT *, CASE WHEN total = 0 THEN 0 ELSE least(7, 8 * before // total) END::INT AS file FROM b)
+SELECT file, count(*) AS n_rows, sum(size)::BIGINT AS n_bytes, arg_min(topic, (topic, partition, "offset")) AS first_topic,
+       arg_min(partition, (topic, partition, "offset")) AS first_partition, arg_min("offset", (topic, partition, "offset")) AS first_offset
+FROM f GROUP BY file
+"""

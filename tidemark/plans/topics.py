@@ -18,9 +18,10 @@ from tidemark.operators import codec as ops
 from tidemark.operators import ordered
 from tidemark.operators.sketches import heavy_hitters
 from tidemark.plans import duck as D
-from tidemark.session import checkpointed
+from tidemark.session import checkpointed, work_area
 from tidemark.sources.tables import POSITION, distinct_records, topic_records
 from tidemark.sources.topics import records_topic
+from tidemark.streaming.versions import add_version, latest_version
 
 
 # ---------------------------------------------------------------- decoding
@@ -506,7 +507,10 @@ def topic_key_cardinality_per_hour(spark: SparkSession, folder: str) -> DataFram
     return recs.groupBy("topic", "hour").agg(F.approx_count_distinct("key", 0.01).alias("approx_keys"))
 
 
-def merge_latest(stored: DataFrame | None, records: DataFrame) -> DataFrame:
+LATEST = "topic string, partition int, key binary, offset long, timestamp timestamp, value binary"
+
+
+def merge_latest(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The latest record of each key per log partition, from a table of earlier ones and new records.
 
     A key whose latest value is null is deleted and leaves the table. Merging
@@ -514,14 +518,19 @@ def merge_latest(stored: DataFrame | None, records: DataFrame) -> DataFrame:
     and merging the last piece again changes nothing.
     """
     new = records.where(F.col("key").isNotNull()).select("topic", "partition", "key", "offset", "timestamp", "value")
-    rows = new if stored is None else stored.unionByName(new)
+    rows = stored.unionByName(new)
     latest = F.max_by(F.struct("offset", "timestamp", "value"), "offset").alias("r")
     return rows.groupBy("topic", "partition", "key").agg(latest).where("r.value is not null").select("topic", "partition", "key", "r.*")
 
 
-def latest_state_per_key(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
-    """Each producer key's latest message per log partition, without deleted keys; ``stored`` is the table so far."""
-    return merge_latest(stored, topic_records(spark, folder))
+def load_latest(records: DataFrame, table: str) -> DataFrame:
+    """Merge new records into the stored ``table`` of latest ones, as a new version of it, and return that."""
+    return add_version(merge_latest(latest_version(records.sparkSession, table, LATEST), records), table)
+
+
+def latest_state_per_key(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each producer key's latest message per log partition, without deleted keys, merged into a stored table."""
+    return load_latest(topic_records(spark, folder), out or work_area(spark, "latest_state_per_key"))
 
 
 LATEST_STATE_PER_KEY_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import codec as ops
 from tidemark.streaming.runner import run_until_caught_up
-from tidemark.streaming.versions import finished_versions, next_version, read_versions
+from tidemark.streaming.versions import finished_versions, following, latest_version, next_version, read_versions
 
 PARTITION_KEY = ["group_id", "topic", "partition"]
 
@@ -60,9 +60,9 @@ def resume_groups(records: DataFrame, commits: DataFrame, root: str) -> DataFram
     """
     spark, table = records.sparkSession, f"{root}/positions"
     if not finished_versions(spark, table):
-        offset = F.col("committed_offset").cast("long")
-        start = commits.select(*PARTITION_KEY, offset.alias("start_offset"), offset.alias("next_offset"), F.lit(0).cast("long").alias("n_good"), F.lit(0).cast("long").alias("n_bad"))
-        store_positions(start, f"{table}/version={0:012d}-start")
+        offset, none = F.col("committed_offset").cast("long"), F.lit(0).cast("long")
+        start = commits.select(*PARTITION_KEY, offset.alias("start_offset"), offset.alias("next_offset"), none.alias("n_good"), none.alias("n_bad"))
+        store_positions(start, f"{table}/{following(None, 'start')}")
 
     def read_on(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
@@ -75,7 +75,7 @@ def resume_groups(records: DataFrame, commits: DataFrame, root: str) -> DataFram
         store_positions(move_positions(positions, taken), f"{table}/{new}")
 
     run_until_caught_up(records.writeStream.foreachBatch(read_on), f"{root}/checkpoint")
-    return spark.read.schema(POSITIONS).parquet(f"{table}/{finished_versions(spark, table)[-1]}")
+    return latest_version(spark, table, POSITIONS)
 
 
 def group_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
