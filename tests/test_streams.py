@@ -166,7 +166,43 @@ def test_position_merge_is_order_free_and_idempotent(spark, sf001):
     assert sorted(other.collect()) == whole
 
 
-def test_bitmap_dedup_across_restarts(spark, sf001, scratch):
+def test_seen_offsets_stay_few_intervals():
+    import numpy as np
+
+    from tidemark.streaming.ingest import unseen_positions
+
+    rng = np.random.default_rng(4)
+    order, seen, bounds = rng.permutation(np.repeat(np.arange(5, 3005), 2)), set(), np.array([], dtype=np.int64)
+    for part in np.array_split(order, 40):
+        new, bounds = unseen_positions(part, bounds)
+        expected = []
+        for p in part.tolist():
+            expected.append(p not in seen)
+            seen.add(p)
+        assert new.tolist() == expected
+        inside = [p for a, b in bounds.reshape(-1, 2).tolist() for p in range(a, b)]
+        assert inside == sorted(seen)
+    assert bounds.tolist() == [5, 3005]
+
+
+def test_dedup_over_lanes_and_without_offsets(spark, scratch, monkeypatch):
+    from tidemark.streaming import ingest
+
+    monkeypatch.setattr(ingest, "OFFSET_RUN", 10)
+    monkeypatch.setattr(ingest, "LANES", 3)
+    schema = "topic string, partition int, offset long, n int"
+    for i, ids in enumerate([range(0, 200, 2), range(200)]):
+        rows = [("t", 0, o, i) for o in ids for _ in range(2)] + [("t", 0, None, i)] * 2
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/lanes/in/p={i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/lanes/in")
+        run_until_caught_up(ingest.dedup_positions(stream).writeStream.format("parquet").option("path", f"{scratch}/lanes/out"), f"{scratch}/lanes/ck")
+    out = spark.read.parquet(f"{scratch}/lanes/out").toPandas()
+    assert sorted(out.offset.dropna()) == list(range(200))
+    assert out.offset.isna().sum() == 4
+    assert (out.n[out.offset % 2 == 0] == 0).all()
+
+
+def test_dedup_across_restarts(spark, sf001, scratch):
     from tidemark.streaming.ingest import dedup_positions
 
     records = read_table(spark, sf001, "topic_records").select(*RECORD_SCHEMA.fieldNames())

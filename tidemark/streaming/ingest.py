@@ -11,8 +11,11 @@ folders, so every consumed record is logged exactly once.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.operators import codec as ops
 from tidemark.streaming.runner import run_until_caught_up, write_batch
@@ -70,46 +73,47 @@ def ingest_pipeline(spark, topic, out: str, consumer: str = "ingest"):
     )
 
 
-OFFSET_BLOCK = 1 << 16
+OFFSET_RUN = 1 << 16  # consecutive offsets that stay in one lane
+LANES = 64  # lanes of each partition, which different tasks can check
 
 
-def dedup_positions(records: DataFrame) -> DataFrame:
-    """Drop redelivered copies on a stream, remembering seen offsets as bitmaps.
-
-    State is one bitmap of ``OFFSET_BLOCK`` bits per (topic, partition, block
-    of offsets), so a seen position costs one bit instead of one state-store
-    entry; the state is checkpointed like any other. Within a micro-batch the
-    first copy of a position passes; later copies, and copies arriving in any
-    later micro-batch or after a restart, are dropped. Records without an
-    offset cannot be placed and pass unchanged.
+def unseen_positions(pos: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``pos`` are new, and the intervals with them added.
+
+    ``bounds`` are the borders of disjoint intervals in order: first, behind
+    the last, first, behind the last, ... A copy within ``pos`` is not new. Where
+    one interval ends as the next begins, both borders go and the two are one.
     """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql import types as T
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    new = (np.searchsorted(bounds, pos, side="right") % 2 == 0) & ~pd.Series(pos).duplicated().to_numpy()
+    borders, times = np.unique(np.concatenate([bounds, pos[new], pos[new] + 1]), return_counts=True)
+    return new, borders[times == 1]
 
-    fields = list(records.schema.fields)
-    keyed = records.withColumn("_block", F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).cast("long"))
-    state_schema = T.StructType([T.StructField("bits", T.BinaryType())])
-    out_schema = T.StructType(fields)
+
+def dedup_positions(records: DataFrame) -> DataFrame:
+    """Drop redelivered copies on a stream, remembering seen offsets as intervals.
+
+    The first copy of a position passes; later copies, within the micro-batch,
+    in a later one or after a restart, are dropped. Records without an offset
+    cannot be placed and pass unchanged.
+
+    A partition's offsets go to ``LANES`` lanes in turn, ``OFFSET_RUN`` at a
+    time, so that a busy partition is checked by many tasks. A lane numbers its
+    own offsets without gaps and keeps the intervals it has seen. They merge as
+    gaps fill: the state grows with the gaps of the log, not with its length,
+    and a log without gaps needs one interval per lane for good.
+    """
+    turn = F.floor(F.col("offset") / F.lit(OFFSET_RUN))
+    keyed = records.withColumns({"_lane": F.pmod(turn, F.lit(LANES)).cast("long"), "_place": F.floor(turn / LANES) * OFFSET_RUN + F.pmod("offset", F.lit(OFFSET_RUN))})
 
     def step(key, chunks, state):
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        if len(pdf) == 0:
-            return
-        block = key[2]
-        if block is None or pd.isna(block):
-            yield pdf.drop(columns=["_block"])
-            return
-        bits = np.unpackbits(np.frombuffer(state.get[0], dtype=np.uint8)) if state.exists else np.zeros(OFFSET_BLOCK, dtype=np.uint8)
-        bits = bits.copy()
-        pos = (pdf["offset"].to_numpy(dtype=np.int64) - int(block) * OFFSET_BLOCK).astype(np.int64)
-        first = ~pd.Series(pos).duplicated().to_numpy()
-        keep = first & (bits[pos] == 0)
-        bits[pos[keep]] = 1
-        state.update((np.packbits(bits).tobytes(),))
-        yield pdf.loc[keep].drop(columns=["_block"])
-
-    return keyed.groupBy("topic", "partition", "_block").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+        bounds = np.array(state.get[0] if state.exists else [], dtype=np.int64)
+        for pdf in chunks:
+            if key[2] is not None and not pd.isna(key[2]):
+                new, bounds = unseen_positions(pdf["_place"].to_numpy(dtype=np.int64), bounds)
+                pdf = pdf.loc[new]
+            yield pdf.drop(columns=["_lane", "_place"])
+        state.update((bounds.tolist(),))
+
+    return keyed.groupBy("topic", "partition", "_lane").applyInPandasWithState(
+        step, records.schema, "bounds array<long>", "append", GroupStateTimeout.NoTimeout
     )

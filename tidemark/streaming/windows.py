@@ -3,7 +3,7 @@
 - ``hourly_label_counts`` / ``hourly_malformed_counts``: per-topic hourly
   counts kept in checkpointed state with no lateness cut-off: a late record
   updates its (old) hour. Redelivered copies are dropped first, on the log
-  position, with offset bitmaps in state (``dedup_positions``). Each
+  position, with intervals of offsets in state (``dedup_positions``). Each
   micro-batch writes only the windows it changed (update mode), once per
   batch id, so a replay rewrites nothing; readers take the newest row per
   window.
