@@ -14,11 +14,10 @@ from tidemark.plans import restarts
 from tidemark.plans.consumers import merge_positions
 from tidemark.plans.streams import run_rotation_stream
 from tidemark.sources.tables import RECORD_SCHEMA, WRITER_ROW_SCHEMA, read_table
-from tidemark.streaming import groups
+from tidemark.streaming import groups, state
 from tidemark.streaming.ingest import ingest_stream
 from tidemark.streaming.rotation import silence_reports, watch_silence
 from tidemark.streaming.runner import run_until_caught_up
-from tidemark.streaming.state import sequence_stream
 
 
 def test_ingest_resumes_from_stored_position(spark, sf001, scratch):
@@ -49,18 +48,27 @@ def test_ingest_snapshots_after_each_restart(spark, sf001):
     assert norm_rows(snaps[2].collect()) == norm_rows(snaps[1].collect())
 
 
-def test_sequence_stream_equals_batch(spark, scratch):
+def test_sequence_stream_equals_batch(spark, scratch, monkeypatch):
+    """With a stop after the second micro-batch's rows are written and before its counters are."""
     rng = random.Random(1)
     base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
-    rows = [(rng.randrange(4), base + dt.timedelta(seconds=i), None if i % 17 == 0 else f"l{i}") for i in range(300)]
+    rows = [(rng.randrange(4) or None, base + dt.timedelta(seconds=i), None if i % 17 == 0 else f"l{i}") for i in range(300)]
     first, second = rows[:150], rows[150:]
     schema = "source_id long, emitted_at timestamp, line string"
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
     for i, part in enumerate([first, second]):
         spark.createDataFrame(part, schema).write.parquet(f"{scratch}/in/p={i}")
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
-        numbered = sequence_stream(stream, "source_id", ["emitted_at", "line"])
-        run_until_caught_up(numbered.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck")
-    got = {(r["source_id"], r["emitted_at"], r["line"]): r["seq"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+        if i == 1:
+            with monkeypatch.context() as stopped, pytest.raises(Exception, match="stopped"):
+                stopped.setattr(state, "counters_after", stop)
+                state.sequence_stream(stream, f"{scratch}/out", f"{scratch}/state", "source_id", ["emitted_at", "line"])
+        numbered = state.sequence_stream(stream, f"{scratch}/out", f"{scratch}/state", "source_id", ["emitted_at", "line"])
+    assert numbered.count() == len(rows)
+    got = {(r["source_id"], r["emitted_at"], r["line"]): r["seq"] for r in numbered.collect()}
     batch = sequence_numbers(spark.createDataFrame(rows, schema), ["source_id"], [F.col("emitted_at"), F.col("line").asc_nulls_first()])
     want = {(r["source_id"], r["emitted_at"], r["line"]): r["seq"] for r in batch.collect()}
     assert got == want
