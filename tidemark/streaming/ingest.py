@@ -111,7 +111,8 @@ def dedup_positions(records: DataFrame) -> DataFrame:
             if key[2] is not None and not pd.isna(key[2]):
                 new, bounds = unseen_positions(pdf["_place"].to_numpy(dtype=np.int64), bounds)
                 pdf = pdf.loc[new]
-            yield pdf.drop(columns=["_lane", "_place"])
+            if len(pdf):
+                yield pdf.drop(columns=["_lane", "_place"])
         state.update((bounds.tolist(),))
 
     return keyed.groupBy("topic", "partition", "_lane").applyInPandasWithState(
