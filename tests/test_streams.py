@@ -40,6 +40,18 @@ def test_ingest_resumes_from_stored_position(spark, sf001, scratch):
     assert run() == (n2, q2)
 
 
+def test_ingest_keeps_no_micro_batch_in_memory(spark, scratch, monkeypatch):
+    # made-up messages: two that can be decoded, one that lost its tab
+    rows = [(None, v, "t", 0, i, None, 0) for i, v in enumerate([b"a\t1", b"lost", b"b\t2"])]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{scratch}/topic")
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: kept.append(self) or self)
+    ingest_stream(spark.readStream.schema(RECORD_SCHEMA).parquet(f"{scratch}/topic"), f"{scratch}/events", f"{scratch}/bad", f"{scratch}/ck", mode="events")
+    assert not kept
+    assert sorted(r.legitimate_event_id for r in spark.read.parquet(f"{scratch}/events").collect()) == ["1", "2"]
+    assert [bytes(r.raw) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [b"lost"]
+
+
 def test_ingest_snapshots_after_each_restart(spark, sf001):
     snaps = restarts.ingest_restart_snapshots(spark, sf001)
     cut = "WHERE timestamp < TIMESTAMPTZ '2024-03-09 00:00:00+00'"

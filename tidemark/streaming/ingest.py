@@ -46,7 +46,7 @@ def ingest_stream(
     decoded = decoded_stream(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # both outputs read the source: kept decoded, a micro-batch is many times larger than its files
         good = batch.where("ok")
         if mode == "audit":
             good = ops.trace_lines(good, stage, TRACE).select("line")
@@ -56,7 +56,6 @@ def ingest_stream(
             write_batch(good, out, batch_id)
         bad = batch.where(~F.col("ok")).select("topic", "partition", "offset", "timestamp", F.col("_raw").alias("raw"))
         write_batch(bad, quarantine, batch_id)
-        batch.unpersist()
 
     return run_until_caught_up(decoded.writeStream.foreachBatch(write), checkpoint, timeout_s)
 
