@@ -34,6 +34,15 @@ def test_rebalance_files_are_even(spark, sf001, scratch):
     assert sum(counts) == recs.count()
 
 
+def test_rows_reach_their_file_packed(spark):
+    rows = spark.range(20_000).select("id", F.lit("the same words again").alias("text"), (F.col("id") % 3).cast("int").alias("file"))
+    packed = rows.coalesce(1).mapInArrow(lambda batches: layout.pack_rows(batches, 3), "file int, rows binary")
+    assert packed.agg(F.sum(F.length("rows"))).first()[0] < 20_000 * 8
+    back = layout.gather_files(rows, 3)
+    assert back.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_distinct("file").alias("n")).where("n > 1").count() == 0
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_consolidated_files_are_ordered(spark, sf001, scratch):
     recs = read_table(spark, sf001, "topic_records")
     out = f"{scratch}/out"

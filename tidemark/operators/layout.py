@@ -6,8 +6,8 @@ None of these adds or removes a row; they only decide which file holds it.
   composite; nulls form one group) share one shard folder. A hot key stays
   whole in its shard, but it is not written by one task: adaptive execution
   splits a large shard over several writers once it knows its size.
-- ``write_rebalanced``: a round-robin exchange into exactly ``n`` tasks gives
-  ``n`` files whose row counts differ by at most one.
+- ``write_rebalanced``: rows dealt in turn to exactly ``n`` tasks give ``n``
+  files of even row counts. They travel packed, see ``gather_files``.
 - ``write_growing`` / ``add_shard``: shards that stay put when another is added.
 - ``write_even_bytes``: ``n`` files in order, cut where each has its share of bytes.
 - ``write_consolidated``: all rows of a group in one file, sorted; this is a
@@ -16,9 +16,12 @@ None of these adds or removes a row; they only decide which file holds it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -52,9 +55,56 @@ def write_sharded(df: DataFrame, out: str, keys: list[str], n: int = 8, mode: st
     by_shard(shard_by_key(df, keys, n)).write.mode(mode).partitionBy("shard").parquet(out)
 
 
+PARCEL_BYTES = 1 << 22  # bytes of rows, before compression, that are packed together for one file
+
+
+def pack_rows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``file`` (one of ``n``) as compressed parcels of about ``PARCEL_BYTES``."""
+
+    def parcels(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        for file in pc.unique(table["file"]):
+            own, sink = table.filter(pc.equal(table["file"], file)).combine_chunks(), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(own)
+            yield pa.RecordBatch.from_arrays([pa.array([file.as_py()], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["file", "rows"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= n * PARCEL_BYTES:
+            yield from parcels(held)
+            held, size = [], 0
+    if held:
+        yield from parcels(held)
+
+
+def unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for parcel in batch.column("rows"):
+            yield from pa.ipc.open_stream(parcel.as_buffer())
+
+
+def gather_files(df: DataFrame, n: int) -> DataFrame:
+    """The rows of each ``file`` in [0, n) in one partition, in no order.
+
+    One task has to write a whole file. So that it reads little, rows are
+    compressed by column before they are sent.
+    """
+    packed = df.mapInArrow(lambda batches: pack_rows(batches, n), "file int, rows binary")
+    return packed.repartitionById(n, F.col("file")).mapInArrow(unpack_rows, df.schema)
+
+
 def rebalance(df: DataFrame, n: int = 8) -> DataFrame:
-    """``n`` partitions of equal size (round-robin), for an even rewrite of skewed input."""
-    return df.repartition(n)
+    """``n`` partitions of even size, for an even rewrite of skewed input.
+
+    Each task deals its rows in turn. It sorts them first, so that a repeated task deals them alike.
+    """
+    order = [f.name for f in df.schema.fields if isinstance(f.dataType, T.AtomicType)]
+    laid = df.sortWithinPartitions(*order) if order else df
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    return gather_files(laid.withColumn("file", F.pmod(turn, F.lit(n)).cast("int")), n).drop("file")
 
 
 def write_rebalanced(df: DataFrame, out: str, n: int = 8, mode: str = "errorifexists") -> None:
