@@ -205,4 +205,4 @@ def even_file_numbers(df: DataFrame, order: list[str], size: Column, n: int) ->
 def write_even_bytes(df: DataFrame, out: str, order: list[str], size: Column, n: int = 8) -> None:
     """Write ``df`` as ``n`` files of even size in bytes, ``file=<number>``, that read one after another give it in ``order``."""
     numbered = even_file_numbers(df, order, size, n)
-    numbered.repartitionByRange(n, "file").sortWithinPartitions("file", *order).write.partitionBy("file").parquet(out)
+    gather_files(numbered, n).sortWithinPartitions("file", *order).write.partitionBy("file").parquet(out)
