@@ -11,6 +11,7 @@ from tests.helpers import norm_rows
 from tidemark.operators import layout
 from tidemark.plans import ingest, producers, streams, topics, writers
 from tidemark.plans import layout as layout_plans
+from tidemark.sources import sinks
 from tidemark.sources.tables import read_table
 
 FOLDER_QUERIES = [
@@ -43,6 +44,23 @@ def test_rows_reach_their_file_packed(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
 
 
+def test_rotated_folders_are_listed_by_few_tasks(spark, scratch):
+    lines = spark.range(150, numPartitions=1).select(F.lit("w").alias("writer"), F.col("id").alias("segment"), F.lit("x").alias("value"))
+    lines.write.partitionBy("writer", "segment").text(f"{scratch}/files")
+    context, group = spark.sparkContext, "listing"
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    context.setJobGroup(group, "list the folders")
+    try:
+        back = sinks.read_rotated(spark, f"{scratch}/files", ["writer"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism < 150
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    assert back.count() == 150
+
+
 def test_consolidated_files_are_ordered(spark, sf001, scratch):
     recs = read_table(spark, sf001, "topic_records")
     out = f"{scratch}/out"

@@ -70,14 +70,22 @@ def rotated_file_sink(
 
 
 def read_rotated(spark, path: str, folders: list[str]) -> DataFrame:
-    """Read rotated text back as ``*folders, segment, value``; folder values are taken as text, never guessed."""
-    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    """Read rotated text back as ``*folders, segment, value``; folder values are taken as text, never guessed.
+
+    Each task lists many folders: one task per folder takes longer than its listing.
+    """
+    settings = {
+        "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+    }
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         back = spark.read.text(path)
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     if "segment" not in back.columns:  # nothing was written
         back = back.withColumns({c: F.lit(None).cast("string") for c in [*folders, "segment"]})
     return back.select(*folders, F.col("segment").cast("bigint").alias("segment"), "value")
