@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import norm_rows
+from tests.helpers import assert_same, norm_rows
 from tidemark.operators import layout
 from tidemark.plans import ingest, producers, streams, topics, writers
 from tidemark.plans import layout as layout_plans
@@ -174,3 +174,31 @@ def test_rotated_files_lie_under_each_sinks_path(spark, data_root, scratch):
     writers.rotated_event_files(spark, f"{data_root}/sf0.001", out=f"{scratch}/out")
     used = {r.path.strip("/") for r in writers._with_sink_periods(spark, f"{data_root}/sf0.001", writers._rows(spark, f"{data_root}/sf0.001")).select("path").distinct().collect()}
     assert used and all(glob.glob(f"{scratch}/out/files/{path}/writer=*/segment=*/*.txt") for path in used)
+
+
+def test_lines_are_written_by_tasks_in_whole_files_and_again_without_copies(spark, scratch):
+    # made-up names with characters that folder names cannot hold as they are
+    writers_ = ["a/b", "x=1 y", "ü%41", ""]
+    rows = [(path, w, s, f"{w},{s},{i}") for path in ("/in/a", "/in/a/b") for w in writers_ for s in (0, 1) for i in range(3)]
+    lines = spark.createDataFrame(rows, "path string, writer string, segment long, value string")
+    for _ in range(2):
+        sinks.write_on_disk(lines, scratch, "lines.txt")
+    for path in ("/in/a", "/in/a/b"):
+        expected = sorted((w or "", s, v) for p, w, s, v in rows if p == path)
+        assert len(glob.glob(f"{scratch}{path}/writer=*/segment=*/*")) == 8
+        back = sinks.read_rotated(spark, scratch + path, ["writer"]).collect()
+        assert sorted((r.writer or "", r.segment, r.value) for r in back) == expected
+    parts = spark.read.text(f"{scratch}/in/a/b").select("writer").distinct().collect()
+    assert {r.writer for r in parts} == {"a/b", "x=1 y", "ü%41", None}
+
+
+@pytest.mark.parametrize("disk", [True, False])
+def test_sink_stream_writes_each_line_once_on_disks_and_in_other_stores(spark, data_root, monkeypatch, disk):
+    def no_file_by_hadoop(*_):
+        raise AssertionError("a stream for each path")
+
+    if disk:
+        monkeypatch.setattr(streams, "start_catching_up", no_file_by_hadoop)
+    else:
+        monkeypatch.setattr(sinks, "disk_folder", lambda *_: None)
+    assert_same(streams.rotated_sink_stream(spark, f"{data_root}/sf0.001"), streams.ROTATED_SINK_STREAM_SQL, f"{data_root}/sf0.001")

@@ -161,10 +161,14 @@ def rotated_event_files(spark: SparkSession, folder: str, out: str | None = None
     rotate(good, "writer", "ts", "row_id", "period_ms").select("path", "writer", "segment", line).write.partitionBy("path").parquet(f"{base}/lines")
     lines = spark.read.schema("writer string, segment long, value string, path string").parquet(f"{base}/lines")
     paths = [r.path for r in read_table(spark, folder, "rotation_policies").select("path").distinct().collect()]
+    disk = sinks.disk_folder(spark, f"{base}/files")
+    if disk:
+        sinks.write_on_disk(lines, disk, "lines.txt")
     written = []
     for path in paths:
         target = f"{base}/files/{path.strip('/')}"
-        lines.where(F.col("path") == path).select("writer", "segment", "value").write.partitionBy("writer", "segment").text(target)
+        if not disk:
+            lines.where(F.col("path") == path).select("writer", "segment", "value").write.partitionBy("writer", "segment").text(target)
         written.append(sinks.read_rotated(spark, target, ["writer"]))
     return reduce(DataFrame.unionAll, written) if written else lines.select("writer", "segment", "value")
 
