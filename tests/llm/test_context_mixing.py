@@ -7,7 +7,7 @@ import pytest
 from tests.llm.rows import ODD_TEXTS, documents
 from tidemark.llm import context_mixing as cm
 
-SMALL = cm.Training(excerpts=20, excerpt=200, frequent_words=3)
+SMALL = cm.Training(frequent_words=3)
 
 
 def test_grams_hold_each_byte_with_its_context():
@@ -39,18 +39,44 @@ def test_slots_grow_with_the_texts(spark):
     sizes = []
     for docs in (few, many):
         known = cm.count_entries(docs).count()
-        sizes.append(len(cm.learn_bits(docs, docs, SMALL).odds))
+        sizes.append(len(cm.learn_bits(docs, docs).odds))
         assert sizes[-1] >= 4 * known
     assert sizes[1] > max(sizes[0], 1 << 22)
 
 
 def test_texts_that_teach_the_weights_teach_the_predictors_too(spark):
     docs = documents(spark, ["the cat sat on the mat"] * 5 + ["zyx wvu qpo"] * 40)
-    mixer = cm.learn_bits(docs.where("doc_id < 5"), docs.where("doc_id >= 5"), cm.Training(excerpts=5, excerpt=3, at_once=2))
+    mixer = cm.learn_bits(docs.where("doc_id < 5"), docs.where("doc_id >= 5"))
     known, unknown = mixer.score([b"zyx wvu qpo", b"kjg fdb nml"])
     assert known > unknown / 3
 
 
+def test_weights_are_learned_from_every_byte_of_the_tuning_texts(spark):
+    mixer = cm.BitMixer(np.random.default_rng(5).integers(-16, 17, 1 << 16).astype(np.int8))
+    texts = ["some words " * n + f"and end {n}" for n in (0, 10, 3_000)] * 7 + [None, ""]
+    found, times = np.unique(cm.grams([(t or "").encode() for t in texts]), return_counts=True)
+    own = cm.BitMixer(mixer.odds)
+    for _ in range(3):
+        own.weights = cm.solve(own.equations(found, times))
+    assert cm.learn_weights(mixer, documents(spark, texts).coalesce(1)) == pytest.approx(own.weights, abs=1e-5)
+
+
+def test_learned_weights_are_the_best_ones():
+    rng = np.random.default_rng(4)
+    mixer = cm.BitMixer(rng.integers(-16, 17, 1 << 16).astype(np.int8))
+    found, times = np.unique(rng.integers(97, 105, 20_000) | rng.integers(97, 105, 20_000) << 8, return_counts=True)
+    for _ in range(8):
+        mixer.weights = cm.solve(mixer.equations(found, times))
+
+    def loss(weights):
+        given, gate = mixer.inputs(found)
+        signed = (given * weights[gate]).sum(axis=-1) * (2 * cm.bits(found) - 1)
+        return (times[:, None] * np.log1p(np.exp(-signed))).sum() + cm.HOLD / 2 * ((weights - cm.FIRST_WEIGHT) ** 2).sum()
+
+    best = loss(mixer.weights.astype(float))
+    assert all(loss(mixer.weights + rng.normal(0, 0.02, mixer.weights.shape)) > best for _ in range(20))
+
+
 def test_word_scores_match_brute_force(spark):
     texts = [*ODD_TEXTS, "the cat the dog The", "unseen words here"] + ["the cat sat on the mat"] * 12
     docs = documents(spark, texts)

@@ -23,20 +23,15 @@ BITS = np.arange(7, -1, -1)
 BYTES_AT_ONCE = 1 << 22
 
 
+GRAMS_AT_ONCE = 1 << 16
+FIRST_WEIGHT = 0.3
+HOLD = 3000.0  # how firmly a weight is held to the first one: a few thousand bits outweigh it
+
+
 @dataclass(frozen=True)
 class Training:
-    """How the mixing weights are learned, and how many words are sent to every task.
-
-    One text in ``one_in`` gives an excerpt to learn the weights from, but at
-    least about ``excerpts`` texts do, if there are as many. Each task learns
-    from about ``at_once`` excerpts.
-    """
+    """How many words are sent to every task."""
 
-    excerpts: int = 300
-    one_in: int = 8
-    at_once: int = 1000
-    excerpt: int = 1500
-    step: float = 0.02
     frequent_words: int = 1 << 16
 
 
@@ -72,36 +67,52 @@ class BitMixer:
     """Predicts each bit from the log-odds in its contexts' slots, a table whose size is a power of two.
 
     The predictions are added up with weights chosen by the gate: the bits of the
-    byte seen so far. ``weights`` are learned online, by logistic regression in
-    one pass over excerpts. While a text is scored, a factor on the sum is
-    refined after each block of it, by how well the blocks before it were foretold.
+    byte seen so far. ``weights`` are learned by logistic regression. While a text
+    is scored, a factor on the sum is refined after each block of it, by how well
+    the blocks before it were foretold.
     """
 
     def __init__(self, odds: np.ndarray):
         self.odds = odds  # log-odds of a one, in sixteenths
         self.shift = 64 - len(odds).bit_length()  # leaves an entry's highest bits, its slot
-        self.weights = np.full((256, len(ORDERS)), 0.3, np.float32)
+        self.weights = np.full((256, len(ORDERS)), FIRST_WEIGHT, np.float32)
 
     def inputs(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gate = ((found[:, None] & 0xFF) | 0x100) >> (BITS + 1)
         return self.odds[entries(found) >> self.shift].astype(np.float32) / 16, gate
 
-    def learn(self, found: np.ndarray, step: float, batch: int = 256) -> None:
-        for at in range(0, len(found), batch):
-            part = found[at : at + batch]
+    def equations(self, found: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """For each gate, the linear equations of the next Newton step: a matrix, and its right side as last column.
+
+        Each gram counts as many ``times`` as it was found. Equations of different grams add up.
+        """
+        size = len(ORDERS)
+        result = np.zeros((256, size, size + 1))
+        for at in range(0, len(found), GRAMS_AT_ONCE):
+            part, n = found[at : at + GRAMS_AT_ONCE], times[at : at + GRAMS_AT_ONCE, None]
             given, gate = self.inputs(part)
             odds = np.clip((given * self.weights[gate]).sum(axis=-1), -30, 30)
-            error = bits(part) - 1 / (1 + np.exp(-odds))
-            slope = np.zeros_like(self.weights)
-            np.add.at(slope, gate, (error[..., None] * given).astype(np.float32))
-            self.weights += step * slope / np.maximum(1, np.bincount(gate.reshape(-1), minlength=256))[:, None]
+            chance = 1 / (1 + np.exp(-odds))
+            slope = n * chance * (1 - chance)
+            side = slope * odds + n * (bits(part) - chance)
+            gate, given = gate.reshape(-1), np.moveaxis(given, -1, 0)
+            for i in range(size):
+                for j in range(i + 1):
+                    result[:, i, j] += np.bincount(gate, (slope * given[i] * given[j]).reshape(-1), 256)
+                result[:, i, size] += np.bincount(gate, (side * given[i]).reshape(-1), 256)
+        for i in range(size):
+            result[:, i, i + 1 : size] = result[:, i + 1 :, i]
+        return result
+
+    def signed(self, found: np.ndarray) -> np.ndarray:
+        """The log-odds of each gram's bits as they are."""
+        given, gate = self.inputs(found)
+        return ((given * self.weights[gate]).sum(axis=-1) * (2 * bits(found) - 1)).astype(np.float32)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each text, END included."""
-        found = grams(texts)
-        codes, known = pd.factorize(found)
-        given, gate = self.inputs(known)
-        signed = ((given * self.weights[gate]).sum(axis=-1) * (2 * bits(known) - 1)).astype(np.float32)
+        codes, known = pd.factorize(grams(texts))
+        signed = np.concatenate([self.signed(known[at : at + GRAMS_AT_ONCE]) for at in range(0, max(1, len(known)), GRAMS_AT_ONCE)])
         sizes = np.array([len(t) + 1 for t in texts])
         starts, factor, total = np.cumsum(sizes) - sizes, np.ones(len(texts), np.float32), np.zeros(len(texts))
         order = np.argsort(-sizes, kind="stable")
@@ -164,41 +175,48 @@ def count_entries(docs: DataFrame) -> DataFrame:
     return counted.groupBy("entry").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
 
 
-def learn_weights(mixer: BitMixer, tuning: DataFrame, how: Training) -> np.ndarray:
-    """The mean of the weights that tasks learn, each from its own excerpts of ``tuning``."""
-    texts = tuning.where("text != ''")
-    n = texts.count()
-    wanted = min(n, max(how.excerpts, n // how.one_in))
-    if not wanted:
-        return mixer.weights
-    tasks = -(-wanted // how.at_once)
-    uniform = F.xxhash64("doc_id", F.lit("excerpt")).bitwiseAND(0xFFFFFFFF) / F.lit(float(1 << 32))
-    start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.char_length("text") - how.excerpt))
-    sample = texts.where(uniform < wanted / n).select(
-        "doc_id", F.substring("text", start.cast("int"), F.lit(how.excerpt)).cast("binary").alias("text"),
-        F.pmod(F.xxhash64("doc_id", F.lit("task")), F.lit(tasks)).cast("int").alias("task"),
-    )
+def solve(equations: np.ndarray) -> np.ndarray:
+    """The weights that the equations ask for; gates seen for few bits stay near the first weights."""
+    size = len(ORDERS)
+    sides = equations[..., size] + HOLD * FIRST_WEIGHT
+    return np.linalg.solve(equations[..., :size] + HOLD * np.eye(size), sides[..., None])[..., 0].astype(np.float32)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = BitMixer(mixer.odds), 0
-        for batch in batches:
-            for part in batches_of(batch.column(1)):
-                own.learn(grams(part), how.step)
-                seen += len(part)
-        yield pa.RecordBatch.from_arrays([pa.array([own.weights.tobytes()]), pa.array([seen])], ["weights", "seen"])
 
-    learned = sample.repartitionById(tasks, F.col("task")).sortWithinPartitions("doc_id").mapInArrow(learn, "weights binary, seen long").where("seen > 0").collect()
-    if not learned:
-        return mixer.weights
-    each = [np.frombuffer(r.weights, np.float32).reshape(mixer.weights.shape) for r in learned]
-    return np.average(each, axis=0, weights=[r.seen for r in learned]).astype(np.float32)
+def learn_weights(mixer: BitMixer, tuning: DataFrame) -> np.ndarray:
+    """The weights that foretell the whole texts of ``tuning`` best.
 
+    Each task goes through its texts once, and takes a Newton step after each part
+    of them. The equations of all tasks are added up and solved together.
+    """
+    size = len(ORDERS)
+    names = [f"e{i}" for i in range(size * (size + 1))]
 
-def learn_bits(docs: DataFrame, tuning: DataFrame, how: Training) -> BitMixer:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, total = BitMixer(mixer.odds), None
+        for batch in batches:
+            for texts in batches_of(batch.column(0)):
+                found, times = np.unique(grams(texts), return_counts=True)
+                if total is None:  # get near the solution first
+                    total = 0
+                    for _ in range(2):
+                        own.weights = solve(own.equations(found, times))
+                total = total + own.equations(found, times)
+                own.weights = solve(total)
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), *map(pa.array, total.reshape(256, -1).T.copy())], ["gate", *names])
+
+    parts = tuning.select(F.col("text").cast("binary")).mapInArrow(learn, ", ".join(["gate long", *(f"{c} double" for c in names)]))
+    equations = np.zeros((256, len(names)))
+    for gate, *row in parts.groupBy("gate").agg(*(F.sum(c) for c in names)).collect():
+        equations[gate] = row
+    return solve(equations.reshape(256, size, size + 1))
+
+
+def learn_bits(docs: DataFrame, tuning: DataFrame) -> BitMixer:
     """A mixer with its slots counted over all of ``docs`` and ``tuning``.
 
-    Its weights are learned from excerpts of ``tuning`` while the slots hold
-    the counts of ``docs`` alone, so that they fit texts not seen before.
+    Its weights are learned from all of ``tuning`` while the slots hold the
+    counts of ``docs`` alone, so that they fit texts not seen before.
 
     The slots are a table of one byte each. It grows with the number of different
     entries in the texts, so few of them share a slot whatever the input's size.
@@ -221,7 +239,7 @@ def learn_bits(docs: DataFrame, tuning: DataFrame, how: Training) -> BitMixer:
         odds = np.zeros(1 << size, np.int8)
         odds[at] = table[name].to_numpy()
         mixers.append(BitMixer(odds))
-    mixers[1].weights = learn_weights(mixers[0], tuning, how)
+    mixers[1].weights = learn_weights(mixers[0], tuning)
     return mixers[1]
 
 
@@ -258,7 +276,7 @@ def score_texts(docs: DataFrame, learned: DataFrame, tuning: DataFrame, how: Tra
     Counts of the most frequent words, a bounded number, go to every task. All
     other words of a text are joined with the counts.
     """
-    mixer = learn_bits(learned, tuning, how)
+    mixer = learn_bits(learned, tuning)
     counts = checkpointed(count_words(learned.select("text").union(tuning.select("text"))))
     n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
     frequent = counts.where(F.length("word") <= 64).orderBy(F.desc("c"), "word").limit(how.frequent_words)
