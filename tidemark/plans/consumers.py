@@ -470,5 +470,5 @@ SELECT st.group_id, st.topic, st.partition, st.stuck_offset, st.stall_start, st.
 FROM st JOIN d ON d.topic = st.topic AND d.partition = st.partition AND d."offset" >= st.stuck_offset
                AND d.timestamp >= st.stall_start AND d.timestamp < st.stall_end
 WHERE epoch_us(st.stall_end) - epoch_us(st.stall_start) >= 3600000000
-GROUP BY p.group_id, p.topic, p.partition, p.committed_offset
+GROUP BY st.group_id, st.topic, st.partition, st.stuck_offset, st.stall_start, st.stall_end, st.still_stalled
 """
