@@ -91,7 +91,7 @@ class BitMixer:
         for at in range(0, len(found), GRAMS_AT_ONCE):
             part, n = found[at : at + GRAMS_AT_ONCE], times[at : at + GRAMS_AT_ONCE, None]
             given, gate = self.inputs(part)
-            odds = np.clip((given * self.weights[gate]).sum(axis=-1), -30, 30)
+            odds = np.clip(np.einsum("nbk,nbk->nb", given, self.weights[gate]), -30, 30)
             chance = 1 / (1 + np.exp(-odds))
             slope = n * chance * (1 - chance)
             side = slope * odds + n * (bits(part) - chance)
@@ -107,7 +107,7 @@ class BitMixer:
     def signed(self, found: np.ndarray) -> np.ndarray:
         """The log-odds of each gram's bits as they are."""
         given, gate = self.inputs(found)
-        return ((given * self.weights[gate]).sum(axis=-1) * (2 * bits(found) - 1)).astype(np.float32)
+        return (np.einsum("nbk,nbk->nb", given, self.weights[gate]) * (2 * bits(found) - 1)).astype(np.float32)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each text, END included."""
@@ -296,8 +296,7 @@ def score_texts(docs: DataFrame, learned: DataFrame, tuning: DataFrame, how: Tra
                             logs += n * known[word][1]
                         else:
                             rows.append((doc_id, word, n, n, 0, 0.0, 0.0))
-                    rest = sum(n for w, n in found.items() if w in known)
-                    rows.append((doc_id, b" %d" % doc_id, 0, rest, there, logs, own))
+                    rows.append((doc_id, b" %d" % doc_id, 0, there, there, logs, own))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.types)], schema=types)
 
     types = pa.schema([("doc_id", pa.int64()), ("word", pa.binary()), ("n", pa.int64()), ("tokens", pa.int64()), ("there", pa.int64()), ("logs", pa.float64()), ("own", pa.float64())])
