@@ -44,6 +44,30 @@ def test_rows_reach_their_file_packed(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
 
 
+def test_groups_reach_their_file_densely_packed(spark, sf001):
+    recs = read_table(spark, sf001, "topic_records")
+    n_rows = recs.count()
+    packed = layout.pack_groups(recs, ["topic"], ["partition", "offset"], 8)
+    assert packed.agg(F.sum(F.length("rows"))).first()[0] < 16 * n_rows
+    back = layout.consolidate(recs, ["topic"], ["partition", "offset"])
+    assert back.schema == recs.schema
+    assert norm_rows(back.collect()) == norm_rows(recs.collect())
+    assert back.withColumn("task", F.spark_partition_id()).groupBy("topic").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
+
+
+def test_rows_of_any_type_are_consolidated(spark):
+    rows = spark.range(0, 1000, 1, 3).selectExpr(
+        "id", "if(id % 5 = 0, null, cast(id % 3 as short)) as part", "cast(id as decimal(20, 2)) as price", "date_add(date'1969-12-30', cast(id as int)) as day",
+        "array(named_struct('a', id, 'b', null)) as list", "map('k', cast(id as double)) as pairs", "id % 2 = 0 as even", "timestamp_ntz'1500-01-01 00:00:00' as old", "id as _rank",
+    )
+    for per in (["part"], []):
+        back = layout.consolidate(rows, per, ["id"])
+        assert sorted(back.collect(), key=lambda r: r.id) == rows.orderBy("id").collect()
+    assert back.rdd.getNumPartitions() == 1 and [r.id for r in back.collect()] == list(range(1000))
+    numbers = spark.range(5)
+    assert layout.consolidate(numbers, [], ["id"]).collect() == numbers.collect()
+
+
 def test_rotated_folders_are_listed_by_few_tasks(spark, scratch):
     lines = spark.range(150, numPartitions=1).select(F.lit("w").alias("writer"), F.col("id").alias("segment"), F.lit("x").alias("value"))
     lines.write.partitionBy("writer", "segment").text(f"{scratch}/files")

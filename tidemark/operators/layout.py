@@ -10,18 +10,21 @@ None of these adds or removes a row; they only decide which file holds it.
   files of even row counts. They travel packed, see ``gather_files``.
 - ``write_growing`` / ``add_shard``: shards that stay put when another is added.
 - ``write_even_bytes``: ``n`` files in order, cut where each has its share of bytes.
-- ``write_consolidated``: all rows of a group in one file, sorted; this is a
-  single writer per group by definition and suits modest groups.
+- ``write_consolidated``: all rows of a group in one file, sorted. One task
+  writes the file, so it has to read the whole group; the rows reach it in
+  order and packed as densely as possible.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import bz2
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -58,16 +61,46 @@ def write_sharded(df: DataFrame, out: str, keys: list[str], n: int = 8, mode: st
 PARCEL_BYTES = 1 << 22  # bytes of rows, before compression, that are packed together for one file
 
 
-def pack_rows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """The rows of each ``file`` (one of ``n``) as compressed parcels of about ``PARCEL_BYTES``."""
+def quick_parcel(rows: pa.Table) -> bytes:
+    """``rows`` compressed by column."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def open_quick_parcel(parcel: pa.Buffer) -> Iterator[pa.RecordBatch]:
+    yield from pa.ipc.open_stream(parcel)
+
+
+def dense_parcel(rows: pa.Table) -> bytes:
+    """``rows`` in about half of a quick parcel's bytes, for several times its work.
+
+    Numbers and times are kept as differences, which are small in ordered rows.
+    Sorting blocks (bz2) suits short messages that repeat the same words.
+    """
+    steps = {f.name: "DELTA_BINARY_PACKED" for f in rows.schema if pa.types.is_integer(f.type) or pa.types.is_timestamp(f.type)}
+    others = [c for c in rows.column_names if c not in steps]
+    sink = pa.BufferOutputStream()
+    pq.write_table(rows, sink, compression="none", column_encoding=steps, use_dictionary=others, dictionary_pagesize_limit=1 << 16, write_statistics=False)
+    return bz2.compress(sink.getvalue())
+
+
+def open_dense_parcel(parcel: pa.Buffer) -> Iterator[pa.RecordBatch]:
+    yield from pq.ParquetFile(pa.BufferReader(bz2.decompress(parcel))).iter_batches()
+
+
+def pack_rows(batches: Iterator[pa.RecordBatch], n: int, column: str = "file", pack: Callable[[pa.Table], bytes] = quick_parcel) -> Iterator[pa.RecordBatch]:
+    """The rows of each file as compressed parcels of about ``PARCEL_BYTES``.
+
+    ``column`` holds the file's number; ``n`` is how many files' rows come mixed.
+    """
 
     def parcels(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held)
-        for file in pc.unique(table["file"]):
-            own, sink = table.filter(pc.equal(table["file"], file)).combine_chunks(), pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_table(own)
-            yield pa.RecordBatch.from_arrays([pa.array([file.as_py()], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["file", "rows"])
+        for file in pc.unique(table[column]):
+            own = table.filter(pc.equal(table[column], file)).combine_chunks()
+            yield pa.RecordBatch.from_arrays([pa.array([file.as_py()], pa.int32()), pa.array([pack(own)], pa.binary())], ["file", "rows"])
 
     held, size = [], 0
     for batch in batches:
@@ -80,10 +113,10 @@ def pack_rows(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
         yield from parcels(held)
 
 
-def unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unpack_rows(batches: Iterator[pa.RecordBatch], unpack: Callable[[pa.Buffer], Iterator[pa.RecordBatch]] = open_quick_parcel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for parcel in batch.column("rows"):
-            yield from pa.ipc.open_stream(parcel.as_buffer())
+            yield from unpack(parcel.as_buffer())
 
 
 def gather_files(df: DataFrame, n: int) -> DataFrame:
@@ -111,11 +144,25 @@ def write_rebalanced(df: DataFrame, out: str, n: int = 8, mode: str = "errorifex
     rebalance(df, n).write.mode(mode).parquet(out)
 
 
+def pack_groups(df: DataFrame, per: list[str], order_by: list[str], n: int) -> DataFrame:
+    """Dense parcels of rows: ``rows``, and ``file`` in [0, n), which is the same for all rows of a ``per`` group.
+
+    Each task sorts its own rows first, so that a parcel holds neighbours.
+    """
+    file = shard_column(per, n) if per else F.lit(0)
+    laid = df.withColumn("_file", file).sortWithinPartitions("_file", *per, *order_by)
+    return laid.mapInArrow(lambda batches: pack_rows(batches, 1, "_file", dense_parcel), "file int, rows binary")
+
+
+GROUP_TASKS = 64  # tasks, at least, over which groups are spread: with few, two large groups often share one
+
+
 def consolidate(df: DataFrame, per: list[str], order_by: list[str]) -> DataFrame:
     """All rows of each ``per`` group in one partition, sorted by ``order_by``; one partition when ``per`` is empty."""
-    if not per:
-        return df.repartition(1).sortWithinPartitions(*order_by)
-    return df.repartition(*per).sortWithinPartitions(*per, *order_by)
+    n = max(GROUP_TASKS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if per else 1
+    packed = pack_groups(df, per, order_by, n).repartitionById(n, F.col("file"))
+    rows = packed.mapInArrow(lambda batches: unpack_rows(batches, open_dense_parcel), T.StructType([*df.schema.fields, T.StructField("_file", T.IntegerType())]))
+    return rows.drop("_file").sortWithinPartitions(*per, *order_by)
 
 
 def write_consolidated(df: DataFrame, out: str, per: list[str], order_by: list[str], mode: str = "errorifexists") -> None:
