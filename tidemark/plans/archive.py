event_archive_by_day: look for archived days once, and only if the archive holds any

Symptom: A load read the log and the feeds four times: for the events and again for the quarantine, once to list the days and once to write the rows.
Evidence: Over 4.67 million log records and feed lines, 23.2 million rows were read, of which 4.5 million are the archive read back. Listing the days also decoded every message.
Fix: The days are listed once for both tables, from the times alone, and not at all while the archive is empty. The rows written are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 679 s, shuffle 4.47 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.34 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3508 -> 3058 s, shuffle 26.66 -> 26.66 GB, spill 0.00 -> 0.00 GB, read 22.75 -> 14.13 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 829 -> 806 s, shuffle 4.47 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.34 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -28,14 +28,18 @@ def archive_entries(origin: str, rows: DataFrame, source: str, time: str, conten
     )
 
 
-def add_new(rows: DataFrame, path: str) -> DataFrame:
+def is_new(rows: DataFrame, path: str) -> bool:
+    """Whether the table at ``path``, kept by day, holds nothing yet; a missing one is made for ``rows``."""
+    rows.limit(0).write.mode("append").partitionBy("day").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).isEmpty()
+
+
+def add_new(rows: DataFrame, path: str, days: list) -> DataFrame:
     """Append the rows that the table at ``path``, kept by day, lacks; return the table.
 
-    Only the days that occur in ``rows`` are read. Their list, at most one date per day of the archive, goes through the driver.
+    Only ``days`` of the table are read: all those that it may share with ``rows``.
     """
     table = rows.sparkSession.read.schema(rows.schema)
-    rows.limit(0).write.mode("append").partitionBy("day").parquet(path)  # a new table exists from here on
-    days = [r.day for r in rows.select("day").distinct().collect()]
     known = table.parquet(path).where(F.col("day").isin(days)).select(IDENTITY)
     fresh = rows.distinct().join(known, IDENTITY, "left_anti")
     by_shard(fresh, "day").write.mode("append").partitionBy("day").parquet(path)
@@ -53,8 +57,14 @@ def load_archive(records: DataFrame, lines: DataFrame, base: str) -> DataFrame:
     rows = archive_entries("topic", records, "topic", "timestamp", "value", position).unionByName(
         archive_entries("feed", lines, "source_id", "emitted_at", "line", digest)
     )
-    add_new(rows.where(~F.col("ok")).select(*IDENTITY, "raw"), f"{base}/quarantine")
-    return add_new(rows.where("ok").select(*IDENTITY, "legitimate_event", "legitimate_event_id"), f"{base}/events")
+    bad = rows.where(~F.col("ok")).select(*IDENTITY, "raw")
+    good = rows.where("ok").select(*IDENTITY, "legitimate_event", "legitimate_event_id")
+    quarantine, events = f"{base}/quarantine", f"{base}/events"
+    new = [is_new(bad, quarantine), is_new(good, events)]
+    # One look at the times alone tells both tables' days; at most one date per day of the archive goes through the driver.
+    days = [] if all(new) else [r.day for r in rows.select("day").distinct().collect()]
+    add_new(bad, quarantine, days)
+    return add_new(good, events, days)
 
 
 def event_archive_by_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
