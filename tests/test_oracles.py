@@ -131,9 +131,36 @@ def test_retry_duplicates_with_hash_collisions_match_reference(spark, data_root,
 
     from tidemark.plans import topics
 
-    # a digest with three values puts different messages in one group, and two-second buckets put many
-    # records near a bucket edge, so the byte check fails often and the one-by-one match has work to do
+    # a digest with three values is the same for many different messages, and two-second buckets put many
+    # records near a bucket edge
     monkeypatch.setattr(topics, "_message_digest", lambda: F.pmod(F.xxhash64(F.col("value")), F.lit(3)))
     monkeypatch.setattr(topics, "RETRY_BUCKET_US", 2_000_000)
     folder = f"{data_root}/{scale}"
     assert_same(topics.producer_retry_duplicates(spark, folder), topics.PRODUCER_RETRY_DUPLICATES_SQL, folder)
+
+
+def test_retry_duplicates_read_the_log_once_and_join_nothing(spark, odd):
+    plan = topics.producer_retry_duplicates(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_retry_duplicates_compare_whole_messages(spark, scratch):
+    import datetime as dt
+    import hashlib
+
+    from tidemark.sources.tables import RECORD_SCHEMA
+
+    # made-up messages on both sides of the length from which a digest stands for them, and odd keys
+    long = b"x" * 32
+    rows = [
+        (0, 0.0, None, long), (1, 0.5, None, long), (2, 0.6, None, long + b"x"), (3, 0.7, None, long[:31]), (4, 0.8, None, long[:31]),
+        (5, 0.9, None, hashlib.sha256(long).digest()), (6, 0.9, b"", long), (7, 0.9, long, long), (8, 1.0, long, long), (8, 1.0, long, long),
+        (9, 1.5, None, long), (10, 2.500001, None, long), (11, 59.5, b"k", b""), (12, 60.5, b"k", b""), (13, 60.500001, b"k", b""),
+        (14, 61.0, None, None), (15, 61.0, None, None),
+    ]
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    log = [(key, value, "t", 0, offset, start + dt.timedelta(seconds=s), 0) for offset, s, key, value in rows]
+    log += [(None, b"same", None, 0, 20 + i, start, 0) for i in range(2)]  # without a topic, equal to no other
+    spark.createDataFrame(log, RECORD_SCHEMA).write.parquet(f"{scratch}/topic_records.parquet")
+    found = topics.producer_retry_duplicates(spark, scratch).collect()
+    assert sorted((r.offset, r.original_offset) for r in found) == [(1, 0), (4, 3), (8, 7), (9, 1), (12, 11), (13, 12)]

producer_retry_duplicates: find retries in one pass over the log, without joins

Symptom: The search for retries shuffled about seven times the bytes of the log.
Evidence: Over 3.67 million records (0.08 GB), 546 MB were shuffled: every record to drop copies, again to compare records, and twice the whole log with message bodies to check what was found.
Fix: Records are sent once, by their key and value; a SHA-256 stands for a key or value of 32 bytes or more. Equal messages are then compared where they meet, so nothing has to be checked against the log. Copies are dropped among the retries only, since a copy gets the same original as its record.
Effect: at 1 GB of input CPU 741 -> 330 s, shuffle 5.79 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 0.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 269 MB; at 6 GB of input CPU 3320 -> 1249 s, shuffle 34.60 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 4.62 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 436 -> 235 MB; with hot keys, at 1 GB of input CPU 741 -> 344 s, shuffle 5.79 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 0.77 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 269 MB.

@@ -339,66 +339,48 @@ def _message_digest() -> Column:
     return F.xxhash64(F.coalesce(F.col("key"), F.lit(b"")), F.col("key").isNull(), F.col("value"))
 
 
+def _brief(column: str) -> Column:
+    """What tells one content from another in at most 32 bytes: itself if it is shorter than that, else its SHA-256."""
+    return F.when(F.octet_length(column) < 32, F.col(column)).otherwise(F.unhex(F.sha2(column, 256))).alias(column)
+
+
+def _retries(placed: DataFrame) -> DataFrame:
+    """The records of ``placed`` that repeat an earlier one, with its offset.
+
+    Equal messages of a bucket are sent to one task. The hash is added there,
+    and sorted by first, as numbers are compared faster than texts.
+    """
+    message = ["topic", "partition", "key", "value", "_bkt"]
+    together = placed.repartition(*message).withColumn("_h", _message_digest())
+    w = Window.partitionBy("_h", *message).orderBy("ts_us").rangeBetween(-RETRY_WINDOW_US, RETRY_WINDOW_US)
+    home = TU.floor_div(F.col("ts_us"), RETRY_BUCKET_US)
+    first = together.withColumn("original_offset", F.min("offset").over(w))
+    return first.where((F.col("_bkt") == home) & (F.col("original_offset") < F.col("offset"))).select(*POSITION, "original_offset")
+
+
 def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Records a producer sent again: same key and value bytes at a later offset within one second.
 
-    Message bodies stay out of every shuffle. Records are grouped by (topic,
-    partition, hash of key and value); within a group, the smallest offset
-    among records at most one second away in time (a range window over the
-    record time) is the original exactly when it is below the record's own
-    offset. So each record yields at most one candidate, and no pairs of
-    copies are formed, however many identical messages a hot text has. Groups
-    are cut into one-minute buckets of record time (records within a second
-    of a bucket edge are also placed in the neighbouring bucket), so no
-    window holds more than a minute of one message.
-
-    Each candidate (record, original) is then checked byte for byte against
-    the log. A candidate fails only when a hash collision put another message
-    in the group; for those records alone the original is found again by
-    matching them against their group's records one by one, so the result
-    stays exact.
+    The log is read and shuffled once, and long message bodies stay out of the
+    shuffle: a SHA-256 stands for them. Among equal messages of a topic
+    partition, the smallest offset at most one second away in time (a range
+    window over the record time) is the original exactly when it is below the
+    record's own offset. So no pairs are formed, however many identical
+    messages a hot text has. Equal messages are cut into one-minute buckets of
+    record time (records within a second of a bucket edge are also placed in
+    the neighbouring bucket), so no window holds more than a minute of one
+    message.
+
+    A redelivered copy has its record's offset and time, so it changes no
+    minimum and gets the same original; copies are dropped among the retries.
+    Should copies differ all the same, their record still gives one row.
     """
-    present = F.col("value").isNotNull()
-    recs = distinct_records(spark, folder, [F.unix_micros("timestamp").alias("ts_us"), _message_digest().alias("_h")], where=present)
-    home = TU.floor_div(F.col("ts_us"), RETRY_BUCKET_US)
-    reach = F.array_distinct(F.array(
-        TU.floor_div(F.col("ts_us") - RETRY_WINDOW_US, RETRY_BUCKET_US), home, TU.floor_div(F.col("ts_us") + RETRY_WINDOW_US, RETRY_BUCKET_US)
-    ))
-    placed = recs.withColumn("_home", home).withColumn("_bkt", F.explode(reach))
-    w = Window.partitionBy("topic", "partition", "_h", "_bkt").orderBy("ts_us").rangeBetween(-RETRY_WINDOW_US, RETRY_WINDOW_US)
-    candidates = (
-        placed.withColumn("e_offset", F.min("offset").over(w))
-        .where((F.col("_bkt") == F.col("_home")) & (F.col("e_offset") < F.col("offset")))
-        .select("topic", "partition", "offset", "e_offset", "_h", "ts_us")
-    )
-    log = topic_records(spark, folder).where(present).select("topic", "partition", "offset", "key", "value")
-    log_e = log.select("topic", "partition", F.col("offset").alias("e_offset"), F.col("key").alias("e_key"), F.col("value").alias("e_value"))
-    same = F.col("key").eqNullSafe(F.col("e_key")) & (F.col("value") == F.col("e_value"))
-    checked = checkpointed(
-        candidates.join(log, ["topic", "partition", "offset"])
-        .join(log_e, ["topic", "partition", "e_offset"])
-        .withColumn("_same", same)
-        .select("topic", "partition", "offset", "e_offset", "_h", "ts_us", "_same")
-        .dropDuplicates(["topic", "partition", "offset"])  # copies in the log repeat a candidate; they agree
-    )
-    found = checked.where("_same").select("topic", "partition", "offset", F.col("e_offset").alias("original_offset"))
-    failed = checked.where(~F.col("_same")).select("topic", "partition", "offset", "_h", "ts_us")
-    # the candidates are saved, so this look is cheap; without collisions the log is not read again
-    if failed.limit(1).count() == 0:
-        return found
-    # hash collisions only: match each such record against its group's records one by one
-    group = recs.select("topic", "partition", "_h", F.col("offset").alias("e_offset"), F.col("ts_us").alias("e_ts"))
-    pairs = failed.join(group, ["topic", "partition", "_h"]).where(
-        (F.col("e_offset") < F.col("offset")) & (F.abs(F.col("ts_us") - F.col("e_ts")) <= RETRY_WINDOW_US)
-    )
-    rechecked = (
-        pairs.join(log, ["topic", "partition", "offset"])
-        .join(log_e, ["topic", "partition", "e_offset"])
-        .where(same)
-        .groupBy("topic", "partition", "offset")
-        .agg(F.min("e_offset").alias("original_offset"))
-    )
-    return found.unionByName(rechecked)
+    ts = F.unix_micros("timestamp")
+    reach = F.array_distinct(F.array(*[TU.floor_div(ts + us, RETRY_BUCKET_US) for us in (-RETRY_WINDOW_US, 0, RETRY_WINDOW_US)]))
+    columns = [ts.alias("ts_us"), _brief("key"), _brief("value"), F.explode(reach).alias("_bkt")]
+    comparable = F.col("value").isNotNull() & F.col("topic").isNotNull() & F.col("partition").isNotNull()
+    found = distinct_records(spark, folder, columns, where=comparable, find=_retries)
+    return found.groupBy(*POSITION).agg(F.min("original_offset").alias("original_offset"))
 
 
 PRODUCER_RETRY_DUPLICATES_SQL = f"""

@@ -70,7 +70,7 @@ def topic_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "topic_records")
 
 
-def distinct_records(spark: SparkSession, folder: str, columns: list | None = None, where=None) -> DataFrame:
+def distinct_records(spark: SparkSession, folder: str, columns: list | None = None, where=None, find=None) -> DataFrame:
     """The log with redelivered copies removed: one row per (topic, partition, offset).
 
     ``columns`` are column names or expressions computed per record (say a
@@ -81,6 +81,10 @@ def distinct_records(spark: SparkSession, folder: str, columns: list | None = No
     of the shuffle: the hash aggregate moves only the position and the small
     results, merging copies map-side. ``where`` filters rows before the
     distinct for the same reason.
+
+    ``find`` is for a job that wants few records and finds the same for each
+    copy: it turns the rows into those it wants before the distinct, so that
+    copies are dropped among these and not over the whole log.
     """
     from pyspark.sql import functions as F
 
@@ -89,4 +93,5 @@ def distinct_records(spark: SparkSession, folder: str, columns: list | None = No
         df = df.where(where)
     wanted = columns if columns is not None else df.columns
     keep = [F.col(c) if isinstance(c, str) else c for c in wanted if not (isinstance(c, str) and c in POSITION)]
-    return df.select(*POSITION, *keep).distinct()
+    rows = df.select(*POSITION, *keep)
+    return (find(rows) if find else rows).distinct()
